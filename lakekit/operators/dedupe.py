@@ -65,7 +65,9 @@ def with_key_count(df: DataFrame, keys: list[str], name: str = "key_count") -> D
     its shuffle, and adaptive execution splits a skewed key on the join side.
     NULL keys are counted as one group, matching ``GROUP BY`` semantics.
     """
-    counts = key_counts(df, keys, name)
-    cond = [df[k].eqNullSafe(counts[k]) for k in keys]
+    counts = df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias(name)
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
     joined = df.join(counts, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], counts[name])
+    return joined.select(*[F.col(c) for c in df.columns], F.col(name))
