@@ -277,3 +277,11 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silv
     report_export(results, f"{work}/reports/validation_csv", "csv")
     report_export(results, f"{work}/reports/validation_json", "json")
     return {"silver": silver_path, "gold": gold_path}
+
+
+def sales_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze sales as left by draining the landing rows as a stream."""
+    from lakekit.streaming.bronze import stream_bronze_split
+
+    paths = stream_bronze_split(spark, root, fresh_work_dir(spark, "sales_bronze"), PIPELINE_NAME)
+    return spark.read.parquet(paths["bronze"]).drop("batch_id")

@@ -275,3 +275,11 @@ SALES_CLUSTER_REWRITE_SQL = f"""
 WITH {SILVER_SALES_CTE}
 SELECT sale_id, store_id, customer_id, product_id, sale_date, quantity, price, sales_amount FROM silver
 """
+
+SALES_BRONZE_INGEST_SQL = """
+SELECT sale_id, store_id, customer_id, product_id, sale_date, quantity, price, source_file, ingested_at,
+       CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingestion_date,
+       'Retail Batch Pipeline' AS pipeline_name, 'Bronze' AS layer_name,
+       sha256(concat_ws('||', sale_id, store_id, customer_id, product_id, sale_date, quantity, price)) AS record_hash
+FROM store_sales WHERE rescued_data IS NULL
+"""

@@ -22,6 +22,7 @@ CASES = [
     (sales.foreign_key_check, sales_sql.FOREIGN_KEY_CHECK_SQL),
     (sales.sales_partitioned_export, sales_sql.SALES_PARTITIONED_EXPORT_SQL),
     (sales.sales_cluster_rewrite, sales_sql.SALES_CLUSTER_REWRITE_SQL),
+    (sales.sales_bronze_ingest, sales_sql.SALES_BRONZE_INGEST_SQL),
 ]
 
 
