@@ -119,6 +119,20 @@ class CascadeResult:
         """Every accepted and every quarantined row, with ``quarantine_reason``."""
         return self.accepted.unionByName(self.quarantined)
 
+    def materialize(self) -> "CascadeResult":
+        """Write the tagged rows once (a reliable checkpoint) and split that copy.
+
+        Feeds that validate against other feeds' accepted keys then read a
+        stored table instead of re-running the upstream cascades, and the
+        plans downstream stay short.
+        """
+        from lakekit.session import checkpoint_root
+
+        checkpoint_root(self.accepted.sparkSession)
+        stored = self.tagged().checkpoint(eager=True)
+        undecided = F.col(REASON).isNull()
+        return CascadeResult(stored.where(undecided), stored.where(~undecided), self.duplicate_survivors)
+
 
 def run_cascade(df: DataFrame, rules: list[Rule]) -> CascadeResult:
     """Apply ``rules`` in order to ``df`` (already standardized).

@@ -51,33 +51,79 @@ PAYMENT_COLUMNS = [
 ]
 
 
+class GovernedFeeds:
+    """The validated feeds of one run, each validated once and stored.
+
+    A feed's result is materialized the first time it is needed, so the
+    payments feed reuses the stored order, customer and store results rather
+    than re-validating them inside its own plan.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._done: dict[str, CascadeResult] = {}
+
+    def _get(self, name: str, build) -> CascadeResult:
+        if name not in self._done:
+            self._done[name] = build().materialize()
+        return self._done[name]
+
+    def raw(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.root, table)
+
+    def customers(self) -> CascadeResult:
+        return self._get("customers", lambda: ingest.ingest_customers(self.raw("shoppers")))
+
+    def products(self) -> CascadeResult:
+        return self._get("products", lambda: ingest.ingest_products(self.raw("products")))
+
+    def employees(self) -> CascadeResult:
+        return self._get("employees", lambda: ingest.ingest_employees(self.raw("staff"), AS_OF))
+
+    def stores(self) -> CascadeResult:
+        return self._get(
+            "stores",
+            lambda: ingest.ingest_stores(self.raw("stores"), self.employees().accepted.select("employee_id"), AS_OF),
+        )
+
+    def orders(self) -> CascadeResult:
+        return self._get(
+            "orders",
+            lambda: ingest.ingest_orders(
+                self.raw("shop_orders"),
+                self.customers().accepted.select("customer_id"),
+                self.stores().accepted.select("store_id"),
+            ),
+        )
+
+    def payments(self) -> CascadeResult:
+        return self._get(
+            "payments",
+            lambda: ingest.ingest_payments(
+                self.raw("payments"), self.orders().accepted, self.customers().accepted.select("customer_id")
+            ),
+        )
+
+
 def _customers(spark: SparkSession, root: str) -> CascadeResult:
-    return ingest.ingest_customers(read_table(spark, root, "shoppers"))
+    return GovernedFeeds(spark, root).customers()
 
 
 def _employees(spark: SparkSession, root: str) -> CascadeResult:
-    return ingest.ingest_employees(read_table(spark, root, "staff"), AS_OF)
+    return GovernedFeeds(spark, root).employees()
 
 
 def _stores(spark: SparkSession, root: str) -> CascadeResult:
-    employees = _employees(spark, root)
-    return ingest.ingest_stores(read_table(spark, root, "stores"), employees.accepted.select("employee_id"), AS_OF)
+    return GovernedFeeds(spark, root).stores()
 
 
 def _orders(spark: SparkSession, root: str) -> CascadeResult:
-    return ingest.ingest_orders(
-        read_table(spark, root, "shop_orders"),
-        _customers(spark, root).accepted.select("customer_id"),
-        _stores(spark, root).accepted.select("store_id"),
-    )
+    return GovernedFeeds(spark, root).orders()
 
 
 def _payments(spark: SparkSession, root: str) -> CascadeResult:
-    return ingest.ingest_payments(
-        read_table(spark, root, "payments"),
-        _orders(spark, root).accepted,
-        _customers(spark, root).accepted.select("customer_id"),
-    )
+    return GovernedFeeds(spark, root).payments()
 
 
 def _output(result: CascadeResult, columns: list[str]) -> DataFrame:
@@ -89,7 +135,7 @@ def customer_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _output(ingest.ingest_products(read_table(spark, root, "products")), PRODUCT_COLUMNS)
+    return _output(GovernedFeeds(spark, root).products(), PRODUCT_COLUMNS)
 
 
 def employee_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -109,13 +155,14 @@ def payment_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingestion_audit(spark: SparkSession, root: str) -> DataFrame:
+    f = GovernedFeeds(spark, root)
     feeds = [
-        ("customer_ingestion", read_table(spark, root, "shoppers"), _customers(spark, root)),
-        ("product_ingestion", read_table(spark, root, "products"), ingest.ingest_products(read_table(spark, root, "products"))),
-        ("employee_ingestion", read_table(spark, root, "staff"), _employees(spark, root)),
-        ("store_ingestion", read_table(spark, root, "stores"), _stores(spark, root)),
-        ("order_ingestion", read_table(spark, root, "shop_orders"), _orders(spark, root)),
-        ("payment_ingestion", read_table(spark, root, "payments"), _payments(spark, root)),
+        ("customer_ingestion", f.raw("shoppers"), f.customers()),
+        ("product_ingestion", f.raw("products"), f.products()),
+        ("employee_ingestion", f.raw("staff"), f.employees()),
+        ("store_ingestion", f.raw("stores"), f.stores()),
+        ("order_ingestion", f.raw("shop_orders"), f.orders()),
+        ("payment_ingestion", f.raw("payments"), f.payments()),
     ]
     return ingest.ingestion_audit(feeds)
 
