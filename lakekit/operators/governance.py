@@ -346,3 +346,88 @@ def column_tags(classes: DataFrame, curated: DataFrame) -> DataFrame:
         (level >= RESTRICTED_FROM_LEVEL).alias("access_restricted"),
         (level >= MASKED_FROM_LEVEL).alias("masking_required"),
     )
+
+
+# Strongest class first: an asset is classified by its most sensitive column.
+CLASS_RANK = ["PCI", "FINANCIAL", "PII", "INTERNAL"]
+
+
+def asset_registry(classes: DataFrame, owners: DataFrame) -> DataFrame:
+    """One asset per classified table: owner, criticality and sensitive-data flags.
+
+    ``owners`` holds table_name, business_owner and criticality (the curated
+    part of the registry); the flags come from the column classes.
+    """
+    rank = F.lit(len(CLASS_RANK))
+    for i, name in reversed(list(enumerate(CLASS_RANK))):
+        rank = F.when(F.col("classification") == name, F.lit(i)).otherwise(rank)
+    per_table = classes.groupBy("table_name").agg(
+        F.min(rank).alias("_rank"),
+        F.bool_or("contains_pii").alias("contains_pii"),
+        F.bool_or("contains_financial_data").alias("contains_financial_data"),
+        F.bool_or("contains_pci_data").alias("contains_pci_data"),
+    )
+    label = F.lit(None).cast("string")
+    for i, name in reversed(list(enumerate(CLASS_RANK))):
+        label = F.when(F.col("_rank") == i, F.lit(name)).otherwise(label)
+    return per_table.join(owners, "table_name", "full_outer").select(
+        "table_name", "business_owner", "criticality", label.alias("data_classification"),
+        F.coalesce("contains_pii", F.lit(False)).alias("contains_pii"),
+        F.coalesce("contains_financial_data", F.lit(False)).alias("contains_financial_data"),
+        F.coalesce("contains_pci_data", F.lit(False)).alias("contains_pci_data"),
+    )
+
+
+def _active_policy_tables(policies: DataFrame) -> DataFrame:
+    return policies.where(F.upper(F.col("policy_status")) == "ACTIVE").select("table_name").distinct().withColumn(
+        "has_active_policy", F.lit(True)
+    )
+
+
+def asset_compliance(assets: DataFrame, policies: DataFrame) -> DataFrame:
+    """COMPLIANT unless a required active row policy is missing or the owner is NULL.
+
+    PII, PCI and financial assets require an ACTIVE row policy.
+    """
+    joined = assets.join(F.broadcast(_active_policy_tables(policies)), "table_name", "left")
+    has = F.coalesce(F.col("has_active_policy"), F.lit(False))
+    required = F.col("contains_pii") | F.col("contains_pci_data") | F.col("contains_financial_data")
+    ok = ~(required & ~has) & F.col("business_owner").isNotNull()
+    return joined.select(
+        *assets.columns,
+        has.alias("has_active_policy"),
+        required.alias("policy_required"),
+        F.when(ok, "COMPLIANT").otherwise("NON_COMPLIANT").alias("compliance_status"),
+    )
+
+
+def governance_metrics(report: DataFrame) -> DataFrame:
+    status = F.col("compliance_status")
+    return report.agg(
+        F.count(F.lit(1)).alias("total_assets"),
+        F.count_if(status == "COMPLIANT").alias("compliant_assets"),
+        F.count_if(status == "NON_COMPLIANT").alias("non_compliant_assets"),
+        F.count_if(F.col("contains_pii")).alias("pii_assets"),
+        F.count_if(F.col("contains_pci_data")).alias("pci_assets"),
+        F.count_if(F.col("contains_financial_data")).alias("financial_assets"),
+    )
+
+
+def metadata_issues(assets: DataFrame, policies: DataFrame) -> DataFrame:
+    """Findings: missing owner, missing class, critical asset without owner, sensitive asset without policy."""
+    owner_missing = F.col("business_owner").isNull() | (F.trim(F.col("business_owner")) == "")
+    sensitive = F.col("contains_pii") | F.col("contains_pci_data") | F.col("contains_financial_data")
+    with_policy = assets.join(F.broadcast(_active_policy_tables(policies)), "table_name", "left")
+    findings = [
+        ("MISSING_OWNER", "HIGH", owner_missing),
+        ("MISSING_CLASSIFICATION", "MEDIUM", F.col("data_classification").isNull()),
+        ("CRITICAL_ASSET_WITHOUT_OWNER", "CRITICAL",
+         (F.upper(F.col("criticality")) == "CRITICAL") & F.col("business_owner").isNull()),
+        ("SENSITIVE_WITHOUT_ROW_POLICY", "HIGH", sensitive & F.col("has_active_policy").isNull()),
+    ]
+    entries = F.array(
+        *[F.when(cond, F.struct(F.lit(n).alias("issue_type"), F.lit(sev).alias("severity"))) for n, sev, cond in findings]
+    )
+    return with_policy.select("table_name", F.explode(F.array_compact(entries)).alias("f")).select(
+        "table_name", "f.issue_type", "f.severity"
+    )
