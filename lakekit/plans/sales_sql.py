@@ -283,3 +283,55 @@ SELECT sale_id, store_id, customer_id, product_id, sale_date, quantity, price, s
        sha256(concat_ws('||', sale_id, store_id, customer_id, product_id, sale_date, quantity, price)) AS record_hash
 FROM store_sales WHERE rescued_data IS NULL
 """
+
+SCHEMA_CHECK_SQL = """
+WITH n AS (SELECT COUNT(*) - COUNT(sale_id) AS c1, COUNT(*) - COUNT(store_id) AS c2,
+                  COUNT(*) - COUNT(customer_id) AS c3, COUNT(*) - COUNT(product_id) AS c4,
+                  COUNT(*) - COUNT(sale_date) AS c5, COUNT(*) - COUNT(quantity) AS c6,
+                  COUNT(*) - COUNT(price) AS c7 FROM store_sales),
+c AS (
+  SELECT 'sale_id' AS column_name, 'bigint' AS expected_type, 'bigint' AS actual_type, c1 AS bad_rows FROM n
+  UNION ALL SELECT 'store_id', 'string', 'string', c2 FROM n
+  UNION ALL SELECT 'customer_id', 'string', 'string', c3 FROM n
+  UNION ALL SELECT 'product_id', 'string', 'string', c4 FROM n
+  UNION ALL SELECT 'sale_date', 'date', 'date', c5 FROM n
+  UNION ALL SELECT 'quantity', 'int', 'int', c6 FROM n
+  UNION ALL SELECT 'price', 'double', 'double', c7 FROM n
+  UNION ALL SELECT 'source_file', NULL, 'string', 0
+  UNION ALL SELECT 'ingested_at', NULL, 'timestamp', 0
+  UNION ALL SELECT 'rescued_data', NULL, 'string', 0)
+SELECT column_name, expected_type, actual_type, bad_rows::BIGINT AS bad_rows,
+       CASE WHEN actual_type IS NULL THEN 'MISSING' WHEN expected_type IS NULL THEN 'UNEXPECTED'
+            WHEN expected_type <> actual_type THEN 'TYPE_MISMATCH' WHEN bad_rows > 0 THEN 'NULLS' ELSE 'PASSED' END
+         AS status
+FROM c
+"""
+
+SALES_NIGHTLY_VALIDATION_SQL = f"""
+WITH {SILVER_SALES_CTE},
+file_days AS ({LANDING_FILE_CHECK_SQL}),
+schema_rows AS ({SCHEMA_CHECK_SQL}),
+f AS (SELECT
+  (SELECT COUNT(*) FROM file_days WHERE status = 'FAILED') AS f1,
+  (SELECT COUNT(*) FROM schema_rows WHERE status NOT IN ('UNEXPECTED', 'PASSED')) AS f2,
+  (SELECT COUNT(*) FROM (SELECT sale_id FROM silver GROUP BY sale_id HAVING COUNT(*) > 1)) AS f3,
+  (SELECT COUNT(*) FILTER (WHERE quantity < 1) + COUNT(*) FILTER (WHERE price < 0.01 OR price > 100000)
+        + COUNT(*) FILTER (WHERE sales_amount <> CAST(ROUND(CAST(quantity AS DECIMAL(38,10))
+              * CAST(CAST(price AS VARCHAR) AS DECIMAL(28,10)), 2) AS DECIMAL(18,2)))
+        + COUNT(*) FILTER (WHERE sale_date > DATE '2026-06-30') FROM silver) AS f4,
+  (SELECT ABS((SELECT COUNT(*) FROM store_sales WHERE rescued_data IS NULL) - (SELECT COUNT(*) FROM silver))) AS f5,
+  (SELECT (COUNT(*) FILTER (WHERE sale_id IS NULL) > 0)::INT + (COUNT(*) FILTER (WHERE store_id IS NULL) > 0)::INT
+        + (COUNT(*) FILTER (WHERE customer_id IS NULL) > 0)::INT + (COUNT(*) FILTER (WHERE product_id IS NULL) > 0)::INT
+        + (COUNT(*) FILTER (WHERE sale_date IS NULL) > 0)::INT + (COUNT(*) FILTER (WHERE quantity IS NULL) > 0)::INT
+        + (COUNT(*) FILTER (WHERE price IS NULL) > 0)::INT FROM silver) AS f6),
+r AS (
+  SELECT 1 AS check_order, 'FILE' AS validation_name, f1 AS failed_records, TRUE AS ran FROM f
+  UNION ALL SELECT 2, 'SCHEMA', f2, f1 = 0 FROM f
+  UNION ALL SELECT 3, 'DUPLICATE', f3, f1 = 0 AND f2 = 0 FROM f
+  UNION ALL SELECT 4, 'BUSINESS', f4, f1 = 0 AND f2 = 0 AND f3 = 0 FROM f
+  UNION ALL SELECT 5, 'RECONCILIATION', f5, f1 = 0 AND f2 = 0 AND f3 = 0 AND f4 = 0 FROM f
+  UNION ALL SELECT 6, 'NULL', f6, TRUE FROM f)
+SELECT CAST(check_order AS INTEGER) AS check_order, validation_name,
+       CASE WHEN failed_records > 0 THEN 'FAILED' ELSE 'PASSED' END AS status, failed_records::BIGINT AS failed_records
+FROM r WHERE ran
+"""

@@ -23,6 +23,8 @@ CASES = [
     (sales.sales_partitioned_export, sales_sql.SALES_PARTITIONED_EXPORT_SQL),
     (sales.sales_cluster_rewrite, sales_sql.SALES_CLUSTER_REWRITE_SQL),
     (sales.sales_bronze_ingest, sales_sql.SALES_BRONZE_INGEST_SQL),
+    (sales.schema_check, sales_sql.SCHEMA_CHECK_SQL),
+    (sales.sales_nightly_validation, sales_sql.SALES_NIGHTLY_VALIDATION_SQL),
 ]
 
 
@@ -33,3 +35,23 @@ def test_matches_reference_sql(spark, scale, query, sql):
 
     root = data_root(scale)
     assert_same(query(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, scale):
+    from conftest import data_root
+
+    root = data_root(scale)
+    got = {r.sale_date: r for r in sales.sales_daily_approx_distinct(spark, root).collect()}
+    exact = duck(root).execute(sales_sql.SALES_DAILY_EXACT_DISTINCT_SQL).fetchall()
+    assert len(got) == len(exact)
+    for day, rows, customers, products in exact:
+        r = got[day]
+        assert r.sale_rows == rows
+        assert abs(r.approx_customers - customers) <= 0.05 * customers
+        assert abs(r.approx_products - products) <= 0.05 * products
+
+
+def test_nightly_suite_runs_every_check_in_the_second_mode(spark, sf001):
+    rows = sales.nightly_validation_suite(spark, sf001, stop_on_failure=False).collect()
+    assert [r.check_order for r in rows] == [1, 2, 3, 4, 5, 6]
