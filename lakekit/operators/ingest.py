@@ -159,32 +159,27 @@ def ingestion_audit(feeds: list[tuple[str, DataFrame, CascadeResult]]) -> DataFr
     """
     frames = []
     for name, raw, result in feeds:
-        sizes = raw.agg(F.count(F.lit(1)).alias("source_count")).select(
-            F.lit(name).alias("pipeline_name"),
-            "source_count",
-            result.accepted.agg(F.count(F.lit(1))).scalar().alias("target_count"),
+        source = raw.agg(F.count(F.lit(1))).scalar()
+        target = result.accepted.agg(F.count(F.lit(1))).scalar()
+        duplicate = F.col(REASON).startswith("DUPLICATE_")
+        per_reason = result.quarantined.groupBy(F.col(REASON).alias("reason")).agg(
+            F.count(F.lit(1)).alias("invalid_count"),
+            F.count_if(duplicate).alias("duplicate_count"),
         )
-        reasons = result.quarantined.groupBy(F.col(REASON).alias("reason")).agg(F.count(F.lit(1)).alias("invalid_count"))
-        per_reason = reasons.select(
-            F.lit(name).alias("pipeline_name"),
-            "reason",
-            "invalid_count",
-            F.when(F.col("reason").startswith("DUPLICATE_"), F.col("invalid_count")).otherwise(F.lit(0))
-            .cast("bigint").alias("duplicate_count"),
+        overall = result.tagged().agg(
+            F.count_if(F.col(REASON).isNotNull()).alias("invalid_count"),
+            F.count_if(F.coalesce(duplicate, F.lit(False))).alias("duplicate_count"),
+        ).select(F.lit("ALL").alias("reason"), "invalid_count", "duplicate_count")
+        frames.append(
+            per_reason.unionByName(overall).select(
+                F.lit(name).alias("pipeline_name"),
+                "reason",
+                source.cast("bigint").alias("source_count"),
+                target.cast("bigint").alias("target_count"),
+                F.col("invalid_count").cast("bigint"),
+                F.col("duplicate_count").cast("bigint"),
+            )
         )
-        overall = per_reason.groupBy("pipeline_name").agg(
-            F.sum("invalid_count").alias("invalid_count"), F.sum("duplicate_count").alias("duplicate_count")
-        ).select("pipeline_name", F.lit("ALL").alias("reason"), "invalid_count", "duplicate_count")
-        counts = per_reason.unionByName(overall)
-        joined = sizes.join(counts, "pipeline_name", "left").select(
-            "pipeline_name",
-            F.coalesce("reason", F.lit("ALL")).alias("reason"),
-            F.col("source_count").cast("bigint"),
-            F.col("target_count").cast("bigint"),
-            F.coalesce("invalid_count", F.lit(0)).cast("bigint").alias("invalid_count"),
-            F.coalesce("duplicate_count", F.lit(0)).cast("bigint").alias("duplicate_count"),
-        )
-        frames.append(joined)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -3,8 +3,9 @@
 Edges are rows (source table/column -> target table/column, pipeline).  A walk
 expands a frontier one hop at a time with a join on the edge list and drops
 nodes already reached (``left_anti`` on the visited set), so cycles end the
-walk instead of looping, and each node keeps its least depth.  Each hop's
-visited set is checkpointed, which keeps the plan of a deep walk short.
+walk instead of looping, and each node keeps its least depth.  The edge list
+and each hop's new nodes are stored, so a deep walk neither re-derives the
+edges nor grows its plan.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.session import store
+
 EDGE_COLUMNS = [
     "source_table", "source_column", "target_table", "target_column", "relationship_type", "pipeline_name",
     "transformation_type", "data_classification", "is_active",
@@ -77,20 +80,18 @@ def lineage_impact(edges: DataFrame, start: list[str], direction: str = "downstr
     src, dst = (_node("source_table", "source_column"), _node("target_table", "target_column"))
     if direction == "upstream":
         src, dst = dst, src
-    hops = active.select(src.alias("_from"), dst.alias("_to")).distinct()
-    from lakekit.session import checkpoint_root
-
-    checkpoint_root(spark)
+    # The edge list is stored once; every hop joins the stored copy.
+    hops = store(active.select(src.alias("_from"), dst.alias("_to")).distinct(), "lineage_hops")
     starts = spark.createDataFrame([(s,) for s in start], "node string")
-    visited = starts.withColumn("depth", F.lit(0)).checkpoint(eager=True)
+    visited = starts.withColumn("depth", F.lit(0))
     frontier = starts
     for depth in range(1, max_depth + 1):
         reached = frontier.join(hops, frontier["node"] == hops["_from"]).select(F.col("_to").alias("node")).distinct()
-        fresh = reached.join(visited, "node", "left_anti").checkpoint(eager=True)
+        fresh = store(reached.join(visited, "node", "left_anti").withColumn("depth", F.lit(depth)), "lineage_hop")
         if fresh.isEmpty():
             break
-        visited = visited.unionByName(fresh.withColumn("depth", F.lit(depth))).checkpoint(eager=True)
-        frontier = fresh
+        visited = visited.unionByName(fresh)
+        frontier = fresh.select("node")
     return visited.where(F.col("depth") > 0).select(
         F.lit(",".join(start)).alias("start_nodes"), "node", "depth", F.lit(direction).alias("direction")
     )

@@ -22,7 +22,7 @@ failed rule (the duplicate survivor being the only row listed twice).
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,31 +107,38 @@ def standardize(df: DataFrame, upper: tuple[str, ...] = (), lower: tuple[str, ..
     return df.withColumns(exprs)
 
 
-@dataclass
 class CascadeResult:
-    """Accepted rows (reason NULL) and quarantined rows, with the same columns."""
+    """Every input row tagged with ``quarantine_reason`` (NULL when accepted).
+
+    The duplicate survivor of a repeated key is listed twice: once with the
+    duplicate reason and once continuing through the later rules.
+    """
 
-    accepted: DataFrame
-    quarantined: DataFrame
-    duplicate_survivors: list[DataFrame] = field(default_factory=list)
+    def __init__(self, tagged: DataFrame, duplicate_survivors: list[DataFrame] | None = None):
+        self._tagged = tagged
+        self.duplicate_survivors = duplicate_survivors or []
 
     def tagged(self) -> DataFrame:
-        """Every accepted and every quarantined row, with ``quarantine_reason``."""
-        return self.accepted.unionByName(self.quarantined)
+        return self._tagged
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self._tagged.where(F.col(REASON).isNull())
+
+    @property
+    def quarantined(self) -> DataFrame:
+        return self._tagged.where(F.col(REASON).isNotNull())
 
     def materialize(self) -> "CascadeResult":
-        """Write the tagged rows once (a reliable checkpoint) and split that copy.
+        """Write the tagged rows once under the checkpoint root and read that copy.
 
         Feeds that validate against other feeds' accepted keys then read a
         stored table instead of re-running the upstream cascades, and the
         plans downstream stay short.
         """
-        from lakekit.session import checkpoint_root
+        from lakekit.session import store
 
-        checkpoint_root(self.accepted.sparkSession)
-        stored = self.tagged().checkpoint(eager=True)
-        undecided = F.col(REASON).isNull()
-        return CascadeResult(stored.where(undecided), stored.where(~undecided), self.duplicate_survivors)
+        return CascadeResult(store(self._tagged, "cascade"), self.duplicate_survivors)
 
 
 def run_cascade(df: DataFrame, rules: list[Rule]) -> CascadeResult:
@@ -194,4 +201,4 @@ def run_cascade(df: DataFrame, rules: list[Rule]) -> CascadeResult:
                 .otherwise(F.col(REASON)).alias(REASON),
             )
     tagged = flush(tagged)
-    return CascadeResult(tagged.where(undecided), tagged.where(~undecided), survivors)
+    return CascadeResult(tagged.select(*cols, REASON), survivors)

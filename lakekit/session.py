@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +50,15 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one job run."""
     path = os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage like a checkpoint but computes the input only once,
+    and the planner sees the stored size (so small results can be broadcast).
+    A lost executor costs a re-read of the files, not a recomputation.
+    """
+    path = fresh_work_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
