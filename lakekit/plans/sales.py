@@ -18,7 +18,7 @@ from lakekit.operators import sales as ops
 from lakekit.operators.incremental import merge_on_change, upsert_by_key
 from lakekit.sources.files import partitioned_write, cluster_rewrite, report_export
 from lakekit.sources.tables import read_table
-from lakekit.session import fresh_work_dir
+from lakekit.session import fresh_work_dir, store
 
 AS_OF = date(2026, 6, 30)
 RUN_TS = datetime(2026, 7, 1, 1, 0, 0, tzinfo=timezone.utc)
@@ -165,7 +165,8 @@ def nightly_validation_suite(spark: SparkSession, root: str, stop_on_failure: bo
     check is one Spark job whose one-row verdict is read back; the verdicts,
     not the data, pass through the driver.
     """
-    silver = silver_sales(spark, root)
+    # Silver is computed once and stored; the checks below read the stored copy.
+    silver = store(silver_sales(spark, root), "nightly_silver")
     raw = read_table(spark, root, "store_sales")
 
     def file_check():
@@ -230,7 +231,7 @@ def sales_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     silver = silver_sales(spark, root).select(
         "sale_id", "store_id", "customer_id", "product_id", "sale_date", "quantity", "price", "sales_amount"
     )
-    partitioned_write(silver, out, "sale_date")
+    partitioned_write(silver, out, "sale_date", spread_by=["sale_id"])
     back = spark.read.parquet(out)
     return back.select(
         "sale_id", "store_id", "customer_id", "product_id", "sale_date", "quantity", "price", "sales_amount",

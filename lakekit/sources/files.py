@@ -76,11 +76,14 @@ def quarantine_write(rejects: list[DataFrame], path: str) -> DataFrame:
     return combined
 
 
-def partitioned_write(df: DataFrame, path: str, date_col: str, fmt: str = "parquet") -> None:
+def partitioned_write(df: DataFrame, path: str, date_col: str, fmt: str = "parquet",
+                      spread_by: list[str] | None = None) -> None:
     """Write ``year=/month=/day=`` folders, replacing only the partitions written.
 
-    Rows are clustered by their day before the write, so each task writes few
-    files per folder instead of one file per (task, day) pair.
+    Rows are range-partitioned by their date (then ``spread_by`` columns)
+    before the write: each task covers a contiguous run of days and writes
+    one file per day it holds, and a day too large for one task is split
+    across several, so a hot day never lands in a single writer.
     """
     parts = df.withColumns(
         {
@@ -94,7 +97,7 @@ def partitioned_write(df: DataFrame, path: str, date_col: str, fmt: str = "parqu
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
-            parts.repartition("year", "month", "day")
+            parts.repartitionByRange(F.col(date_col), *[F.col(c) for c in (spread_by or [])])
             .write.mode("overwrite")
             .partitionBy("year", "month", "day")
             .format(fmt)
