@@ -117,9 +117,16 @@ def digits_only(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"[^0-9]", "")
 
 
-def record_hash(cols: list[str], sep: str = "||") -> Column:
-    """SHA-256 (lower-case hex) of the columns joined by ``sep``; NULLs are skipped."""
-    return F.sha2(F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]), 256)
+def record_hash(cols: list[str], sep: str = "||", null_marker: str | None = None) -> Column:
+    """SHA-256 (lower-case hex) of the columns joined by ``sep``.
+
+    By default NULLs are skipped, so ``(a, NULL)`` and ``(NULL, a)`` collide;
+    a ``null_marker`` keeps every position and tells them apart.
+    """
+    parts = [F.col(c).cast("string") for c in cols]
+    if null_marker is not None:
+        parts = [F.coalesce(p, F.lit(null_marker)) for p in parts]
+    return F.sha2(F.concat_ws(sep, *parts), 256)
 
 
 def nulls_last_key(c: str | Column, descending: bool = False) -> list[Column]:

@@ -138,3 +138,9 @@ def booking_host_as_of(bookings: DataFrame, listings: DataFrame, host_dim: DataF
         F.col("_version.response_rate_quality").alias("response_rate_quality"),
         F.col("_version.valid_from").alias("version_from"),
     )
+
+
+def extract_dimension(obt: DataFrame, key: str, columns: list[str], ts: str) -> DataFrame:
+    """One row per non-NULL key of the wide table, the newest by ``ts`` (ties by smallest row)."""
+    rows = obt.where(F.col(key).isNotNull()).select(key, *[c for c in columns if c != key], ts)
+    return pick_one_per_key(rows, [key], newest_first_key(ts))

@@ -250,14 +250,21 @@ def sales_cluster_rewrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silver: str | None = None,
-                        previous_gold: str | None = None) -> dict[str, str]:
-    """The nightly batch end to end: silver merge, gold KPI check and upsert, reports.
+                        previous_gold: str | None = None, run_id: str = "nightly") -> dict[str, str]:
+    """The nightly batch end to end: silver merge, gold KPI check and upsert, audits, reports.
 
     Each state is written to a new folder under ``work``; the returned map
     names the folders.  Silver merges by record hash so unchanged rows keep
-    their first-ingestion metadata; gold upserts by day.
+    their first-ingestion metadata; gold upserts by day.  One layer audit row
+    per layer is appended, and the check suite's results are exported.
     """
-    silver_new = silver_sales(spark, root).withColumn("record_hash", record_hash(ops.SALES_VALUE_COLUMNS))
+    from datetime import datetime as _dt
+
+    from lakekit.operators.layers import layer_audit
+
+    started = _dt.now(timezone.utc)
+    bronze = bronze_sales(spark, root)
+    silver_new = ops.silver_sales(bronze, AS_OF, RUN_TS).withColumn("record_hash", record_hash(ops.SALES_VALUE_COLUMNS))
     target = spark.read.parquet(previous_silver) if previous_silver else None
     merged = merge_on_change(
         target, silver_new, ["sale_id"], "record_hash",
@@ -267,6 +274,9 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silv
     silver_path = f"{work}/silver_sales"
     merged.write.mode("overwrite").parquet(silver_path)
     silver = spark.read.parquet(silver_path)
+    audits = [layer_audit(spark, run_id, PIPELINE_NAME, "Silver", started, _dt.now(timezone.utc),
+                          bronze.count(), silver.count())]
+    started = _dt.now(timezone.utc)
     gold_new = ops.daily_sales_summary(silver)
     quality.require_passed(
         ops.kpi_violations(gold_new).select(F.lit(quality.FAILED).alias("status")), "gold KPI check"
@@ -274,10 +284,15 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silv
     gold_target = spark.read.parquet(previous_gold) if previous_gold else None
     gold_path = f"{work}/gold_daily_sales"
     upsert_by_key(gold_target, gold_new, ["sale_date"]).write.mode("overwrite").parquet(gold_path)
+    gold = spark.read.parquet(gold_path)
+    audits.append(layer_audit(spark, run_id, PIPELINE_NAME, "Gold", started, _dt.now(timezone.utc),
+                              silver.count(), gold.count()))
+    for a in audits:
+        a.write.mode("append").parquet(f"{work}/layer_audit")
     results = nightly_validation_suite(spark, root)
     report_export(results, f"{work}/reports/validation_csv", "csv")
     report_export(results, f"{work}/reports/validation_json", "json")
-    return {"silver": silver_path, "gold": gold_path}
+    return {"silver": silver_path, "gold": gold_path, "audit": f"{work}/layer_audit"}
 
 
 def sales_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -318,3 +318,30 @@ def test_bronze_stream_restart_adds_nothing(spark, sf001):
     audit = spark.read.parquet(paths["audit"]).agg(F.sum("rows_read"), F.sum("rows_written")).first()
     quarantined = spark.read.parquet(paths["quarantine"]).count()
     assert audit[1] == first and audit[0] == first + quarantined
+
+
+def test_medallion_replay_changes_nothing(spark, sf001):
+    from lakekit.plans.sales import run_sales_medallion
+
+    first = run_sales_medallion(spark, sf001, tempfile.mkdtemp(prefix="lakekit-night1-"))
+    second = run_sales_medallion(spark, sf001, tempfile.mkdtemp(prefix="lakekit-night2-"),
+                                 previous_silver=first["silver"], previous_gold=first["gold"])
+    for layer in ("silver", "gold"):
+        a = spark.read.parquet(first[layer])
+        b = spark.read.parquet(second[layer])
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    audit = spark.read.parquet(second["audit"]).collect()
+    assert {r.layer for r in audit} == {"Silver", "Gold"} and all(r.status == "SUCCESS" for r in audit)
+
+
+def test_reference_split_and_ingest_metadata(spark):
+    from lakekit.operators.layers import ingest_metadata, reference_split
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    parent = spark.createDataFrame([("a",), (None,), ("a",)], "k string")
+    found, missing = reference_split(rows, parent, "k")
+    assert [r.v for r in found.collect()] == [1] and sorted(r.v for r in missing.collect()) == [2, 3]
+    found, missing = reference_split(rows, parent, "k", null_passes=True)
+    assert sorted(r.v for r in found.collect()) == [1, 3]
+    meta = ingest_metadata(rows.withColumn("f", F.lit("x.csv")), "p", "Bronze", "b1", "2026-07-01 01:00:00", "f").first()
+    assert (meta.source_file, meta.layer_name, meta.batch_id, str(meta.ingestion_date)) == ("x.csv", "Bronze", "b1", "2026-07-01")
