@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import OPEN_END, exact_minutes, month_start, round_half_up, ts_lit, utc_date
 from lakekit.operators.ranking import ranked_top
+from lakekit.operators.scan import ordered_scan
 
 ALERT_SEVERITIES = ["INFO", "WARNING", "ERROR", "CRITICAL"]
 # Notification channels per alert severity.
@@ -116,10 +117,13 @@ def alert_window_dedupe(alerts: DataFrame, window_minutes: int = 20) -> DataFram
 
     In (created_time, id) order the nearest earlier alert of the key is the
     only one that needs checking: if any earlier alert falls in the window,
-    the nearest does too.  So one ``lag`` per key replaces a pairwise join.
+    the nearest does too.  So one ``lag`` per key replaces a pairwise join,
+    computed by a balanced ordered scan so an alert storm is not one task.
     """
-    w = Window.partitionBy(*_key_cols()).orderBy("created_time", "entity_id")
-    prev = F.lag("created_time").over(w)
+    alerts = ordered_scan(
+        alerts, _key_cols(), ["created_time", "entity_id"], [("_prev_time", "lag", F.col("created_time"))]
+    )
+    prev = F.col("_prev_time")
     window_start = F.col("created_time") - F.expr(f"INTERVAL {int(window_minutes)} MINUTES")
     dropped = prev.isNotNull() & (prev >= window_start)
     return alerts.withColumn("_dropped", dropped).where(~F.col("_dropped")).select(
@@ -215,31 +219,35 @@ def incident_duplicates(incidents: DataFrame) -> DataFrame:
     incidents cover everything before ``M_j``.  These ranges are disjoint and
     ordered, so each incident needs an as-of lookup of the last range start at
     or before its opening time, done with one ordered window per title instead
-    of a join of all incident pairs.
+    of a join of all incident pairs; the scans are balanced ordered scans, so
+    a title shared by most incidents is spread over many tasks.
     """
     never = ts_lit(OPEN_END)
     inc = incidents.select(
         "incident_id", "title", "created_time", F.coalesce("ended_time", never).alias("_end")
     )
     titled = inc.where(F.col("title").isNotNull())
-    by_title = Window.partitionBy("title").orderBy("created_time", "incident_id")
-    earlier_end = F.max("_end").over(by_title.rowsBetween(Window.unboundedPreceding, -1))
-    starts = titled.withColumn("_from", F.greatest(F.col("created_time"), F.coalesce(earlier_end, F.col("created_time"))))
+    with_earlier = ordered_scan(
+        titled, ["title"], ["created_time", "incident_id"], [("_earlier_end", "max_before", F.col("_end"))]
+    )
+    starts = with_earlier.withColumn(
+        "_from", F.greatest(F.col("created_time"), F.coalesce(F.col("_earlier_end"), F.col("created_time")))
+    )
+    range_type = F.struct(
+        F.col("incident_id").alias("id"), F.col("created_time").alias("c"), F.col("_end").alias("e")
+    )
     markers = starts.select(
         "title", F.col("_from").alias("_t"), F.lit(0).alias("_kind"), "created_time", "incident_id",
-        F.struct(F.col("incident_id").alias("id"), F.col("created_time").alias("c"), F.col("_end").alias("e")).alias("_m"),
-        F.lit(None).cast("string").alias("_q"),
+        range_type.alias("_m"), F.lit(None).cast("string").alias("_q"),
     )
     queries = titled.select(
         "title", F.col("created_time").alias("_t"), F.lit(1).alias("_kind"), "created_time", "incident_id",
         F.lit(None).cast(markers.schema["_m"].dataType).alias("_m"), F.col("incident_id").alias("_q"),
     )
-    scan = Window.partitionBy("title").orderBy("_t", "_kind", "created_time", "incident_id").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    looked = markers.unionByName(queries).withColumn("_hit", F.last("_m", ignorenulls=True).over(scan)).where(
-        F.col("_kind") == 1
-    )
+    looked = ordered_scan(
+        markers.unionByName(queries), ["title"], ["_t", "_kind", "created_time", "incident_id"],
+        [("_hit", "last_nonnull", F.col("_m"))],
+    ).where(F.col("_kind") == 1)
     hit = F.col("_hit")
     valid = hit.isNotNull() & (hit["c"] < F.col("created_time")) & (hit["e"] > F.col("created_time"))
     found = looked.select(F.col("_q").alias("incident_id"), F.when(valid, hit["id"]).alias("duplicate_of"))

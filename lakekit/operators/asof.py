@@ -5,14 +5,17 @@ before the query time is usually written as an equi-join on the key with a
 range condition, which pairs every query with every version of its key.
 Here both sides are unioned into one stream per key, ordered by time (version
 rows first on ties), and each query row takes the last version seen with
-``last(..., ignorenulls=True)``: one sort per key and no pairs.
+``last(..., ignorenulls=True)``: no pairs, and the scan is a balanced ordered
+scan, so a key with most of the rows is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.operators.scan import ordered_scan
+
 
 def asof_lookup(
     queries: DataFrame,
@@ -53,12 +56,10 @@ def asof_lookup(
     # Lookups without a key or time cannot match; they bypass the window so
     # that a mass of NULL keys never forms one hot partition.
     known = F.col("_key").isNotNull() & F.col("_time").isNotNull()
-    w = Window.partitionBy("_key").orderBy("_time", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    matched = (
-        marks.unionByName(asks.where(known))
-        .withColumn(payload_name, F.last("_payload", ignorenulls=True).over(w))
-        .where(F.col("_kind") == 1)
-    )
+    matched = ordered_scan(
+        marks.unionByName(asks.where(known)), ["_key"], ["_time", "_kind"],
+        [(payload_name, "last_nonnull", F.col("_payload"))],
+    ).where(F.col("_kind") == 1)
     unmatched = asks.where(~known).withColumn(payload_name, F.col("_payload"))
     found = matched.unionByName(unmatched).select(*[F.col("_q")[c].alias(c) for c in qcols], payload_name)
     if valid is not None:

@@ -9,11 +9,12 @@ gather a table in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import OPEN_END, ts_lit
 from lakekit.operators.dedupe import pick_one_per_key
+from lakekit.operators.scan import ordered_scan
 
 LOW_WATER = "1900-01-01 00:00:00"
 
@@ -90,17 +91,17 @@ def scd2_versions(
 
     One version per distinct non-NULL ``updated_at`` of a key, its attributes
     from the smallest copy with that timestamp.  ``valid_to`` is the next
-    newer timestamp of the key, or 9999-12-31 for the open version.  The
-    window is per key over already-collapsed versions.
+    newer timestamp of the key, or 9999-12-31 for the open version.  The next
+    timestamp comes from a balanced ordered scan over the collapsed versions,
+    so a key with very many versions is spread over many tasks.
     """
     clean = rows.where(F.col(key).isNotNull() & F.col(updated_at).isNotNull())
     picked = pick_one_per_key(clean, [key, updated_at])
-    if transform is not None:
-        picked = transform(picked)
-    w = Window.partitionBy(key).orderBy(updated_at)
-    return picked.withColumn(valid_from, F.col(updated_at)).withColumn(
-        valid_to, F.coalesce(F.lead(updated_at).over(w), ts_lit(OPEN_END))
-    )
+    versions = picked if transform is None else transform(picked)
+    scanned = ordered_scan(versions, [key], [updated_at], [("_next", "lead", F.col(updated_at))])
+    return scanned.withColumn(valid_from, F.col(updated_at)).withColumn(
+        valid_to, F.coalesce(F.col("_next"), ts_lit(OPEN_END))
+    ).drop("_next")
 
 
 def scd2_snapshot(
@@ -156,15 +157,23 @@ def scd2_as_of(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, ts
                valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Point-in-time lookup: the dimension version with ``valid_from <= ts < valid_to``.
 
-    An equi-join on the key with a range condition; versions of one key do
-    not overlap, so each fact row matches at most one version.
+    Versions of a key do not overlap, so the match is the latest version
+    starting at or before ``ts`` if it has not ended yet: an as-of scan, not
+    a range join pairing every fact with every version of its key.  The
+    version's columns are added to the fact columns (NULL when none matches).
     """
-    cond = (
-        (facts[fact_key] == dim[dim_key])
-        & (dim[valid_from] <= facts[ts])
-        & (facts[ts] < dim[valid_to])
+    from lakekit.operators.asof import asof_lookup
+
+    payload = [c for c in dim.columns]
+    found = asof_lookup(
+        facts, dim, fact_key, ts, dim_key, valid_from, payload,
+        valid=F.col(f"_version.{valid_to}") > F.col(ts),
+    )
+    clashing = set(facts.columns)
+    return found.select(
+        *facts.columns,
+        *[F.col(f"_version.{c}").alias(c if c not in clashing else f"dim_{c}") for c in payload],
     )
-    return facts.join(dim, cond, "left")
 
 
 def open_versions(history: DataFrame, valid_to: str = "valid_to") -> DataFrame:

@@ -9,7 +9,7 @@ reports are grouped aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import (
@@ -24,6 +24,7 @@ from lakekit.functions.columns import (
 )
 from lakekit.operators.dedupe import pick_one_per_key
 from lakekit.operators.ranking import ranked_top
+from lakekit.operators.scan import ordered_scan
 
 SUCCESS, FAILED_STATUS = "SUCCESS", "FAILED"
 
@@ -206,10 +207,16 @@ def weighted_health(runs: DataFrame) -> DataFrame:
 
 
 def health_trend(scores: DataFrame) -> DataFrame:
-    """Change of each run's health score from the previous run of its pipeline."""
-    w = Window.partitionBy("pipeline_name").orderBy("start_time", "run_id")
-    change = F.col("health_score") - F.lag("health_score").over(w)
-    return scores.select(
+    """Change of each run's health score from the previous run of its pipeline.
+
+    The previous run comes from a balanced ordered scan, so one pipeline with
+    most of the runs is still spread over many tasks.
+    """
+    scanned = ordered_scan(
+        scores, ["pipeline_name"], ["start_time", "run_id"], [("_prev", "lag", F.col("health_score"))]
+    )
+    change = F.col("health_score") - F.col("_prev")
+    return scanned.select(
         "run_id", "pipeline_name", "start_time", "health_score",
         change.cast("decimal(12,2)").alias("score_change"),
     ).withColumn(

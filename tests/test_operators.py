@@ -345,3 +345,16 @@ def test_reference_split_and_ingest_metadata(spark):
     assert sorted(r.v for r in found.collect()) == [1, 3]
     meta = ingest_metadata(rows.withColumn("f", F.lit("x.csv")), "p", "Bronze", "b1", "2026-07-01 01:00:00", "f").first()
     assert (meta.source_file, meta.layer_name, meta.batch_id, str(meta.ingestion_date)) == ("x.csv", "Bronze", "b1", "2026-07-01")
+
+
+def test_scd2_as_of_picks_the_version_valid_at_the_time(spark):
+    dim = spark.createDataFrame(
+        [(1, "v1", ts(0), ts(10)), (1, "v2", ts(10), datetime(9999, 12, 31, tzinfo=UTC)), (2, "w1", ts(5), ts(6))],
+        "k long, attr string, valid_from timestamp, valid_to timestamp",
+    )
+    facts = spark.createDataFrame(
+        [("f1", 1, ts(-1)), ("f2", 1, ts(0)), ("f3", 1, ts(10)), ("f4", 2, ts(7)), ("f5", 3, ts(1)), ("f6", None, ts(1))],
+        "fid string, k long, t timestamp",
+    )
+    got = {r.fid: r.attr for r in incremental.scd2_as_of(facts, dim, "k", "k", "t").collect()}
+    assert got == {"f1": None, "f2": "v1", "f3": "v2", "f4": None, "f5": None, "f6": None}
