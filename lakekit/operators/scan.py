@@ -13,6 +13,9 @@ computes the same per-key sequential values in three balanced steps:
    partition, combined with a small window over the summaries and broadcast
    back.
 
+An input that provably holds at most ``small_rows`` rows cannot have a hot
+key worth splitting; it takes the plain window path (one window per value).
+
 Supported values, all within the key in (order) order:
 
 * ``lag``: the expression at the previous row;
@@ -31,21 +34,48 @@ from lakekit.session import store
 KINDS = ("lag", "lead", "max_before", "last_nonnull")
 
 
+# Inputs up to this many rows are scanned with plain per-key windows.
+SMALL_ROWS = 2_000_000
+
+
+def _window_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[tuple[str, str, Column]]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    values = {}
+    for name, kind, e in specs:
+        if kind == "lag":
+            values[name] = F.lag(e).over(w)
+        elif kind == "lead":
+            values[name] = F.lead(e).over(w)
+        elif kind == "max_before":
+            values[name] = F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        else:
+            values[name] = F.last(e, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return df.withColumns(values)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: list[str],
     order: list[str],
     specs: list[tuple[str, str, Column]],
     partitions: int | None = None,
+    small_rows: int | None = -1,
 ) -> DataFrame:
     """Add one column per ``(name, kind, expression)`` in ``specs``.
 
     ``order`` must make rows of a key unique for lag and lead to be
-    deterministic (add an id column as the last tie-break).
+    deterministic (add an id column as the last tie-break).  An input of at
+    most ``small_rows`` rows (checked by reading at most ``small_rows + 1`` of
+    them; the default is ``SMALL_ROWS``, ``None`` skips the check) uses plain
+    windows.
     """
+    if small_rows == -1:
+        small_rows = SMALL_ROWS
     for _, kind, _ in specs:
         if kind not in KINDS:
             raise ValueError(f"unknown scan kind: {kind}")
+    if small_rows is not None and df.limit(small_rows + 1).count() <= small_rows:
+        return _window_scan(df, keys, order, specs)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns

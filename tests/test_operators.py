@@ -172,7 +172,10 @@ def _brute_duplicates(rows):
     return out
 
 
-def test_incident_duplicates_matches_brute_force(spark):
+def test_incident_duplicates_matches_brute_force(spark, monkeypatch):
+    from lakekit.operators import scan
+
+    monkeypatch.setattr(scan, "SMALL_ROWS", 10)
     rng = random.Random(7)
     rows = []
     for n in range(300):
@@ -188,7 +191,10 @@ def test_incident_duplicates_matches_brute_force(spark):
     assert got == _brute_duplicates(rows)
 
 
-def test_window_dedupe_matches_brute_force(spark):
+def test_window_dedupe_matches_brute_force(spark, monkeypatch):
+    from lakekit.operators import scan
+
+    monkeypatch.setattr(scan, "SMALL_ROWS", 10)
     rng = random.Random(11)
     rows = []
     for n in range(300):
@@ -208,7 +214,10 @@ def test_window_dedupe_matches_brute_force(spark):
     assert kept == expected
 
 
-def test_asof_lookup_matches_brute_force(spark):
+def test_asof_lookup_matches_brute_force(spark, monkeypatch):
+    from lakekit.operators import scan
+
+    monkeypatch.setattr(scan, "SMALL_ROWS", 10)
     rng = random.Random(3)
     versions = [(k, ts(rng.randint(0, 100)), f"v{n}") for n, k in enumerate(rng.choices([1, 2, 3], k=40))]
     versions = list({(k, t): (k, t, v) for k, t, v in versions}.values())
@@ -358,3 +367,18 @@ def test_scd2_as_of_picks_the_version_valid_at_the_time(spark):
     )
     got = {r.fid: r.attr for r in incremental.scd2_as_of(facts, dim, "k", "k", "t").collect()}
     assert got == {"f1": None, "f2": "v1", "f3": "v2", "f4": None, "f5": None, "f6": None}
+
+
+def test_snapshot_and_trend_agree_on_both_scan_paths(spark, sf001, monkeypatch):
+    from lakekit.operators import scan
+    from lakekit.plans import operations as ops_plans
+    from lakekit.sources.tables import read_table
+
+    hosts = read_table(spark, sf001, "hosts")
+    plain = rental.host_snapshot(hosts)
+    trend_plain = ops_plans.health_trend(spark, sf001)
+    monkeypatch.setattr(scan, "SMALL_ROWS", 10)
+    balanced = rental.host_snapshot(hosts)
+    trend_balanced = ops_plans.health_trend(spark, sf001)
+    assert plain.exceptAll(balanced).count() == 0 and balanced.exceptAll(plain).count() == 0
+    assert trend_plain.exceptAll(trend_balanced).count() == 0 and trend_balanced.count() == trend_plain.count()

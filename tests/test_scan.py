@@ -22,7 +22,7 @@ def test_ordered_scan_matches_windows_with_a_hot_key(spark):
         ("max_before", "max_before", F.col("v")),
         ("last_v", "last_nonnull", F.col("v")),
     ]
-    got = ordered_scan(df, ["k"], ["t", "id"], specs, partitions=7)
+    got = ordered_scan(df, ["k"], ["t", "id"], specs, partitions=7, small_rows=None)
     w = Window.partitionBy("k").orderBy("t", "id")
     expected = df.select(
         "*",
@@ -33,3 +33,12 @@ def test_ordered_scan_matches_windows_with_a_hot_key(spark):
     )
     assert got.count() == len(rows)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_small_inputs_take_the_window_path_with_equal_results(spark):
+    rows = [("a" if i % 3 else None, i % 7, i, i % 5 or None) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, t int, id int, v int")
+    specs = [("p", "lag", F.col("v")), ("m", "max_before", F.col("v")), ("l", "last_nonnull", F.col("v"))]
+    small = ordered_scan(df, ["k"], ["t", "id"], specs)
+    balanced = ordered_scan(df, ["k"], ["t", "id"], specs, partitions=5, small_rows=None)
+    assert small.exceptAll(balanced).count() == 0 and balanced.exceptAll(small).count() == 0
