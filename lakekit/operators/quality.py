@@ -18,7 +18,7 @@ from lakekit.operators.sales import SALES_VALUE_COLUMNS, line_amount
 PASSED, FAILED = "PASSED", "FAILED"
 
 # Required sales columns and the declared type of each.
-SALES_CONTRACT: list[tuple[str, str]] = [
+SALES_SCHEMA: list[tuple[str, str]] = [
     ("sale_id", "bigint"),
     ("store_id", "string"),
     ("customer_id", "string"),
@@ -132,15 +132,15 @@ def check_business_rules(silver: DataFrame, as_of: date | str) -> DataFrame:
     )
 
 
-def check_schema(spark: SparkSession, df: DataFrame, contract: list[tuple[str, str]]) -> DataFrame:
+def check_schema(spark: SparkSession, df: DataFrame, declared_columns: list[tuple[str, str]]) -> DataFrame:
     """Compare a table with its declared columns and count rows breaking required ones.
 
     The column list comes from the schemas (metadata, a handful of rows); the
     NULL counts come from one aggregate over the data.
     """
     actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    declared = dict(contract)
-    names = [c for c, _ in contract] + [c for c in df.columns if c not in declared]
+    declared = dict(declared_columns)
+    names = [c for c, _ in declared_columns] + [c for c in df.columns if c not in declared]
     checked = [c for c in declared if c in actual]
     meta = spark.createDataFrame(
         [(n, declared.get(n), actual.get(n), i) for i, n in enumerate(names)],

@@ -93,7 +93,7 @@ def business_rule_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_schema(spark, read_table(spark, root, "store_sales"), quality.SALES_CONTRACT)
+    return quality.check_schema(spark, read_table(spark, root, "store_sales"), quality.SALES_SCHEMA)
 
 
 def _count(df: DataFrame) -> DataFrame:
@@ -162,8 +162,8 @@ def nightly_validation_suite(spark: SparkSession, root: str, stop_on_failure: bo
     Critical checks (file, schema, duplicate, business, reconciliation) run in
     order; with ``stop_on_failure`` the first FAILED one ends the critical
     part.  The NULL check always runs last and never stops the run.  Each
-    check is one Spark job whose one-row verdict is read back; the verdicts,
-    not the data, pass through the driver.
+    check is one Spark job whose one-row result is read back; only those
+    results, not the data, pass through the Spark driver.
     """
     # Silver is computed once and stored; the checks below read the stored copy.
     silver = store(silver_sales(spark, root), "nightly_silver")
