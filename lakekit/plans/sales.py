@@ -290,9 +290,12 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silv
     for a in audits:
         a.write.mode("append").parquet(f"{work}/layer_audit")
     results = nightly_validation_suite(spark, root)
+    results.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{work}/validation_audit")
     report_export(results, f"{work}/reports/validation_csv", "csv")
     report_export(results, f"{work}/reports/validation_json", "json")
-    return {"silver": silver_path, "gold": gold_path, "audit": f"{work}/layer_audit"}
+    report_export(quality.quality_score(results), f"{work}/reports/quality_score", "json")
+    return {"silver": silver_path, "gold": gold_path, "audit": f"{work}/layer_audit",
+            "validation": f"{work}/validation_audit"}
 
 
 def sales_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
