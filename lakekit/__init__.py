@@ -1,0 +1 @@
+"""lakekit: lakehouse pipeline jobs written as Spark DataFrame plans."""

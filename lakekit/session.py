@@ -33,13 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and stream checkpoints under it.  When the
-    session names none (a local run), a fresh local folder is created and
-    registered as the session's checkpoint folder.
+    session names none, a local run gets a fresh local folder registered as
+    its checkpoint folder; a cluster run must name shared storage, because a
+    folder on one machine is invisible to the executors on the others.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="lakekit-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
