@@ -40,8 +40,13 @@ def quarantine_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_bronze_split(spark: SparkSession, root: str, work_dir: str, pipeline: str) -> dict[str, str]:
-    """Drain new store_sales rows into bronze, quarantine and audit folders."""
+def stream_bronze_split(spark: SparkSession, root: str, work_dir: str, pipeline: str,
+                        stream: DataFrame | None = None) -> dict[str, str]:
+    """Drain new landing rows into bronze, quarantine and audit folders.
+
+    ``stream`` defaults to the store_sales table of ``root``; a stream of CSV
+    landing files (``streaming.files.stream_csv_landing``) works the same way.
+    """
     paths = {name: os.path.join(work_dir, name) for name in ("bronze", "quarantine", "audit")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -60,5 +65,6 @@ def stream_bronze_split(spark: SparkSession, root: str, work_dir: str, pipeline:
         finally:
             batch.unpersist()
 
-    drain(stream_table(spark, root, "store_sales"), os.path.join(work_dir, "checkpoint"), handle)
+    source = stream if stream is not None else stream_table(spark, root, "store_sales")
+    drain(source, os.path.join(work_dir, "checkpoint"), handle)
     return paths

@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakekit.sources.tables import schema_of, table_path
@@ -34,6 +35,27 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType |
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
 
+def stream_csv_landing(spark: SparkSession, folder: str, schema: StructType | str,
+                       rescue_col: str = "rescued_data", max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of new headered CSV files with a declared schema.
+
+    A line that does not parse keeps its raw text in ``rescue_col`` (its typed
+    columns are NULL), and ``source_file`` names the file each row came from.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    full = StructType(list(schema.fields) + list(StructType.fromDDL(f"{rescue_col} string").fields))
+    reader = (
+        spark.readStream.schema(full)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", rescue_col)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(folder).withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+
+
 def batch_folder(base: str, batch_id: int) -> str:
     return os.path.join(base, f"batch_id={batch_id}")
 

@@ -382,3 +382,33 @@ def test_snapshot_and_trend_agree_on_both_scan_paths(spark, sf001, monkeypatch):
     trend_balanced = ops_plans.health_trend(spark, sf001)
     assert plain.exceptAll(balanced).count() == 0 and balanced.exceptAll(plain).count() == 0
     assert trend_plain.exceptAll(trend_balanced).count() == 0 and trend_balanced.count() == trend_plain.count()
+
+
+def test_csv_landing_stream_rescues_bad_lines_and_processes_new_files_once(spark):
+    from lakekit.streaming.bronze import stream_bronze_split
+    from lakekit.streaming.files import stream_csv_landing
+
+    # Made-up landing files; the second line of the first file is deliberately malformed.
+    landing = tempfile.mkdtemp(prefix="lakekit-landing-")
+    header = "sale_id,store_id,customer_id,product_id,sale_date,quantity,price,ingested_at\n"
+    with open(os.path.join(landing, "sales_001_20260101.csv"), "w") as f:
+        f.write(header + "1,S001,C1,P1,2026-01-01,2,10.5,2026-01-02T01:00:00Z\n"
+                         "2,S001,C2,P2,2026-01-01,two,3.0,2026-01-02T01:00:00Z\n")
+    schema = ("sale_id bigint, store_id string, customer_id string, product_id string, sale_date date, "
+              "quantity int, price double, ingested_at timestamp")
+    work = tempfile.mkdtemp(prefix="lakekit-csvstream-")
+
+    def run():
+        return stream_bronze_split(spark, "", work, "Retail Batch Pipeline",
+                                   stream=stream_csv_landing(spark, landing, schema))
+
+    paths = run()
+    assert [r.sale_id for r in spark.read.parquet(paths["bronze"]).collect()] == [1]
+    bad = spark.read.parquet(paths["quarantine"]).collect()
+    assert len(bad) == 1 and "two" in bad[0].rescued_data and bad[0].source_file == "sales_001_20260101.csv"
+    run()
+    assert spark.read.parquet(paths["bronze"]).count() == 1
+    with open(os.path.join(landing, "sales_002_20260101.csv"), "w") as f:
+        f.write(header + "3,S002,C3,P3,2026-01-01,1,1.0,2026-01-02T02:00:00Z\n")
+    run()
+    assert sorted(r.sale_id for r in spark.read.parquet(paths["bronze"]).collect()) == [1, 3]
