@@ -30,7 +30,6 @@ from pyspark.sql.types import StringType
 
 from lakekit.functions.columns import strip
 from lakekit.operators.dedupe import pick_one_per_key
-from lakekit.operators.joins import broadcast_if_small
 
 REASON = "quarantine_reason"
 REQUIRED = "REQUIRED_FIELD_MISSING"
@@ -187,10 +186,11 @@ def run_cascade(df: DataFrame, rules: list[Rule]) -> CascadeResult:
             keys = parent.select(F.col(parent.columns[0]).alias("_parent_key")).distinct().withColumn(
                 "_found", F.lit(True)
             )
-            # Master key sets are usually small: broadcast them (after a size
-            # check) so a hot key such as one very busy store costs no skewed
-            # shuffle; a large key set falls back to the planner's join.
-            joined = tagged.join(broadcast_if_small(keys), F.col(rule.column) == F.col("_parent_key"), "left")
+            # Parent keys come from stored feeds, so the planner knows their
+            # size: a small key set is broadcast (a hot key such as one busy
+            # store then costs no skewed shuffle); a large one is a sort-merge
+            # join whose hot keys adaptive execution splits.
+            joined = tagged.join(keys, F.col(rule.column) == F.col("_parent_key"), "left")
             missing = F.col("_found").isNull()
             if rule.null_passes:
                 missing = missing & F.col(rule.column).isNotNull()
