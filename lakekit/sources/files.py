@@ -107,17 +107,55 @@ def partitioned_write(df: DataFrame, path: str, date_col: str, fmt: str = "parqu
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def zorder_key(df: DataFrame, cols: list[str], bits: int = 8) -> Column:
+    """A Z-order (bit-interleaved) key over ``cols``.
+
+    Each column is mapped to an order-preserving bucket in ``[0, 2**bits)``
+    by approximate quantiles (one aggregate over the data returns the bucket
+    boundaries, a bounded list); strings and other non-numeric columns are
+    bucketed through a 64-bit hash, which keeps equal values together.  The
+    bucket bits are interleaved, so rows close in every column are close in
+    the key.
+    """
+    from pyspark.sql.types import NumericType
+
+    numeric = {f.name: isinstance(f.dataType, NumericType) for f in df.schema.fields}
+
+    def surrogate(c: str) -> Column:
+        return F.col(c).cast("double") if numeric[c] else F.xxhash64(F.col(c)).cast("double")
+
+    buckets = 1 << bits
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(
+        *[F.percentile_approx(surrogate(c), probs, 10000).alias(f"_b{i}") for i, c in enumerate(cols)]
+    ).first()
+    key = F.lit(0).cast("long")
+    for j, c in enumerate(cols):
+        edges = sorted(set(float(x) for x in (bounds[f"_b{j}"] or [])))
+        value = F.coalesce(surrogate(c), F.lit(float("-inf")))
+        bucket = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda b: b < value)) if edges else F.lit(0)
+        for bit in range(bits):
+            part = F.shiftleft(F.shiftright(bucket, bit).bitwiseAND(1).cast("long"), bit * len(cols) + j)
+            key = key.bitwiseOR(part)
+    return key
+
+
 def cluster_rewrite(df: DataFrame, path: str, cols: list[str], target_files: int | None = None) -> None:
-    """Compact into fewer, larger files with rows range-clustered by ``cols``.
+    """Compact into fewer, larger files with rows Z-ordered by ``cols``.
 
+    Rows are range-partitioned and sorted on a bit-interleaved key of the
+    columns, so each file covers a compact region in every column and its
+    min/max statistics let a scan skip it for predicates on any of them.
     Range partitioning samples the key distribution, so files get similar
-    sizes even when one key value is hot; sorting within each file gives tight
-    per-file min/max statistics for the scan to skip on.
+    sizes even when one value is hot.
     """
     n = target_files or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    z = zorder_key(df, cols)
     (
-        df.repartitionByRange(n, *[F.col(c) for c in cols])
-        .sortWithinPartitions(*cols)
+        df.withColumn("_z", z)
+        .repartitionByRange(n, F.col("_z"))
+        .sortWithinPartitions("_z", *cols)
+        .drop("_z")
         .write.mode("overwrite")
         .parquet(path)
     )

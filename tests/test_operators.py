@@ -412,3 +412,19 @@ def test_csv_landing_stream_rescues_bad_lines_and_processes_new_files_once(spark
         f.write(header + "3,S002,C3,P3,2026-01-01,1,1.0,2026-01-02T02:00:00Z\n")
     run()
     assert sorted(r.sale_id for r in spark.read.parquet(paths["bronze"]).collect()) == [1, 3]
+
+
+def test_zorder_rewrite_keeps_content_and_clusters_both_columns(spark):
+    from lakekit.sources.files import cluster_rewrite
+
+    rows = [(i, f"S{(i * 7919) % 50:03d}", i % 13) for i in range(5000)]
+    df = spark.createDataFrame(rows, "sale_id long, store_id string, v int")
+    out = os.path.join(tempfile.mkdtemp(prefix="lakekit-z-"), "t")
+    cluster_rewrite(df, out, ["sale_id", "store_id"], target_files=8)
+    back = spark.read.parquet(out)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    per_file = back.groupBy(F.input_file_name()).agg(
+        F.count_distinct("store_id").alias("stores"), (F.max("sale_id") - F.min("sale_id")).alias("span")
+    ).collect()
+    assert len(per_file) == 8
+    assert max(r.stores for r in per_file) < 50 and max(r.span for r in per_file) < 5000
