@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import date_lit, exact_decimal, exact_percent, percent, round_half_up, utc_date
+from lakekit.functions.columns import date_lit, exact_percent, percent, round_half_up, utc_date
+from lakekit.operators.dedupe import with_key_count
 from lakekit.operators.sales import SALES_VALUE_COLUMNS, line_amount
 
 PASSED, FAILED = "PASSED", "FAILED"
@@ -98,8 +99,6 @@ def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
     Rows identical in every column are reported once.
     """
-    from lakekit.operators.dedupe import with_key_count
-
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
@@ -294,11 +293,3 @@ def require_passed(result: DataFrame, what: str) -> None:
     failed = result.where(F.col("status") == FAILED).limit(1).count()
     if failed:
         raise ValueError(f"quality check failed: {what}")
-
-
-__all__ = [
-    "check_nulls", "check_duplicates", "check_primary_key", "check_business_rules", "check_schema",
-    "reconcile_counts", "reconcile_revenue", "landing_manifest", "check_landing_files",
-    "expected_store_files", "check_file_arrival", "quality_score", "expect_no_rows", "require_passed",
-    "exact_decimal",
-]

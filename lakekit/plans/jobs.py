@@ -24,6 +24,9 @@ from lakekit.plans import alerts as alert_plans
 from lakekit.plans import governance as gov_plans
 from lakekit.plans import operations as ops_plans
 from lakekit.plans.governed import GovernedFeeds
+from lakekit.plans.rental import run_rental_warehouse
+from lakekit.plans.sales import run_sales_medallion
+from lakekit.session import build_session
 from lakekit.sources.files import report_export
 
 log = logging.getLogger(__name__)
@@ -132,6 +135,8 @@ def run_dashboard(spark: SparkSession, root: str, work: str) -> str:
 
 
 JOBS = {
+    "sales-nightly": run_sales_medallion,
+    "rental-warehouse": run_rental_warehouse,
     "governed-ingestion": run_governed_ingestion,
     "governance-scan": run_governance_scan,
     "escalation": run_escalation,
@@ -142,18 +147,13 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
-    from lakekit.plans.rental import run_rental_warehouse
-    from lakekit.plans.sales import run_sales_medallion
-    from lakekit.session import build_session
-
-    jobs = dict(JOBS, **{"sales-nightly": run_sales_medallion, "rental-warehouse": run_rental_warehouse})
     parser = argparse.ArgumentParser(description="Run a lakekit job.")
-    parser.add_argument("job", choices=sorted(jobs))
+    parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding one <table>.parquet per input")
     parser.add_argument("work", help="new folder for this run's outputs (shared storage on a cluster)")
     args = parser.parse_args(argv)
     spark = build_session()
-    result = jobs[args.job](spark, args.tables, args.work)
+    result = JOBS[args.job](spark, args.tables, args.work)
     print(result if isinstance(result, (str, dict)) else "done")
 
 

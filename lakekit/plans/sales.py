@@ -12,13 +12,15 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import record_hash, utc_date
+from lakekit.functions.columns import record_hash, std_upper, utc_date
 from lakekit.operators import quality
 from lakekit.operators import sales as ops
 from lakekit.operators.incremental import merge_on_change, upsert_by_key
-from lakekit.sources.files import partitioned_write, cluster_rewrite, report_export
+from lakekit.operators.layers import layer_audit
+from lakekit.sources.files import cluster_rewrite, partitioned_write, report_export
 from lakekit.sources.tables import read_table
 from lakekit.session import fresh_work_dir, store
+from lakekit.streaming.bronze import stream_bronze_split
 
 AS_OF = date(2026, 6, 30)
 RUN_TS = datetime(2026, 7, 1, 1, 0, 0, tzinfo=timezone.utc)
@@ -129,8 +131,6 @@ def file_arrival_check(spark: SparkSession, root: str) -> DataFrame:
 
 def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales whose customer or product is missing from its master table."""
-    from lakekit.functions.columns import std_upper
-
     silver = silver_sales(spark, root)
     customers = read_table(spark, root, "shoppers").select(std_upper("customer_id").alias("customer_id")).where(
         F.col("customer_id").isNotNull()
@@ -258,11 +258,7 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silv
     their first-ingestion metadata; gold upserts by day.  One layer audit row
     per layer is appended, and the check suite's results are exported.
     """
-    from datetime import datetime as _dt
-
-    from lakekit.operators.layers import layer_audit
-
-    started = _dt.now(timezone.utc)
+    started = datetime.now(timezone.utc)
     bronze = bronze_sales(spark, root)
     silver_new = ops.silver_sales(bronze, AS_OF, RUN_TS).withColumn("record_hash", record_hash(ops.SALES_VALUE_COLUMNS))
     target = spark.read.parquet(previous_silver) if previous_silver else None
@@ -274,9 +270,9 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silv
     silver_path = f"{work}/silver_sales"
     merged.write.mode("overwrite").parquet(silver_path)
     silver = spark.read.parquet(silver_path)
-    audits = [layer_audit(spark, run_id, PIPELINE_NAME, "Silver", started, _dt.now(timezone.utc),
+    audits = [layer_audit(spark, run_id, PIPELINE_NAME, "Silver", started, datetime.now(timezone.utc),
                           bronze.count(), silver.count())]
-    started = _dt.now(timezone.utc)
+    started = datetime.now(timezone.utc)
     gold_new = ops.daily_sales_summary(silver)
     quality.require_passed(
         ops.kpi_violations(gold_new).select(F.lit(quality.FAILED).alias("status")), "gold KPI check"
@@ -285,7 +281,7 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silv
     gold_path = f"{work}/gold_daily_sales"
     upsert_by_key(gold_target, gold_new, ["sale_date"]).write.mode("overwrite").parquet(gold_path)
     gold = spark.read.parquet(gold_path)
-    audits.append(layer_audit(spark, run_id, PIPELINE_NAME, "Gold", started, _dt.now(timezone.utc),
+    audits.append(layer_audit(spark, run_id, PIPELINE_NAME, "Gold", started, datetime.now(timezone.utc),
                               silver.count(), gold.count()))
     for a in audits:
         a.write.mode("append").parquet(f"{work}/layer_audit")
@@ -300,7 +296,5 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silv
 
 def sales_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Bronze sales as left by draining the landing rows as a stream."""
-    from lakekit.streaming.bronze import stream_bronze_split
-
     paths = stream_bronze_split(spark, root, fresh_work_dir(spark, "sales_bronze"), PIPELINE_NAME)
     return spark.read.parquet(paths["bronze"]).drop("batch_id")

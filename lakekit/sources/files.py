@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 
 def csv_scan_typed(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
@@ -117,8 +117,6 @@ def zorder_key(df: DataFrame, cols: list[str], bits: int = 8) -> Column:
     bucket bits are interleaved, so rows close in every column are close in
     the key.
     """
-    from pyspark.sql.types import NumericType
-
     numeric = {f.name: isinstance(f.dataType, NumericType) for f in df.schema.fields}
 
     def surrogate(c: str) -> Column:
