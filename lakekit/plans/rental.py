@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.columns import ts_lit
 from lakekit.operators import rental as ops
 from lakekit.operators.incremental import incremental_append, upsert_by_key
+from lakekit.operators.layers import select_where
 from lakekit.operators.quality import expect_no_rows
 from lakekit.session import fresh_work_dir
 from lakekit.sources.tables import read_table
@@ -66,8 +67,9 @@ def booking_amount_test(spark: SparkSession, root: str) -> DataFrame:
 def multi_night_bookings(spark: SparkSession, root: str, multi_night: bool = True) -> DataFrame:
     nights = F.col("nights_booked")
     chosen = nights > 1 if multi_night else nights == 1
-    return read_table(spark, root, "bookings").where(chosen).select(
-        "booking_id", "listing_id", "booking_date", "nights_booked", "booking_amount"
+    return select_where(
+        read_table(spark, root, "bookings"), ["booking_id", "listing_id", "booking_date", "nights_booked", "booking_amount"],
+        chosen,
     )
 
 

@@ -428,3 +428,17 @@ def test_zorder_rewrite_keeps_content_and_clusters_both_columns(spark):
     ).collect()
     assert len(per_file) == 8
     assert max(r.stores for r in per_file) < 50 and max(r.span for r in per_file) < 5000
+
+
+def test_small_layer_operators(spark):
+    from lakekit.operators.layers import dedupe_with_rejects, select_where, split_malformed, standardize_text
+
+    df = spark.createDataFrame([(1, " a ", None), (1, "b", None), (2, " C", '{"x":"?"}')],
+                               "id int, s string, rescued_data string")
+    good, bad = split_malformed(df)
+    assert (good.count(), bad.count()) == (2, 1)
+    assert [r.s for r in standardize_text(df, {"s": "upper"}).orderBy("s").collect()] == ["A", "B", "C"]
+    assert select_where(df, ["id"], F.col("rescued_data").isNull()).count() == 2
+    kept, rejects = dedupe_with_rejects(df.drop("rescued_data"), ["id"])
+    assert sorted((r.id, r.s) for r in kept.collect()) == [(1, " a "), (2, " C")]
+    assert rejects.count() == 2
