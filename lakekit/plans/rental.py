@@ -15,7 +15,8 @@ from lakekit.operators.incremental import incremental_append, upsert_by_key
 from lakekit.operators.layers import select_where
 from lakekit.operators.quality import expect_no_rows
 from lakekit.session import fresh_work_dir
-from lakekit.sources.tables import read_table
+from lakekit.sources.files import csv_load_lenient
+from lakekit.sources.tables import read_table, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -87,30 +88,56 @@ def bookings_bronze_incremental(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).withColumn("load_run", F.col("load_run").cast("int"))
 
 
-def run_rental_warehouse(spark: SparkSession, root: str, work: str) -> dict[str, str]:
+RENTAL_SOURCES = ["bookings", "listings", "hosts"]
+
+
+def _sources(spark: SparkSession, root: str, source_format: str) -> dict[str, DataFrame]:
+    """The three source tables, as Parquet tables or as headered CSV files loaded leniently."""
+    if source_format == "csv":
+        return {
+            name: csv_load_lenient(spark, os.path.join(root, f"{name}.csv"), schema_of(name)) for name in RENTAL_SOURCES
+        }
+    return {name: read_table(spark, root, name) for name in RENTAL_SOURCES}
+
+
+def run_rental_warehouse(spark: SparkSession, root: str, work: str, previous: dict[str, str] | None = None,
+                         source_format: str = "parquet") -> dict[str, str]:
     """The rental models end to end, each table written in dependency order.
 
-    Bronze loads by high-water mark (bookings) and in full (listings, hosts);
-    the warning data test runs after bronze; silver models upsert by key; the
-    wide table, snapshots and fact follow.  Returns the folder of each table.
+    Bronze tables append only rows newer than their high-water mark (the
+    first run takes everything); the warning data test runs after bronze;
+    silver models upsert by key into the previous silver state; the wide
+    table, snapshots (rebuilt from every version bronze holds, so history
+    survives across runs) and fact follow.  ``previous`` names the folders of
+    the last run.  Rerunning on unchanged input leaves every table equal.
+    Returns the folder of each table.
     """
     paths = {name: os.path.join(work, name) for name in (
         "bronze_bookings", "bronze_listings", "bronze_hosts", "silver_bookings", "silver_listings",
         "silver_hosts", "gold_obt", "dim_hosts", "dim_listings", "dim_bookings", "gold_fact",
     )}
-    bookings = read_table(spark, root, "bookings")
-    incremental_append(None, bookings, "created_at").write.mode("overwrite").parquet(paths["bronze_bookings"])
-    read_table(spark, root, "listings").write.mode("overwrite").parquet(paths["bronze_listings"])
-    read_table(spark, root, "hosts").write.mode("overwrite").parquet(paths["bronze_hosts"])
+
+    def prior(name: str) -> DataFrame | None:
+        return spark.read.parquet(previous[name]) if previous else None
+
+    sources = _sources(spark, root, source_format)
+    for name in RENTAL_SOURCES:
+        old = prior(f"bronze_{name}")
+        new = incremental_append(old, sources[name], "created_at")
+        state = new if old is None else old.unionByName(new)
+        state.write.mode("overwrite").parquet(paths[f"bronze_{name}"])
     bronze_b = spark.read.parquet(paths["bronze_bookings"])
     bronze_l = spark.read.parquet(paths["bronze_listings"])
     bronze_h = spark.read.parquet(paths["bronze_hosts"])
     warnings = expect_no_rows(bronze_b, F.col("booking_amount") < 200).count()
     if warnings:
         log.warning("booking amount test: %d bookings below 200 per night", warnings)
-    ops.booking_silver(bronze_b).write.mode("overwrite").parquet(paths["silver_bookings"])
-    ops.listing_silver(bronze_l).write.mode("overwrite").parquet(paths["silver_listings"])
-    ops.host_silver(bronze_h).write.mode("overwrite").parquet(paths["silver_hosts"])
+    upsert_by_key(prior("silver_bookings"), ops.booking_silver(bronze_b), ["booking_id"]).write.mode(
+        "overwrite").parquet(paths["silver_bookings"])
+    upsert_by_key(prior("silver_listings"), ops.listing_silver(bronze_l), ["listing_id"]).write.mode(
+        "overwrite").parquet(paths["silver_listings"])
+    upsert_by_key(prior("silver_hosts"), ops.host_silver(bronze_h), ["host_id"]).write.mode(
+        "overwrite").parquet(paths["silver_hosts"])
     silver_b = spark.read.parquet(paths["silver_bookings"])
     silver_l = spark.read.parquet(paths["silver_listings"])
     silver_h = spark.read.parquet(paths["silver_hosts"])

@@ -442,3 +442,40 @@ def test_small_layer_operators(spark):
     kept, rejects = dedupe_with_rejects(df.drop("rescued_data"), ["id"])
     assert sorted((r.id, r.s) for r in kept.collect()) == [(1, " a "), (2, " C")]
     assert rejects.count() == 2
+
+
+def test_rental_rerun_on_unchanged_input_changes_no_table(spark, sf001):
+    from lakekit.plans.rental import run_rental_warehouse
+
+    first = run_rental_warehouse(spark, sf001, tempfile.mkdtemp(prefix="lakekit-rental1-"))
+    second = run_rental_warehouse(spark, sf001, tempfile.mkdtemp(prefix="lakekit-rental2-"), previous=first)
+    for name, path in first.items():
+        a, b = spark.read.parquet(path), spark.read.parquet(second[name])
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0, name
+
+
+def test_rental_csv_bulk_load_pads_short_rows_and_drops_extra_fields(spark):
+    from lakekit.plans.rental import run_rental_warehouse
+
+    # Made-up rental source files: one short row (missing fields) and one row with an extra field.
+    src = tempfile.mkdtemp(prefix="lakekit-rentalcsv-")
+    files = {
+        "bookings.csv": "booking_id,listing_id,booking_date,nights_booked,booking_amount,cleaning_fee,service_fee,"
+                        "booking_status,created_at\n"
+                        "B1,1,2026-01-05T10:00:00Z,2,150.00,10.00,5.00,confirmed,2026-01-05T11:00:00Z\n"
+                        "B2,1,2026-01-06T10:00:00Z,3\n",
+        "listings.csv": "listing_id,host_id,property_type,room_type,city,country,accommodates,bedrooms,bathrooms,"
+                        "price_per_night,created_at\n"
+                        "1,7,House,Entire home,Lima,Peru,4,2,1.5,99.50,2026-01-01T00:00:00Z,unexpected\n",
+        "hosts.csv": "host_id,host_name,host_since,is_superhost,response_rate,created_at\n"
+                     "7,Ana  Maria,2020-01-01,true,97,2026-01-01T00:00:00Z\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(src, name), "w") as f:
+            f.write(text)
+    paths = run_rental_warehouse(spark, src, tempfile.mkdtemp(prefix="lakekit-rentalcsvw-"), source_format="csv")
+    fact = {r.booking_id: r for r in spark.read.parquet(paths["gold_fact"]).collect()}
+    assert fact["B1"].total_amount == Decimal("300.00") and fact["B1"].host_id == 7
+    assert fact["B2"].total_amount is None and fact["B2"].price_per_night == Decimal("99.50")
+    listing = spark.read.parquet(paths["silver_listings"]).first()
+    assert listing.price_per_night_tag == "medium"
