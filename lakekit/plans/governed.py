@@ -8,6 +8,7 @@ need accepted orders and customers.
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from lakekit.operators import ingest
 from lakekit.operators.dedupe import pick_one_per_key, row_order_key
 from lakekit.operators.quality import check_primary_key
 from lakekit.operators.rules import REASON, CascadeResult
-from lakekit.sources.tables import read_table
+from lakekit.sources.files import csv_scan_typed
+from lakekit.sources.tables import read_table, schema_of
 
 AS_OF = date(2026, 6, 30)
 RUN_TS = datetime(2026, 7, 1, 1, 0, 0, tzinfo=timezone.utc)
@@ -59,9 +61,10 @@ class GovernedFeeds:
     than re-validating them inside its own plan.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, source_format: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.source_format = source_format
         self._done: dict[str, CascadeResult] = {}
 
     def _get(self, name: str, build) -> CascadeResult:
@@ -70,6 +73,9 @@ class GovernedFeeds:
         return self._done[name]
 
     def raw(self, table: str) -> DataFrame:
+        """A feed as delivered: a Parquet table, or a headered CSV file read with its declared schema."""
+        if self.source_format == "csv":
+            return csv_scan_typed(self.spark, os.path.join(self.root, f"{table}.csv"), schema_of(table))
         return read_table(self.spark, self.root, table)
 
     def customers(self) -> CascadeResult:

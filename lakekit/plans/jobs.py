@@ -45,13 +45,14 @@ AUDIT_SCHEMA = (
 )
 
 
-def run_governed_ingestion(spark: SparkSession, root: str, work: str, batch_id: str = "batch") -> DataFrame:
+def run_governed_ingestion(spark: SparkSession, root: str, work: str, batch_id: str = "batch",
+                           source_format: str = "parquet") -> DataFrame:
     """Validate every governed feed; write bronze, quarantine and the ingestion audit.
 
     A feed that fails records zero counts with status FAILED and the others
     still run.  Returns the audit rows of this run.
     """
-    feeds = GovernedFeeds(spark, root)
+    feeds = GovernedFeeds(spark, root, source_format)
     now = datetime.now(timezone.utc)
     audits = []
     for pipeline, table, attr in FEEDS:
