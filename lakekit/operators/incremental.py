@@ -38,7 +38,7 @@ def upsert_by_key(target: DataFrame | None, source: DataFrame, keys: list[str])
     """Replace matched rows, insert new ones, keep target-only rows."""
     if target is None:
         return source
-    kept = target.join(source.select(*keys).distinct(), keys, "left_anti")
+    kept = target.join(source.select(*keys).distinct(), keys, "left_anti").select(*target.columns)
     return kept.unionByName(source, allowMissingColumns=True)
 
 

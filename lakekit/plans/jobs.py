@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 
 from lakekit.operators import alerts as alert_ops
 from lakekit.operators import governance as gov
+from lakekit.operators import lineage as lineage_ops
+from lakekit.operators.customers import customer_360, transaction_calendar
 from lakekit.operators.ingest import ingestion_audit
 from lakekit.plans import alerts as alert_plans
 from lakekit.plans import governance as gov_plans
+from lakekit.plans import governed
 from lakekit.plans import operations as ops_plans
+from lakekit.plans import lineage as lineage_plans
 from lakekit.plans.governed import GovernedFeeds
 from lakekit.plans.rental import run_rental_warehouse
 from lakekit.plans.sales import run_sales_medallion
 from lakekit.session import build_session
-from lakekit.sources.files import report_export
+from lakekit.sources.files import report_export, table_overwrite
 
 log = logging.getLogger(__name__)
 
@@ -135,6 +139,44 @@ def run_dashboard(spark: SparkSession, root: str, work: str) -> str:
     return path
 
 
+def run_customer_layers(spark: SparkSession, root: str, work: str) -> dict[str, str]:
+    """Overwrite the silver customer and transaction tables and the gold customer 360 and
+    transaction tables (each write replaces the table's schema too)."""
+    paths = {
+        "silver_customers": f"{work}/silver/customers",
+        "silver_transactions": f"{work}/silver/transactions",
+        "gold_customer_360": f"{work}/gold/customer_360",
+        "gold_transactions": f"{work}/gold/transactions",
+    }
+    table_overwrite(governed.customer_silver(spark, root), paths["silver_customers"])
+    table_overwrite(governed.transaction_silver(spark, root), paths["silver_transactions"])
+    customers = spark.read.parquet(paths["silver_customers"])
+    transactions = spark.read.parquet(paths["silver_transactions"])
+    table_overwrite(customer_360(customers, transactions), paths["gold_customer_360"])
+    table_overwrite(transaction_calendar(transactions), paths["gold_transactions"])
+    return paths
+
+
+def run_lineage_registration(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """Upsert the jobs' declared lineage into the registry; re-registering changes nothing.
+
+    The registry's next state is written to a new version folder and the
+    folder of the current version is recorded in ``CURRENT``.
+    """
+    registry_dir = f"{work}/lineage_registry"
+    marker = os.path.join(registry_dir, "CURRENT")
+    current = None
+    if os.path.exists(marker):
+        with open(marker) as f:
+            current = spark.read.parquet(f.read().strip())
+    edges = lineage_ops.lineage_edges(lineage_plans.declarations(spark), lineage_plans.source_classes(spark, root))
+    version = os.path.join(registry_dir, f"v{len(os.listdir(registry_dir)) if os.path.isdir(registry_dir) else 0}")
+    lineage_ops.register_lineage(current, edges).write.mode("overwrite").parquet(version)
+    with open(marker, "w") as f:
+        f.write(version)
+    return spark.read.parquet(version)
+
+
 JOBS = {
     "sales-nightly": run_sales_medallion,
     "rental-warehouse": run_rental_warehouse,
@@ -144,6 +186,8 @@ JOBS = {
     "archive": run_archive,
     "alert-outbox": run_alert_outbox,
     "dashboard": run_dashboard,
+    "customer-layers": run_customer_layers,
+    "lineage-registration": run_lineage_registration,
 }
 
 

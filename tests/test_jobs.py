@@ -74,3 +74,13 @@ def test_governed_ingestion_reads_csv_feeds(spark, sf001):
                        ("C2", "DUPLICATE_CUSTOMER_ID")]
     accepted = {r.customer_id: r for r in result.accepted.collect()}
     assert accepted["C1"].first_name == "ann" and accepted["C1"].state == "MH" and accepted["C2"].status == "ACTIVE"
+
+
+def test_customer_layers_and_lineage_registry(spark, sf001):
+    work = _work()
+    paths = jobs.run_customer_layers(spark, sf001, work)
+    c360 = spark.read.parquet(paths["gold_customer_360"])
+    assert c360.count() == spark.read.parquet(paths["silver_customers"]).count()
+    first = jobs.run_lineage_registration(spark, sf001, work)
+    second = jobs.run_lineage_registration(spark, sf001, work)
+    assert first.count() == second.count() and first.exceptAll(second).count() == 0

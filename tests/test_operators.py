@@ -479,3 +479,12 @@ def test_rental_csv_bulk_load_pads_short_rows_and_drops_extra_fields(spark):
     assert fact["B2"].total_amount is None and fact["B2"].price_per_night == Decimal("99.50")
     listing = spark.read.parquet(paths["silver_listings"]).first()
     assert listing.price_per_night_tag == "medium"
+
+
+def test_upsert_by_key_replaces_inserts_keeps_and_preserves_column_order(spark):
+    schema = "v string, k long, w int"
+    target = spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], schema)
+    source = spark.createDataFrame([("a2", 1, 2), ("c", 3, 2)], schema)
+    out = incremental.upsert_by_key(target, source, ["k"])
+    assert out.columns == ["v", "k", "w"]
+    assert sorted(tuple(r) for r in out.collect()) == [("a2", 1, 2), ("b", 2, 1), ("c", 3, 2)]
