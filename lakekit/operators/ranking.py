@@ -10,8 +10,10 @@ def ranked_top(df: DataFrame, order: list[Column], k: int | None, rank_name: str
     """The first ``k`` rows by ``order`` numbered 1..k (all rows when ``k`` is None).
 
     ``orderBy`` followed by ``limit`` plans as a per-partition top-k merged on
-    one task, so only k rows per partition move.  The numbering window then
-    runs over at most k rows.  ``order`` must be total for a stable result.
+    one task, so only k rows per partition move, and the numbering window
+    runs over at most k rows.  Without ``k`` the input must already be an
+    aggregate (one row per pipeline, say), because the numbering runs in one
+    task.  ``order`` must be total for a stable result.
     """
     top = df.orderBy(*order)
     if k is not None:
