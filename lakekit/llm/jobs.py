@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakekit.llm.mixing import mix_sources
+from lakekit.llm.quality import fit_rules, labelled_statistics, text_statistics
+from lakekit.llm.text import fold_of
+from lakekit.session import store
 from lakekit.sources.tables import read_table
 
 
@@ -12,3 +16,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words each document gives to a mixture that weighs its sources 1, 2, 3 in turn."""
     mixed = mix_sources(read_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document by rules learned from two of three folds of the labels."""
+    measured = store(text_statistics(read_table(spark, root, "documents").select("doc_id", "text")).drop("text"), "quality-statistics")
+    held_out = fold_of(F.col("doc_id"), 3) == 1
+    rules = fit_rules(labelled_statistics(measured.where(~held_out), read_table(spark, root, "labels"), "quality"))
+    return measured.select("doc_id", held_out.alias("held_out"), rules.score().alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
