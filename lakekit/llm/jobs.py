@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.llm.jaccard import ngram_links
+from lakekit.llm.lines import dedupe_lines
 from lakekit.llm.mixing import mix_sources
 from lakekit.llm.quality import fit_rules, labelled_statistics, text_statistics
 from lakekit.llm.text import fold_of
@@ -26,3 +28,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return measured.select("doc_id", held_out.alias("held_out"), rules.score().alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Class and number of similar documents of every document, by its word 5-grams."""
+    return ngram_links(read_table(spark, root, "documents"))
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with only the first of similar lines kept in the whole corpus."""
+    return dedupe_lines(read_table(spark, root, "documents").select("doc_id", "text"))
