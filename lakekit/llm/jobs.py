@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.llm.contamination import benchmark_overlaps
 from lakekit.llm.jaccard import ngram_links
 from lakekit.llm.lines import dedupe_lines
 from lakekit.llm.mixing import mix_sources
+from lakekit.llm.neighbours import nearest
 from lakekit.llm.quality import fit_rules, labelled_statistics, text_statistics
 from lakekit.llm.text import fold_of
 from lakekit.session import store
@@ -38,3 +40,14 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document with only the first of similar lines kept in the whole corpus."""
     return dedupe_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain most of a benchmark item, whole or in pieces."""
+    return benchmark_overlaps(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
