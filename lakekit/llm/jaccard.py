@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.llm.components import components
+from lakekit.llm.sieve import likely_in
 from lakekit.session import store
 
 # Words of the comparison: runs of letters and digits, without case.
@@ -132,7 +133,7 @@ def _bands(n: int):
             offsets = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
             values = np.concatenate([numbers[:0], *bands]).view(np.int64)
             yield pa.record_batch(
-                [batch.column("id"), batch.column("key"), pa.ListArray.from_arrays(offsets, values)], names=["id", "key", "bands"]
+                [*batch.columns[:3], pa.ListArray.from_arrays(offsets, values)], names=["id", "text_hash", "key", "bands"]
             )
 
     return run
@@ -180,18 +181,21 @@ def ngram_links(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_col: str
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = narrow.schema["id"].dataType.simpleString()
     rows = store(
-        narrow.select("id", _words("text").alias("words")).select("id", _key("words").alias("key"), "words")
-        .mapInArrow(_bands(n), f"id {id_type}, key long, bands array<long>"),
+        narrow.select("id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))
+        .select("id", "text_hash", _key("words").alias("key"), "words")
+        .mapInArrow(_bands(n), f"id {id_type}, text_hash long, key long, bands array<long>"),
         "jaccard-bands",
     )
-    texts = rows.where("key IS NOT NULL").groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"))
+    texts = rows.where("key IS NOT NULL").groupBy("key").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"), F.min("text_hash").alias("text_hash")
+    )
     banded = rows.select("key", F.explode("bands").alias("band")).distinct()
     leaders = banded.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader <> other")
     families = components(banded.join(leaders, "band").select("key", "leader"), "key", "leader")
     sizes = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks"))
     members = store(
-        families.join(sizes, "root").join(texts.select(F.col("key").alias("id"), "copies"), "id")
-        .select(F.col("id").alias("key"), F.col("root").alias("family"), "copies", "chunks"),
+        families.join(sizes, "root").join(texts.select(F.col("key").alias("id"), "text_hash", "copies"), "id")
+        .select(F.col("id").alias("key"), "text_hash", F.col("root").alias("family"), "copies", "chunks"),
         "jaccard-families",
     )
     bins = max(1, members.count() // CHUNK)
@@ -221,7 +225,8 @@ def _pairs(docs: DataFrame, members: DataFrame, bins: int, n: int, threshold: fl
     Small families share ``bins`` tasks; each pair of chunks of a large one has its own.
     """
     texts = (
-        docs.withColumn("key", _key(_words("text"))).join(members, "key").dropDuplicates(["key"])
+        likely_in(docs.select("text", F.xxhash64("text").alias("text_hash")), "text_hash", members.select("text_hash"))
+        .join(members, "text_hash").dropDuplicates(["key"])
         .withColumn("chunk", F.pmod(F.xxhash64("key", F.lit(3)), F.col("chunks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
