@@ -10,8 +10,10 @@ from lakekit.llm.jaccard import ngram_links
 from lakekit.llm.lines import dedupe_lines
 from lakekit.llm.mixing import mix_sources
 from lakekit.llm.neighbours import nearest
+from lakekit.llm.perplexity import fit, score
 from lakekit.llm.quality import fit_rules, labelled_statistics, text_statistics
 from lakekit.llm.text import fold_of
+from lakekit.llm.webpage import extract_articles
 from lakekit.session import store
 from lakekit.sources.tables import read_table
 
@@ -51,3 +53,16 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = read_table(spark, root, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def text_probability(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document under word pairs learned from four of five folds."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = fold_of(F.col("doc_id"), 5) == 1
+    scored = score(docs, fit(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and other surroundings."""
+    return extract_articles(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
