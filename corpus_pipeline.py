@@ -1,19 +1,83 @@
-"""Cleaning a text corpus: stages applied one after another to the documents table."""
+"""Cleaning a text corpus: stages applied one after another to the documents table.
+
+Every stage works on all that the one before it kept.  The stages hand on the columns of
+the documents table; the last one adds how many copies of each document the finished
+mixture takes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakekit.llm.contamination import benchmark_overlaps
+from lakekit.llm.jaccard import ngram_links
+from lakekit.llm.lines import dedupe_lines
 from lakekit.llm.mixing import mix_sources
+from lakekit.llm.quality import fit_rules, labelled_statistics, text_statistics
+from lakekit.session import store
+from lakekit.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality rules accept."""
+    measured = text_statistics(docs)
+    rules = fit_rules(labelled_statistics(measured, read_table(spark, sf_dir, "labels"), "quality"))
+    return measured.where(rules.score() >= 0.5).select(docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with only the first of similar lines kept in the whole corpus.
+
+    A document goes when nothing but blanks is left of its text.
+    """
+    kept = dedupe_lines(docs)
+    return kept.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")).select(
+        *[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns]
+    )
+
+
+def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group of similar ones, the one with the smallest id."""
+    return one_per_class(docs, ngram_links(docs))
+
+
+def one_per_class(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """The document whose id names its class, once; documents without words all stay."""
+    others = links.where("doc_id <> class_id OR (doc_id IS NULL AND class_id IS NOT NULL)").select(
+        F.xxhash64("doc_id").alias("_other")
+    ).distinct()
+    return docs.withColumn("_id", F.xxhash64("doc_id")).join(others, F.col("_id") == F.col("_other"), "left_anti").drop("_id")
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that do not hold a benchmark item."""
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    leaks = store(benchmark_overlaps(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_text").select("_text").distinct(), "leaks")
+    return keyed.join(leaks, "_text", "left_anti").drop("_text")
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Copies of each document in the final mixture of sources."""
+    """The documents that the mixture of sources takes, and how many copies of each."""
     return mix_sources(docs).where("copies > 0")
 
 
-STAGES: list[tuple[str, Stage]] = [("source mix", mix)]
+STAGES: list[tuple[str, Stage]] = [
+    ("quality", drop_low_quality),
+    ("repeated lines", drop_repeated_lines),
+    ("similar documents", drop_similar_documents),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("source mix", mix),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table, each on the stored result of the one before."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = store(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, sf_dir)

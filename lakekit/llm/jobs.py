@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm.contamination import benchmark_overlaps
@@ -11,6 +11,7 @@ from lakekit.llm.lines import dedupe_lines
 from lakekit.llm.mixing import mix_sources
 from lakekit.llm.neighbours import nearest
 from lakekit.llm.perplexity import fit, score
+from lakekit.llm.personal import KINDS, find_personal_data, fit_field
 from lakekit.llm.quality import fit_rules, labelled_statistics, text_statistics
 from lakekit.llm.text import fold_of
 from lakekit.llm.webpage import extract_articles
@@ -66,3 +67,16 @@ def text_probability(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The article of every web page, without menus, adverts and other surroundings."""
     return extract_articles(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the usual forms, and all spans."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_field(docs))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    usual = F.filter("spans", lambda s: s["usual"])
+    counts = [F.size(F.filter(usual, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(usual), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
