@@ -1,15 +1,15 @@
 """Near-duplicate lines: one line of every group of similar ones stays.
 
-Lines are compared without case and outer blanks, as sets of character shingles.
-Every distinct line gets a MinHash signature; lines that agree on one of several
-bands of it are candidates, and the exact Jaccard similarity of the shingle sets
-decides.  Linked lines form groups, and the whole corpus keeps only the first line
-of each group.
+Lines are compared without outer blanks, as sets of character shingles that start at
+the beginning of each word.  Every distinct line gets a MinHash signature; lines that
+agree on one of several bands of it are candidates, and the exact Jaccard similarity of
+the shingle sets decides.  Linked lines form groups, and the whole corpus keeps only
+the first line of each group.
 
 All steps are built-in column functions.  Equal lines collapse before any
-comparison, and within a band every line is compared with one leader of its
-bucket, so a boilerplate line with a million copies or variants costs one row per
-copy, not pairs.
+comparison, and within a band every line is compared with the two leaders
+of its bucket, so a boilerplate line with a million copies or variants costs a few rows
+per copy, not pairs.
 """
 
 from __future__ import annotations
@@ -20,30 +20,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.llm.components import components
+from lakekit.llm.sieve import likely_in
 from lakekit.session import store
 
-# Characters in a shingle; a shorter line is a single shingle.
-SHINGLE = 6
+# Characters in a shingle.
+SHINGLE = 8
+# A line with longer words than this on average has shingles at every character.
+LONG_WORDS = 12
 # Values in a signature, and the bands drawn from them.
-VALUES, BANDS, BAND_VALUES = 32, 12, 5
+VALUES, BANDS, BAND_VALUES = 24, 10, 4
+BLANKS = " \t\r\x0b\x0c"
 
 
-def _shingles(line: Column) -> tuple[Column, Column]:
-    """The line in a fixed width encoding, and the positions at which its shingles start."""
-    wide = F.encode(line, "UTF-16BE")
-    last = F.greatest(F.octet_length(wide) / 2 - SHINGLE, F.lit(0)).cast("int")
-    return wide, F.sequence(F.lit(0), last)
-
-
-def _shingle_at(wide: Column, at: Column) -> Column:
-    return F.substring(wide, at * 2 + 1, F.lit(2 * SHINGLE))
+def shingles(line: Column) -> Column:
+    """The character shingles of a line, in order; those at its end are shorter."""
+    words = 1 + F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    at_words = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(" (?=([^ ].{0,%d}))" % (SHINGLE - 1)), F.lit(1))
+    everywhere = F.regexp_extract_all(line, F.lit("(?=(.{1,%d}))" % SHINGLE), F.lit(1))
+    return F.when(F.length(line) > words * LONG_WORDS, everywhere).otherwise(at_words)
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """One row per line that is not blank: the columns besides ``text``, ``at`` and ``line``."""
+    """One row per line that is not blank: the columns besides ``text``, ``at``, ``line`` and ``key``."""
     rest = [c for c in docs.columns if c != text]
     return docs.select(*rest, F.posexplode(F.split(text, "\n")).alias("at", "line")).withColumn(
-        "line", F.lower(F.trim(F.translate("line", "\t\r\x0b\x0c ", "     ")))
+        "line", F.btrim("line", F.lit(BLANKS))
     ).where("line <> ''").withColumn("key", F.xxhash64("line"))
 
 
@@ -55,11 +56,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
     """
     rng = random.Random(1)
     flips = [(i * (1 << 32) // VALUES + rng.randrange((1 << 32) // VALUES)) - (1 << 31) for i in range(VALUES)]
-    wide, starts = _shingles(F.col("line"))
-    hashed = (
-        _lines(docs, "text").select("key", wide.alias("wide"), starts.alias("starts"))
-        .select("key", "wide", F.explode("starts").alias("start"))
-        .select("key", F.hash(_shingle_at(F.col("wide"), F.col("start"))).alias("hash"))
+    hashed = _lines(docs, "text").select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select(
+        "key", F.hash("shingle").alias("hash")
     )
     return hashed.groupBy("key").agg(*[
         F.min(F.col("hash").bitwiseXOR(F.lit(flip))).alias(f"v{i}") for i, flip in enumerate(flips)
@@ -76,19 +74,21 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     banded = store(_signatures(docs).select("key", F.array(*bands).alias("bands")), "line-bands").select(
         "key", F.explode("bands").alias("band")
     )
-    leaders = banded.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader <> other")
+    leaders = store(
+        banded.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader <> other")
+        .select("band", F.explode(F.array("leader", "other")).alias("leader")),
+        "line-leaders",
+    )
     pairs = store(
-        banded.join(leaders.select("band", "leader"), "band").where("key <> leader").select("key", "leader").distinct(),
+        likely_in(banded, "band", leaders.select("band").distinct()).join(leaders, "band").where("key <> leader").select("key", "leader").distinct(),
         "line-pairs",
     )
     wanted = pairs.select("key").unionByName(pairs.select(F.col("leader").alias("key"))).distinct()
-    wide, starts = _shingles(F.col("line"))
-    sets = (
-        _lines(docs, "text").select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-        .withColumn("wide", wide)
-        .select("key", F.array_distinct(F.transform(starts, lambda i: F.xxhash64(_shingle_at(F.col("wide"), i)))).alias("set"))
+    sets = store(
+        likely_in(_lines(docs, "text").select("key", "line"), "key", wanted).dropDuplicates(["key"])
+        .select("key", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")),
+        "line-shingles",
     )
-    sets = store(sets, "line-shingles")
     both = F.size(F.array_intersect("set", "leader_set"))
     linked = (
         pairs.join(sets, "key").join(sets.select(F.col("key").alias("leader"), F.col("set").alias("leader_set")), "leader")
