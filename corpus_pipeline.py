@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm.contamination import benchmark_overlaps
@@ -17,6 +17,7 @@ from lakekit.llm.jaccard import ngram_links
 from lakekit.llm.lines import dedupe_lines
 from lakekit.llm.mixing import mix_sources
 from lakekit.llm.quality import fit_rules, labelled_statistics, text_statistics
+from lakekit.llm.sieve import likely_in
 from lakekit.session import store
 from lakekit.sources.tables import read_table
 
@@ -42,28 +43,38 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of similar ones, the one with the smallest id."""
-    return one_per_class(docs, ngram_links(docs))
+    """One document of every group of similar ones, the one with the smallest id.
+
+    Of repeated rows one stays; documents without words are similar to nothing.
+    """
+    keyed = docs.withColumn("_row", _row_key())
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    links = store(ngram_links(keyed.withColumn("_place", place), id_col="_place").select(
+        F.col("_place._row").alias("_row"), (F.col("_place") != F.col("class_id")).alias("other"), F.col("key").isNotNull().alias("words")
+    ), "similar")
+    others = links.where("other").select("_row").distinct()
+    repeated = links.where("words AND NOT other").groupBy("_row").count().where("count > 1").select("_row")
+    once = likely_in(keyed, "_row", repeated).join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    rest = keyed.join(others.unionByName(repeated), "_row", "left_anti")
+    return rest.unionByName(once).select(docs.columns)
 
 
-def one_per_class(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """The document whose id names its class, once; documents without words all stay."""
-    others = links.where("doc_id <> class_id OR (doc_id IS NULL AND class_id IS NOT NULL)").select(
-        F.xxhash64("doc_id").alias("_other")
-    ).distinct()
-    return docs.withColumn("_id", F.xxhash64("doc_id")).join(others, F.col("_id") == F.col("_other"), "left_anti").drop("_id")
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not hold a benchmark item."""
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    leaks = store(benchmark_overlaps(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_text").select("_text").distinct(), "leaks")
-    return keyed.join(leaks, "_text", "left_anti").drop("_text")
+    keyed = docs.withColumn("_row", _row_key())
+    leaks = store(benchmark_overlaps(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_row").select("_row").distinct(), "leaks")
+    return keyed.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mixture of sources takes, and how many copies of each."""
-    return mix_sources(docs).where("copies > 0")
+    """The documents that the mixture of sources takes, with ``copies``, how often it takes each."""
+    keyed = docs.withColumn("_row", _row_key())
+    taken = mix_sources(keyed, id_col="_row").where("copies > 0").groupBy("_row").agg(F.max("copies").alias("_copies"))
+    return keyed.join(taken, "_row").select(*docs.columns, F.col("_copies").alias("copies"))
 
 
 STAGES: list[tuple[str, Stage]] = [
