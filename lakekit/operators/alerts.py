@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.columns import OPEN_END, exact_minutes, month_start, round_half_up, ts_lit, utc_date
 from lakekit.operators.ranking import ranked_top
+from lakekit.operators.asof import asof_lookup
 from lakekit.operators.scan import ordered_scan
 
 ALERT_SEVERITIES = ["INFO", "WARNING", "ERROR", "CRITICAL"]
@@ -351,3 +352,27 @@ def archive_split(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
         F.when(F.col("status") == "CLOSED", "ARCHIVED").otherwise("LIVE").alias("archive_state"),
     )
     return a.unionByName(i)
+
+
+def root_causes(incidents: DataFrame, alerts: DataFrame, failed_runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per incident the alert that detected it, the failed run behind it, cause, impact and resolution.
+
+    Both are the latest of the same pipeline in the 24 hours up to the incident; equal
+    times go to the smallest id.  ``incidents`` and ``alerts`` are current states,
+    ``failed_runs`` has run_id, pipeline_name and start_time.
+    """
+    recent = F.col("_version.at") >= F.col("created_time") - F.expr("INTERVAL 24 HOURS")
+    found = incidents
+    for rows, key, time, name in ((alerts, "alert_id", "created_time", "detected_by"), (failed_runs, "run_id", "start_time", "failed_run_id")):
+        versions = rows.groupBy("pipeline_name", F.col(time).alias("at")).agg(F.min(key).alias("first_id"))
+        found = asof_lookup(
+            found, versions, "pipeline_name", "created_time", "pipeline_name", "at", ["at", "first_id"], valid=recent
+        ).withColumn(name, F.col("_version.first_id")).drop("_version")
+    notes = events.where((F.col("entity_type") == "INCIDENT") & (F.col("status") == "RESOLVED")).groupBy(
+        F.col("entity_id").alias("_id")
+    ).agg(F.max(F.struct("event_time", "event_id", "note"))["note"].alias("resolution"))
+    minutes = round_half_up(exact_minutes("created_time", "resolved_time"), 2, 18)
+    return found.join(notes, F.col("incident_id") == F.col("_id"), "left").select(
+        "incident_id", "pipeline_name", "created_time", F.col("title").alias("issue"), "detected_by", "failed_run_id",
+        F.coalesce("root_cause", F.lit("UNKNOWN")).alias("root_cause"), minutes.alias("impact_minutes"), "resolution",
+    )

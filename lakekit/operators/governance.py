@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
 
-from lakekit.functions.columns import EMAIL_PATTERN, PHONE_PATTERN, date_lit
+from lakekit.functions.columns import EMAIL_PATTERN, PHONE_PATTERN, date_lit, strip
 
 PROFILE_COLUMNS = [
     "table_name", "column_name", "data_type", "row_count", "null_count", "null_percentage", "distinct_count",
@@ -317,6 +317,20 @@ def governance_audit(
     return out.withColumn("audit_date", date_lit(audit_date))
 
 
+def curated_tags(registry: DataFrame) -> DataFrame:
+    """The latest active tag of each column: table_name, column_name and tag.
+
+    Names and classes are compared without case and outer blanks; proposed and withdrawn
+    tags and classes without a level don't count.
+    """
+    clean = registry.select(
+        F.lower(strip("table_name")).alias("table_name"), F.lower(strip("column_name")).alias("column_name"),
+        F.upper(strip("classification")).alias("tag"), F.upper(strip("classification_status")).alias("status"), "updated_at", "tag_id",
+    ).where(F.col("tag").isin(*LEVELS) & (F.col("status") == "ACTIVE"))
+    latest = clean.groupBy("table_name", "column_name").agg(F.max(F.struct("updated_at", "tag_id", "tag")).alias("_last"))
+    return latest.select("table_name", "column_name", F.col("_last.tag").alias("tag"))
+
+
 def column_tags(classes: DataFrame, curated: DataFrame) -> DataFrame:
     """Final tag per column: a curated tag overrides the automatic class.
 
@@ -329,7 +343,7 @@ def column_tags(classes: DataFrame, curated: DataFrame) -> DataFrame:
     for name, lvl in LEVELS.items():
         level = F.when(tag == name, F.lit(lvl)).otherwise(level)
     joined = classes.join(
-        F.broadcast(curated.select("table_name", "column_name", F.col("tag").alias("_curated"))),
+        curated.select("table_name", "column_name", F.col("tag").alias("_curated")),
         ["table_name", "column_name"],
         "left",
     )
@@ -389,7 +403,7 @@ def asset_compliance(assets: DataFrame, policies: DataFrame) -> DataFrame:
 
     PII, PCI and financial assets require an ACTIVE row policy.
     """
-    joined = assets.join(F.broadcast(_active_policy_tables(policies)), "table_name", "left")
+    joined = assets.join(_active_policy_tables(policies), "table_name", "left")
     has = F.coalesce(F.col("has_active_policy"), F.lit(False))
     required = F.col("contains_pii") | F.col("contains_pci_data") | F.col("contains_financial_data")
     ok = ~(required & ~has) & F.col("business_owner").isNotNull()
@@ -417,7 +431,7 @@ def metadata_issues(assets: DataFrame, policies: DataFrame) -> DataFrame:
     """Findings: missing owner, missing class, critical asset without owner, sensitive asset without policy."""
     owner_missing = F.col("business_owner").isNull() | (F.trim(F.col("business_owner")) == "")
     sensitive = F.col("contains_pii") | F.col("contains_pci_data") | F.col("contains_financial_data")
-    with_policy = assets.join(F.broadcast(_active_policy_tables(policies)), "table_name", "left")
+    with_policy = assets.join(_active_policy_tables(policies), "table_name", "left")
     findings = [
         ("MISSING_OWNER", "HIGH", owner_missing),
         ("MISSING_CLASSIFICATION", "MEDIUM", F.col("data_classification").isNull()),

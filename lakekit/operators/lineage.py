@@ -1,18 +1,20 @@
 """Lineage edges and impact walks.
 
 Edges are rows (source table/column -> target table/column, pipeline).  A walk
-expands a frontier one hop at a time with a join on the edge list and drops
-nodes already reached (``left_anti`` on the visited set), so cycles end the
-walk instead of looping, and each node keeps its least depth.  The edge list
-and each hop's new nodes are stored, so a deep walk neither re-derives the
-edges nor grows its plan.
+expands a frontier by a few joins on the edge list per job and drops nodes already
+reached (``left_anti`` on the visited set), so cycles end the walk instead of looping,
+and each node keeps its least depth.  The edge list and the new nodes of each job are
+stored, so a deep walk neither re-derives the edges nor grows its plan.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.functions.columns import strip
 from lakekit.operators.incremental import upsert_by_key
 from lakekit.session import store
 
@@ -49,7 +51,7 @@ def lineage_edges(declarations: DataFrame, column_classes: DataFrame | None = No
             F.col("table_name").alias("source_table"), F.col("column_name").alias("source_column"),
             F.col("classification").alias("_class"),
         )
-        pairs = pairs.join(F.broadcast(classes), ["source_table", "source_column"], "left")
+        pairs = pairs.join(classes, ["source_table", "source_column"], "left")
     else:
         pairs = pairs.withColumn("_class", F.lit(None).cast("string"))
     column_edges = pairs.select(
@@ -69,28 +71,95 @@ def _node(table: str, column: str):
     return F.when(F.col(column) == "*", F.col(table)).otherwise(F.concat_ws(".", F.col(table), F.col(column)))
 
 
-def lineage_impact(edges: DataFrame, start: list[str], direction: str = "downstream", max_depth: int = 50) -> DataFrame:
+def _columns_of_tables(edges: DataFrame) -> DataFrame:
+    """Links from every table to its known columns, so that a walk from a table covers them."""
+    ends = [edges.select(F.col(f"{end}_table").alias("t"), F.col(f"{end}_column").alias("c")) for end in ("source", "target")]
+    return ends[0].unionByName(ends[1]).where("c <> '*'").select(F.col("t").alias("_from"), F.concat_ws(".", "t", "c").alias("_to"))
+
+
+# Hops that one Spark job walks before its result is stored.
+HOPS_PER_JOB = 8
+
+
+def registry_from_records(records: DataFrame) -> DataFrame:
+    """The current edges among everything that jobs have declared about themselves.
+
+    Names are compared without case and outer blanks; missing columns mean the whole
+    table (``*``).  The latest declaration of an edge by a job counts, and records
+    without a source or target table are no edges.
+    """
+    def name(c: str):
+        return F.nullif(F.lower(strip(c)), F.lit(""))
+
+    whole = F.lit("*")
+    edges = records.select(
+        name("source_table").alias("source_table"), F.coalesce(name("source_column"), whole).alias("source_column"),
+        name("target_table").alias("target_table"), F.coalesce(name("target_column"), whole).alias("target_column"),
+        "pipeline_name", "declared_at", "record_id", "relationship_type", "transformation_type",
+        F.coalesce(F.nullif(F.upper(strip("data_classification")), F.lit("")), F.lit("UNKNOWN")).alias("data_classification"),
+        F.coalesce("is_active", F.lit(True)).alias("is_active"),
+    ).where("source_table IS NOT NULL AND target_table IS NOT NULL")
+    default = F.when((F.col("source_column") == "*") | (F.col("target_column") == "*"), "TRANSFORMED_FROM").otherwise("DERIVED_FROM")
+    edges = edges.withColumn("relationship_type", F.coalesce("relationship_type", default))
+    values = ["relationship_type", "transformation_type", "data_classification", "is_active"]
+    latest = edges.groupBy(*EDGE_KEY).agg(F.max(F.struct("declared_at", "record_id", *values)).alias("_last"))
+    return latest.select(*EDGE_KEY, *[F.col("_last")[c].alias(c) for c in values]).select(*EDGE_COLUMNS)
+
+
+def reach(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Everything that ``starts`` lead to: ``origin``, ``node`` and ``depth``, the fewest links between them.
+
+    ``links`` has ``_from`` and ``_to``; ``starts`` has ``node``.  Every start is an origin of
+    its own, and a start is not reported as reached from itself.  The walk ends when it finds
+    no new node, so circles end it too.
+    """
+    links = store(links.distinct(), "lineage_links")
+    visited = store(starts.select(F.col("node").alias("origin"), "node", F.lit(0).alias("depth")).distinct(), "lineage_starts")
+    frontier, depth = visited, 0
+    while True:
+        step, steps = frontier.select("origin", "node"), []
+        for _ in range(HOPS_PER_JOB):
+            depth += 1
+            step = step.join(links, F.col("node") == F.col("_from")).select("origin", F.col("_to").alias("node")).distinct()
+            steps.append(step.withColumn("depth", F.lit(depth)))
+        found = reduce(DataFrame.unionByName, steps).groupBy("origin", "node").agg(F.min("depth").alias("depth"))
+        fresh = store(found.join(visited, ["origin", "node"], "left_anti"), "lineage_reached")
+        if fresh.isEmpty():
+            return visited.where("depth > 0")
+        visited = visited.unionByName(fresh)
+        frontier = fresh.where(F.col("depth") == depth)
+
+
+def lineage_impact(edges: DataFrame, start: list[str], direction: str = "downstream") -> DataFrame:
     """Every node reachable from ``start`` (tables or ``table.column``) with its least depth.
 
-    ``direction`` is ``downstream`` (follow edges forward) or ``upstream``.
+    ``direction`` is ``downstream`` (follow edges forward) or ``upstream``.  Reaching a
+    table reaches its columns, one hop further.
     """
-    spark = edges.sparkSession
-    active = edges.where(F.col("is_active"))
-    src, dst = (_node("source_table", "source_column"), _node("target_table", "target_column"))
+    active = edges.where("is_active")
+    src, dst = _node("source_table", "source_column"), _node("target_table", "target_column")
     if direction == "upstream":
         src, dst = dst, src
-    # The edge list is stored once; every hop joins the stored copy.
-    hops = store(active.select(src.alias("_from"), dst.alias("_to")).distinct(), "lineage_hops")
-    starts = spark.createDataFrame([(s,) for s in start], "node string")
-    visited = starts.withColumn("depth", F.lit(0))
-    frontier = starts
-    for depth in range(1, max_depth + 1):
-        reached = frontier.join(hops, frontier["node"] == hops["_from"]).select(F.col("_to").alias("node")).distinct()
-        fresh = store(reached.join(visited, "node", "left_anti").withColumn("depth", F.lit(depth)), "lineage_hop")
-        if fresh.isEmpty():
-            break
-        visited = visited.unionByName(fresh)
-        frontier = fresh.select("node")
-    return visited.where(F.col("depth") > 0).select(
-        F.lit(",".join(start)).alias("start_nodes"), "node", "depth", F.lit(direction).alias("direction")
+    links = active.select(src.alias("_from"), dst.alias("_to")).unionByName(_columns_of_tables(active))
+    starts = edges.sparkSession.createDataFrame([(s,) for s in start], "node string")
+    nearest = reach(links, starts).where(~F.col("node").isin(start)).groupBy("node").agg(F.min("depth").alias("depth"))
+    return nearest.select(F.lit(",".join(start)).alias("start_nodes"), "node", "depth", F.lit(direction).alias("direction"))
+
+
+def unmasked_exposure(sensitive: DataFrame, edges: DataFrame) -> DataFrame:
+    """Columns that receive the values of sensitive columns without a masking step.
+
+    ``sensitive`` has table_name, column_name and classification.  Returns the sensitive
+    column, its classification, the reached column and the fewest edges between them.
+    """
+    open_edges = edges.where(
+        "is_active AND source_column <> '*' AND target_column <> '*' AND relationship_type <> 'MASKED'"
+    )
+    column = lambda table, name: F.struct(F.col(table).alias("t"), F.col(name).alias("c"))
+    links = open_edges.select(column("source_table", "source_column").alias("_from"), column("target_table", "target_column").alias("_to"))
+    reached = reach(links, sensitive.select(column("table_name", "column_name").alias("node")))
+    classes = sensitive.select(column("table_name", "column_name").alias("origin"), "classification").distinct()
+    return reached.join(classes, "origin").select(
+        F.col("origin.t").alias("source_table"), F.col("origin.c").alias("source_column"), "classification",
+        F.col("node.t").alias("table_name"), F.col("node.c").alias("column_name"), F.col("depth").alias("hops"),
     )

@@ -293,3 +293,11 @@ def require_passed(result: DataFrame, what: str) -> None:
     failed = result.where(F.col("status") == FAILED).limit(1).count()
     if failed:
         raise ValueError(f"quality check failed: {what}")
+
+
+def data_test(test: str, model: str, column: str, failing: DataFrame, on_failure: str = FAILED) -> DataFrame:
+    """One result row for a data test whose failing rows are given."""
+    return failing.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(test).alias("test_name"), F.lit(model).alias("model"), F.lit(column).alias("column_name"), "failures",
+        F.when(F.col("failures") == 0, PASSED).otherwise(on_failure).alias("status"),
+    )

@@ -15,7 +15,6 @@ from lakekit.functions.columns import OPEN_END, newest_first_key, round_half_up,
 from lakekit.operators.asof import asof_lookup
 from lakekit.operators.dedupe import pick_one_per_key
 from lakekit.operators.incremental import scd2_versions
-from lakekit.operators.joins import broadcast_if_small
 
 BOOKING_SILVER_COLUMNS = [
     "booking_id", "listing_id", "booking_date", "total_amount", "service_fee", "cleaning_fee", "booking_status",
@@ -111,10 +110,8 @@ def star_fact(obt: DataFrame, listing_dim: DataFrame, host_dim: DataFrame) -> Da
     Only open versions join (one per key), so no fact row multiplies.
     """
     open_end = ts_lit(OPEN_END)
-    listings = broadcast_if_small(
-        listing_dim.where(F.col("valid_to") == open_end).select(F.col("listing_id").alias("_listing_key"))
-    )
-    hosts = broadcast_if_small(host_dim.where(F.col("valid_to") == open_end).select(F.col("host_id").alias("_host_key")))
+    listings = listing_dim.where(F.col("valid_to") == open_end).select(F.col("listing_id").alias("_listing_key"))
+    hosts = host_dim.where(F.col("valid_to") == open_end).select(F.col("host_id").alias("_host_key"))
     joined = obt.join(listings, F.col("listing_id") == F.col("_listing_key"), "left").join(
         hosts, F.col("host_id") == F.col("_host_key"), "left"
     )

@@ -23,7 +23,6 @@ from lakekit.functions.columns import (
     ts_lit,
 )
 from lakekit.operators.dedupe import pick_one_per_key, row_order_key
-from lakekit.operators.joins import broadcast_if_small
 from lakekit.operators.ranking import ranked_top
 
 RAW_SALES_COLUMNS = [
@@ -167,7 +166,7 @@ def product_categories(products: DataFrame) -> DataFrame:
 
 def category_revenue(silver: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per product category; unknown products and blank categories are UNKNOWN."""
-    cats = broadcast_if_small(product_categories(products))
+    cats = product_categories(products)
     joined = silver.join(cats, "product_id", "left")
     category = F.when(
         F.col("category").isNull() | (F.col("category") == ""), F.lit("UNKNOWN")

@@ -1,8 +1,8 @@
 """Row-level access, effective privileges and access audits.
 
 Row filters never multiply rows: the allowed values for one principal are
-reduced to a distinct key set and applied as a semi join (broadcast only
-behind a size check), or folded into an ``isin`` for literal grants.
+reduced to a distinct key set and applied as a semi join, or folded into an
+``isin`` for literal grants.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.columns import date_lit, utc_date
 from lakekit.functions.masks import Principal
-from lakekit.operators.joins import broadcast_if_small
 
 # Default role matrix: (role, layer, privileges, access level).
 ROLE_MATRIX = [
@@ -44,16 +43,6 @@ ROLE_MATRIX = [
 ]
 
 
-LAYERS = ["bronze", "silver", "gold", "governance"]
-
-
-def complete_matrix(entries: list[tuple[str, str, str, str]]) -> list[tuple[str, str, str, str]]:
-    """The matrix with an explicit (NONE, DENIED) entry for every missing role and layer."""
-    listed = {(r, layer) for r, layer, _, _ in entries}
-    roles = sorted({r for r, _, _, _ in entries})
-    return entries + [(r, layer, "NONE", "DENIED") for r in roles for layer in LAYERS if (r, layer) not in listed]
-
-
 def row_filter_by_policy(df: DataFrame, column: str, policies: DataFrame, object_name: str,
                          access_type: str, p: Principal) -> DataFrame:
     """Rows whose ``column`` value an active policy entry grants to the user.
@@ -69,7 +58,7 @@ def row_filter_by_policy(df: DataFrame, column: str, policies: DataFrame, object
         & (F.col("access_type") == access_type)
         & (F.col("object_name") == object_name)
     ).select(F.col("access_value").alias("_allowed")).distinct()
-    return df.join(broadcast_if_small(allowed), F.col(column) == F.col("_allowed"), "left_semi")
+    return df.join(allowed, F.col(column) == F.col("_allowed"), "left_semi")
 
 
 def row_filter_by_mapping(df: DataFrame, column: str, mapping: DataFrame, p: Principal, as_of: date | str) -> DataFrame:
@@ -90,31 +79,47 @@ def row_filter_by_mapping(df: DataFrame, column: str, mapping: DataFrame, p: Pri
     ).select(F.upper(F.col("region")).alias("_region")).distinct()
     everything = grants.where(F.col("_region") == "ALL").limit(1)
     specific = grants.where(F.col("_region") != "ALL")
-    by_value = df.join(broadcast_if_small(specific), F.upper(F.col(column)) == F.col("_region"), "left_semi")
+    by_value = df.join(specific, F.upper(F.col(column)) == F.col("_region"), "left_semi")
     if everything.count() > 0:
         return df
     return by_value
 
 
+# Access levels from weakest to strongest.
+ACCESS_LEVELS = ["MASKED", "READ_ONLY", "FULL"]
+
+
 def effective_access(members: DataFrame, group_roles: DataFrame, assets: DataFrame,
-                     matrix: DataFrame | None = None) -> DataFrame:
-    """(user, table, privilege, level) rows from group membership and the role matrix.
+                     matrix: DataFrame | None = None, grants: DataFrame | None = None) -> DataFrame:
+    """What each user may do: one row per user, table and privilege with the strongest level.
 
     ``members`` maps users to groups and ``group_roles`` maps groups to roles;
-    ``assets`` lists tables with their layer.  A privilege list expands into
-    one row per privilege.  The matrix names every (role, layer) pair, with
-    NONE/DENIED where no grant exists, so every step is an equi-join.
+    ``assets`` lists tables with their layer.  ``grants`` adds direct grants to a group or
+    user on a table or, with table_name ``*``, on a whole layer: principal, layer,
+    table_name, privilege and access_level.  What is not listed is denied.
     """
     spark = members.sparkSession
     if matrix is None:
-        matrix = spark.createDataFrame(
-            complete_matrix(ROLE_MATRIX), "role string, layer string, privileges string, access_level string"
+        matrix = spark.createDataFrame(ROLE_MATRIX, "role string, layer string, privileges string, access_level string")
+    tables = assets.select("table_name", "layer")
+    entries = matrix.select("role", "layer", F.explode(F.split("privileges", ",")).alias("privilege"), "access_level")
+    found = (
+        members.join(group_roles, "group").select("user", "role").distinct().join(entries, "role").join(tables, "layer")
+        .select("user", "table_name", "privilege", "access_level")
+    )
+    if grants is not None:
+        principals = members.select("user", F.col("group").alias("principal")).unionByName(
+            members.select("user", F.col("user").alias("principal"))
+        ).distinct()
+        own = grants.join(principals, "principal").select("user", "layer", F.col("table_name").alias("_table"), "privilege", "access_level")
+        found = found.unionByName(
+            own.join(tables, "layer").where((F.col("_table") == "*") | (F.col("_table") == F.col("table_name")))
+            .select("user", "table_name", "privilege", "access_level")
         )
-    roles = members.join(group_roles, "group", "inner").select("user", "role").distinct()
-    granted = roles.join(F.broadcast(matrix), "role", "inner")
-    per_table = granted.join(broadcast_if_small(assets.select("table_name", "layer")), "layer", "inner")
-    return per_table.select(
-        "user", "role", "table_name", F.explode(F.split("privileges", ",")).alias("privilege"), "access_level"
+    names = F.array(*[F.lit(x) for x in ACCESS_LEVELS])
+    strongest = found.withColumn("_level", F.array_position(names, F.col("access_level"))).where("_level > 0")
+    return strongest.groupBy("user", "table_name", "privilege").agg(F.max("_level").alias("_level")).select(
+        "user", "table_name", "privilege", F.element_at(names, F.col("_level").cast("int")).alias("access_level")
     )
 
 
@@ -124,7 +129,7 @@ def sensitive_access_audit(access_log: DataFrame, sensitive_tables: DataFrame, a
     day = date_lit(as_of)
     access_day = utc_date("access_time")
     recent = access_log.where((access_day > F.date_sub(day, days)) & (access_day <= day))
-    sensitive = recent.join(broadcast_if_small(sensitive_tables.select("table_name").distinct()), "table_name", "left_semi")
+    sensitive = recent.join(sensitive_tables.select("table_name").distinct(), "table_name", "left_semi")
     return sensitive.groupBy("user", "table_name").agg(
         F.count(F.lit(1)).alias("access_count"), F.max("access_time").alias("last_access_time")
     )

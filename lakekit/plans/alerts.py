@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakekit.operators import alerts as ops
+from lakekit.plans.operations import runs
 from lakekit.session import fresh_work_dir
 from lakekit.sources.tables import read_table
 from lakekit.streaming.alerts import stream_alert_dedupe
@@ -77,3 +79,9 @@ def incident_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_recurring_incidents(spark: SparkSession, root: str) -> DataFrame:
     return ops.top_recurring_incidents(incident_state(spark, root), 5)
+
+
+def root_cause_report(spark: SparkSession, root: str) -> DataFrame:
+    """Issue, detecting alert, failed run, cause, impact and resolution of every incident."""
+    failed = runs(spark, root).where(F.col("status") == "FAILED")
+    return ops.root_causes(incident_state(spark, root), alert_state(spark, root), failed, events(spark, root))

@@ -5,6 +5,7 @@ correlated look-ups over all other alerts or incidents, which makes them an
 independent check of the ordered-window formulations the jobs use.
 """
 
+from lakekit.plans.operations_sql import RUNS_CTE
 from lakekit.plans.sales_sql import half_up_ratio
 
 EVENTS_CTE = """
@@ -209,3 +210,18 @@ c AS (SELECT pipeline_name, COUNT(*) AS incidents FROM incs WHERE pipeline_name
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY incidents DESC, pipeline_name) AS INTEGER) AS rank, pipeline_name, incidents
 FROM c ORDER BY incidents DESC, pipeline_name LIMIT 5
 """
+
+ROOT_CAUSE_REPORT_SQL = f"""
+WITH {_ALERT_STATE_CTE}, {_INCIDENT_CTE.replace(EVENTS_CTE + ",", "", 1)}, {RUNS_CTE},
+notes AS (SELECT entity_id, arg_max({{'n': note}}, (event_time, event_id)).n AS note
+          FROM ev WHERE entity_type = 'INCIDENT' AND status = 'RESOLVED' GROUP BY entity_id)
+SELECT i.incident_id, i.pipeline_name, i.created_time, i.title AS issue,
+       (SELECT alert_id FROM st WHERE st.pipeline_name = i.pipeline_name AND st.created_time <= i.created_time
+          AND st.created_time >= i.created_time - INTERVAL 24 HOURS ORDER BY st.created_time DESC, alert_id LIMIT 1) AS detected_by,
+       (SELECT run_id FROM runs r WHERE r.pipeline_name = i.pipeline_name AND r.status = 'FAILED' AND r.start_time <= i.created_time
+          AND r.start_time >= i.created_time - INTERVAL 24 HOURS ORDER BY r.start_time DESC, run_id LIMIT 1) AS failed_run_id,
+       COALESCE(i.root_cause, 'UNKNOWN') AS root_cause,
+       CAST({half_up_ratio("(epoch_us(i.resolved_time) - epoch_us(i.created_time))", "60000000")} AS DECIMAL(18,2)) AS impact_minutes,
+       n.note AS resolution
+FROM incs i LEFT JOIN notes n ON n.entity_id = i.incident_id
+"""

@@ -80,6 +80,12 @@ def apply_masking_policies(spark: SparkSession, root: str) -> DataFrame:
     return masked.select("customer_id", "first_name", "email", "phone", "date_of_birth", "city")
 
 
+def column_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Final tag and level of every governed column; an active curated tag overrides the class."""
+    curated = gov.curated_tags(read_table(spark, root, "column_tag_registry"))
+    return gov.column_tags(column_classification(spark, root), curated)
+
+
 def governance_scan(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
     """Scan every listed table end to end and return the audit log of its steps."""
     tables = tables or GOVERNED_TABLES

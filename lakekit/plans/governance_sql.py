@@ -187,3 +187,18 @@ SELECT table_name, step, CASE WHEN ok THEN 'PASS' ELSE 'FAIL' END AS status,
        CASE WHEN ok THEN 'INFO' ELSE 'HIGH' END AS severity, DATE '2026-07-01' AS audit_date
 FROM steps
 """
+
+COLUMN_TAGS_SQL = f"""
+WITH {CLASSES_CTE}, r AS (SELECT lower(trim(table_name)) AS t, lower(trim(column_name)) AS c, upper(trim(classification)) AS tag, updated_at, tag_id
+      FROM column_tag_registry WHERE upper(trim(classification_status)) = 'ACTIVE'),
+curated AS (SELECT t AS table_name, c AS column_name, tag FROM r
+            WHERE tag IN ('PUBLIC', 'INTERNAL', 'CONFIDENTIAL', 'PII', 'SENSITIVE', 'FINANCIAL', 'RESTRICTED')
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY t, c ORDER BY updated_at DESC NULLS LAST, tag_id DESC, tag DESC) = 1),
+t AS (SELECT cl.table_name, cl.column_name, cl.classification, COALESCE(c.tag, cl.classification) AS tag,
+             CASE WHEN c.tag IS NOT NULL THEN 'CURATED' ELSE 'AUTOMATIC' END AS tag_source
+      FROM cl LEFT JOIN curated c ON cl.table_name = c.table_name AND cl.column_name = c.column_name),
+l AS (SELECT *, CAST(CASE tag WHEN 'PUBLIC' THEN 1 WHEN 'INTERNAL' THEN 2 WHEN 'CONFIDENTIAL' THEN 3 WHEN 'PII' THEN 4
+                              WHEN 'SENSITIVE' THEN 5 WHEN 'FINANCIAL' THEN 5 WHEN 'RESTRICTED' THEN 6 END AS INTEGER)
+                 AS classification_level FROM t)
+SELECT *, classification_level >= 3 AS access_restricted, classification_level >= 4 AS masking_required FROM l
+"""

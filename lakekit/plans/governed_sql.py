@@ -326,3 +326,9 @@ WITH {_ALL}
 SELECT order_id, customer_id, store_id, order_date, total_amount, order_status, region
 FROM od_final WHERE reason IS NULL AND region = 'WEST'
 """
+
+GOVERNED_FEEDS_LOAD_SQL = f"WITH {_ALL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed_name, {feed.rstrip('s')}_id AS record_id, reason AS quarantine_reason FROM {cte} WHERE reason IS NOT NULL"
+    for feed, cte in (("customers", "cu_final"), ("products", "pr_final"), ("employees", "em_final"), ("stores", "st_final"),
+                      ("orders", "od_final"), ("payments", "pa_final"))
+)

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import argparse
 import logging
-import os
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,11 @@ from lakekit.plans import governed
 from lakekit.plans import operations as ops_plans
 from lakekit.plans import lineage as lineage_plans
 from lakekit.plans.governed import GovernedFeeds
-from lakekit.plans.rental import run_rental_warehouse
+from lakekit.plans.rental import run_rental_data_tests, run_rental_warehouse
 from lakekit.plans.sales import run_sales_medallion
-from lakekit.session import build_session
-from lakekit.sources.files import report_export, table_overwrite
+from lakekit.session import build_session, fresh_work_dir
+from lakekit.sources.folders import children, exists
+from lakekit.sources.files import quarantine_write, report_export, table_overwrite
 
 log = logging.getLogger(__name__)
 
@@ -51,19 +52,21 @@ AUDIT_SCHEMA = (
 
 def run_governed_ingestion(spark: SparkSession, root: str, work: str, batch_id: str = "batch",
                            source_format: str = "parquet") -> DataFrame:
-    """Validate every governed feed; write bronze, quarantine and the ingestion audit.
+    """Validate every governed feed; write bronze, one shared quarantine table and the ingestion audit.
 
     A feed that fails records zero counts with status FAILED and the others
     still run.  Returns the audit rows of this run.
     """
     feeds = GovernedFeeds(spark, root, source_format)
     now = datetime.now(timezone.utc)
-    audits = []
+    audits, rejects = [], []
     for pipeline, table, attr in FEEDS:
         try:
             result = getattr(feeds, attr)()
             result.accepted.drop("quarantine_reason").write.mode("overwrite").parquet(f"{work}/bronze/{attr}")
-            result.quarantined.write.mode("append").parquet(f"{work}/quarantine/{attr}")
+            rejects.append(result.quarantined.withColumns(
+                {"feed_name": F.lit(attr), "record_id": F.col(f"{attr.rstrip('s')}_id").cast("string")}
+            ))
             rows = ingestion_audit([(pipeline, feeds.raw(table), result)]).withColumn("status", F.lit("SUCCESS"))
         except Exception as exc:  # one failing feed is recorded, the others continue
             log.error("ingestion of %s failed: %s", pipeline, exc)
@@ -73,13 +76,20 @@ def run_governed_ingestion(spark: SparkSession, root: str, work: str, batch_id:
                 "invalid_count bigint, duplicate_count bigint, status string",
             )
         audits.append(rows.withColumn("batch_id", F.lit(batch_id)).withColumn("run_time", F.lit(now)))
-    out = audits[0]
-    for a in audits[1:]:
-        out = out.unionByName(a)
+    if rejects:
+        quarantine_write(rejects, f"{work}/quarantine")
+    out = reduce(DataFrame.unionByName, audits)
     out.write.mode("append").parquet(f"{work}/audit/ingestion")
     return spark.read.schema(AUDIT_SCHEMA).parquet(f"{work}/audit/ingestion").where(F.col("batch_id") == batch_id)
 
 
+def governed_feeds_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all governed feeds and return every rejected row from the shared quarantine table."""
+    work = fresh_work_dir(spark, "governed_feeds")
+    run_governed_ingestion(spark, root, work)
+    return spark.read.parquet(f"{work}/quarantine").select("feed_name", "record_id", "quarantine_reason")
+
+
 def run_governance_scan(spark: SparkSession, root: str, work: str) -> str:
     """Profile, classify, check and plan protection for the governed tables.
 
@@ -107,7 +117,7 @@ def run_governance_scan(spark: SparkSession, root: str, work: str) -> str:
 def run_escalation(spark: SparkSession, root: str, work: str, as_of: datetime | None = None) -> DataFrame:
     """Append newly due escalation levels to the history; a rerun appends nothing."""
     history_path = f"{work}/escalation_history"
-    history = spark.read.parquet(history_path) if os.path.isdir(history_path) else None
+    history = spark.read.parquet(history_path) if exists(spark, history_path) else None
     due = alert_ops.incident_escalation(
         alert_plans.incident_state(spark, root), as_of or alert_plans.ESCALATION_AS_OF, history
     )
@@ -160,26 +170,23 @@ def run_customer_layers(spark: SparkSession, root: str, work: str) -> dict[str,
 def run_lineage_registration(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Upsert the jobs' declared lineage into the registry; re-registering changes nothing.
 
-    The registry's next state is written to a new version folder and the
-    folder of the current version is recorded in ``CURRENT``.
+    Each run writes the registry's next state to a new version folder; the last one
+    that was written to its end is the current registry.
     """
-    registry_dir = f"{work}/lineage_registry"
-    marker = os.path.join(registry_dir, "CURRENT")
-    current = None
-    if os.path.exists(marker):
-        with open(marker) as f:
-            current = spark.read.parquet(f.read().strip())
+    registry = f"{work}/lineage_registry"
+    versions = children(spark, registry)
+    done = [v for v in versions if exists(spark, f"{registry}/{v}/_SUCCESS")]
+    current = spark.read.parquet(f"{registry}/{done[-1]}") if done else None
     edges = lineage_ops.lineage_edges(lineage_plans.declarations(spark), lineage_plans.source_classes(spark, root))
-    version = os.path.join(registry_dir, f"v{len(os.listdir(registry_dir)) if os.path.isdir(registry_dir) else 0}")
-    lineage_ops.register_lineage(current, edges).write.mode("overwrite").parquet(version)
-    with open(marker, "w") as f:
-        f.write(version)
+    version = f"{registry}/v{len(versions):08d}"
+    lineage_ops.register_lineage(current, edges).write.parquet(version)
     return spark.read.parquet(version)
 
 
 JOBS = {
     "sales-nightly": run_sales_medallion,
     "rental-warehouse": run_rental_warehouse,
+    "rental-data-tests": run_rental_data_tests,
     "governed-ingestion": run_governed_ingestion,
     "governance-scan": run_governance_scan,
     "escalation": run_escalation,

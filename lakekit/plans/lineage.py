@@ -1,7 +1,7 @@
-"""Lineage of this library's own jobs, registered and walked.
+"""The lineage registry built from what jobs declare, and walks over it.
 
-Each job declares which tables it reads and writes and how key columns
-derive.  Column edges take the classification of their source column from a
+This library's own jobs declare which tables they read and write and how key columns
+derive.  Their column edges take the classification of their source column from a
 profile of the source tables, so the registry marks where sensitive data flows.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.operators import governance as gov
 from lakekit.operators import lineage as ops
+from lakekit.plans.governance import column_tags
 from lakekit.sources.tables import read_table
 
 # (pipeline, source table, target table, transformation, [(source column, target column), ...])
@@ -66,11 +67,16 @@ def source_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineage_registration(spark: SparkSession, root: str) -> DataFrame:
-    """The lineage registry after registering every job's declared edges."""
-    edges = ops.lineage_edges(declarations(spark), source_classes(spark, root))
-    return ops.register_lineage(None, edges)
+    """The lineage registry after registering what every job has declared."""
+    return ops.register_lineage(None, ops.registry_from_records(read_table(spark, root, "lineage_records")))
 
 
 def lineage_impact(spark: SparkSession, root: str) -> DataFrame:
-    """Everything downstream of the landing sales rows, with least depth."""
-    return ops.lineage_impact(lineage_registration(spark, root), ["store_sales"], "downstream")
+    """Every table and column downstream of the customer feed, with its least depth."""
+    return ops.lineage_impact(lineage_registration(spark, root), ["shoppers"], "downstream")
+
+
+def unmasked_column_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that receive sensitive values of the governed tables unmasked."""
+    tags = column_tags(spark, root).where("masking_required").select("table_name", "column_name", "classification")
+    return ops.unmasked_exposure(tags, lineage_registration(spark, root))

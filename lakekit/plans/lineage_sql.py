@@ -1,50 +1,56 @@
-"""Reference SQL (DuckDB dialect) for the lineage registry and the impact walk.
+"""Reference SQL (DuckDB dialect) for the lineage registry and walks over it.
 
-The walk is a depth-bounded recursive query that keeps each node's least
-depth, an independent statement of the frontier joins the job uses.
+The walks are recursive queries over all paths up to a depth that no path of the test
+tables exceeds, an independent statement of the frontier joins the jobs use.
 """
 
-from lakekit.plans.governance_sql import CLASSES_CTE, PROFILE_CTE, _profile_branch
-from lakekit.plans.governed_sql import _columns
-from lakekit.plans.lineage import JOB_LINEAGE, PROFILED_SOURCES
+from lakekit.plans.governance_sql import COLUMN_TAGS_SQL
 
-_SOURCE_PROFILE = "pf AS (" + "\nUNION ALL".join(
-    _profile_branch(t, c, d) for t in PROFILED_SOURCES for c, d in _columns(t)
-) + ")"
-_DECLARED = ", ".join(f"('{p}', '{s}', '{t}', '{k}')" for p, s, t, k, _ in JOB_LINEAGE)
-_PAIRS = ", ".join(
-    f"('{p}', '{s}', '{t}', '{k}', '{a}', '{b}')" for p, s, t, k, cols in JOB_LINEAGE for a, b in cols
-)
-
-REGISTRY_CTE = f"""
-{CLASSES_CTE.replace(PROFILE_CTE, _SOURCE_PROFILE)},
-declared(pipeline_name, source_table, target_table, transformation_type) AS (VALUES {_DECLARED}),
-pairs(pipeline_name, source_table, target_table, transformation_type, source_column, target_column)
-  AS (VALUES {_PAIRS}),
+REGISTRY_CTE = """
+names AS (
+  SELECT NULLIF(lower(trim(source_table)), '') AS source_table, COALESCE(NULLIF(lower(trim(source_column)), ''), '*') AS source_column,
+         NULLIF(lower(trim(target_table)), '') AS target_table, COALESCE(NULLIF(lower(trim(target_column)), ''), '*') AS target_column,
+         relationship_type, pipeline_name, transformation_type,
+         COALESCE(NULLIF(upper(trim(data_classification)), ''), 'UNKNOWN') AS data_classification,
+         COALESCE(is_active, TRUE) AS is_active, declared_at, record_id
+  FROM lineage_records),
 registry AS (
-  SELECT source_table, '*' AS source_column, target_table, '*' AS target_column,
-         'TRANSFORMED_FROM' AS relationship_type, pipeline_name, transformation_type,
-         'UNKNOWN' AS data_classification, TRUE AS is_active
-  FROM declared
-  UNION ALL
-  SELECT p.source_table, p.source_column, p.target_table, p.target_column, 'DERIVED_FROM', p.pipeline_name,
-         p.transformation_type, COALESCE(cl.classification, 'UNKNOWN'), TRUE
-  FROM pairs p LEFT JOIN cl ON cl.table_name = p.source_table AND cl.column_name = p.source_column
-)
+  SELECT source_table, source_column, target_table, target_column,
+         COALESCE(relationship_type, CASE WHEN '*' IN (source_column, target_column) THEN 'TRANSFORMED_FROM' ELSE 'DERIVED_FROM' END)
+           AS relationship_type,
+         pipeline_name, transformation_type, data_classification, is_active
+  FROM names WHERE source_table IS NOT NULL AND target_table IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY source_table, source_column, target_table, target_column, pipeline_name
+                             ORDER BY declared_at DESC, record_id DESC) = 1)
 """
 
 LINEAGE_REGISTRATION_SQL = f"WITH {REGISTRY_CTE} SELECT * FROM registry"
 
 LINEAGE_IMPACT_SQL = f"""
 WITH RECURSIVE {REGISTRY_CTE},
-hops AS (SELECT DISTINCT
-           CASE WHEN source_column = '*' THEN source_table ELSE source_table || '.' || source_column END AS f,
-           CASE WHEN target_column = '*' THEN target_table ELSE target_table || '.' || target_column END AS t
-         FROM registry WHERE is_active),
+active AS (SELECT * FROM registry WHERE is_active),
+hops AS (
+  SELECT CASE WHEN source_column = '*' THEN source_table ELSE source_table || '.' || source_column END AS f,
+         CASE WHEN target_column = '*' THEN target_table ELSE target_table || '.' || target_column END AS t
+  FROM active
+  UNION SELECT source_table, source_table || '.' || source_column FROM active WHERE source_column <> '*'
+  UNION SELECT target_table, target_table || '.' || target_column FROM active WHERE target_column <> '*'),
 walk(node, depth) AS (
-  SELECT 'store_sales', 0
-  UNION ALL
-  SELECT h.t, w.depth + 1 FROM walk w JOIN hops h ON w.node = h.f WHERE w.depth < 50)
-SELECT 'store_sales' AS start_nodes, node, CAST(MIN(depth) AS INTEGER) AS depth, 'downstream' AS direction
-FROM walk WHERE node <> 'store_sales' GROUP BY node
+  SELECT 'shoppers', 0 UNION SELECT h.t, w.depth + 1 FROM walk w JOIN hops h ON w.node = h.f WHERE w.depth < 150)
+SELECT 'shoppers' AS start_nodes, node, CAST(MIN(depth) AS INTEGER) AS depth, 'downstream' AS direction
+FROM walk WHERE node <> 'shoppers' GROUP BY node
+"""
+
+UNMASKED_COLUMN_EXPOSURE_SQL = f"""
+WITH RECURSIVE {REGISTRY_CTE},
+tags AS ({COLUMN_TAGS_SQL}),
+walk AS (
+  SELECT table_name AS s, column_name AS sc, classification, table_name AS t, column_name AS c, 0 AS hops
+  FROM tags WHERE masking_required
+  UNION
+  SELECT w.s, w.sc, w.classification, e.target_table, e.target_column, w.hops + 1
+  FROM walk w JOIN registry e ON w.t = e.source_table AND w.c = e.source_column
+  WHERE e.is_active AND e.target_column <> '*' AND e.source_column <> '*' AND e.relationship_type <> 'MASKED' AND w.hops < 150)
+SELECT s AS source_table, sc AS source_column, classification, t AS table_name, c AS column_name, CAST(MIN(hops) AS INTEGER) AS hops
+FROM walk WHERE (s, sc) <> (t, c) GROUP BY ALL
 """

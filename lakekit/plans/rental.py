@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from lakekit.functions.columns import ts_lit
 from lakekit.operators import rental as ops
 from lakekit.operators.incremental import incremental_append, upsert_by_key
 from lakekit.operators.layers import select_where
-from lakekit.operators.quality import expect_no_rows
-from lakekit.session import fresh_work_dir
-from lakekit.sources.files import csv_load_lenient
+from lakekit.operators.quality import data_test, expect_no_rows, require_passed
+from lakekit.session import fresh_work_dir, store
+from lakekit.sources.files import csv_load_lenient, table_overwrite
 from lakekit.sources.tables import read_table, schema_of
 
 log = logging.getLogger(__name__)
@@ -88,6 +89,52 @@ def bookings_bronze_incremental(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).withColumn("load_run", F.col("load_run").cast("int"))
 
 
+# Columns of the dimensions cut out of the wide table, by their key and the time that orders copies.
+DIMENSION_CUTS = {
+    "booking_id": ("booking_created_at", ["booking_date", "booking_status"]),
+    "listing_id": ("listing_created_at", ["property_type", "room_type", "city", "country", "price_per_night_tag"]),
+    "host_id": ("host_created_at", ["host_name", "host_since", "is_superhost", "response_rate_quality"]),
+}
+
+
+def rental_dimension_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the booking, listing and host dimensions of the wide table; return the hosts."""
+    work, obt = fresh_work_dir(spark, "rental_dimensions"), store(rental_obt(spark, root), "rental_wide")
+    for key, (created, columns) in DIMENSION_CUTS.items():
+        table_overwrite(ops.extract_dimension(obt, key, columns, created), f"{work}/{key}")
+    return spark.read.parquet(f"{work}/host_id")
+
+
+def rental_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Unique keys, missing values, broken references and the nightly amount, one row per test."""
+    models = {
+        "booking_silver": (store(booking_silver(spark, root), "tested"), "booking_id", ("listing_id", "listing_silver")),
+        "listing_silver": (store(listing_silver(spark, root), "tested"), "listing_id", ("host_id", "host_silver")),
+        "host_silver": (store(host_silver(spark, root), "tested"), "host_id", None),
+    }
+    tests = []
+    for name, (rows, key, reference) in models.items():
+        repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+        tests.append(data_test("unique", name, key, repeated))
+        tests.append(data_test("not_null", name, key, rows.where(F.col(key).isNull())))
+        if reference:
+            column, parent = reference
+            known = models[parent][0].select(F.col(column).alias("_known"))
+            tests.append(data_test("not_null", name, column, rows.where(F.col(column).isNull())))
+            broken = rows.where(F.col(column).isNotNull()).join(known, F.col(column) == F.col("_known"), "left_anti")
+            tests.append(data_test("relationships", name, column, broken))
+    tests.append(data_test("minimum_amount", "bookings", "booking_amount", booking_amount_test(spark, root), "WARNING"))
+    return reduce(DataFrame.unionByName, tests)
+
+
+def run_rental_data_tests(spark: SparkSession, root: str, work: str) -> str:
+    """Write the data test results; a FAILED test fails the run, a WARNING does not."""
+    path = f"{work}/rental_data_tests"
+    rental_data_tests(spark, root).write.mode("overwrite").parquet(path)
+    require_passed(spark.read.parquet(path), "rental data tests")
+    return path
+
+
 RENTAL_SOURCES = ["bookings", "listings", "hosts"]
 
 

@@ -106,3 +106,26 @@ SELECT b.*, 2 FROM bookings b, m
 WHERE NOT (b.booking_date < TIMESTAMPTZ '2026-04-01 00:00:00+00') AND b.created_at > m.hw
 """
 
+RENTAL_DIMENSION_CUTS_SQL = f"""
+WITH {SILVER_CTES}, obt AS ({_OBT})
+SELECT DISTINCT host_id, host_name, host_since, is_superhost, response_rate_quality, host_created_at
+FROM obt WHERE host_id IS NOT NULL
+"""
+
+
+def _data_test(test: str, model: str, column: str, failing: str, on_failure: str = "FAILED") -> str:
+    return f"""
+SELECT '{test}' AS test_name, '{model}' AS model, '{column}' AS column_name, COUNT(*) AS failures,
+       CASE WHEN COUNT(*) = 0 THEN 'PASSED' ELSE '{on_failure}' END AS status FROM ({failing})
+"""
+
+
+_MODELS = {"bs": ("booking_silver", "booking_id"), "ls": ("listing_silver", "listing_id"), "hs": ("host_silver", "host_id")}
+RENTAL_DATA_TESTS_SQL = f"WITH {SILVER_CTES}" + "UNION ALL".join(
+    [_data_test("unique", m, k, f"SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING COUNT(*) > 1") for t, (m, k) in _MODELS.items()]
+    + [_data_test("not_null", m, k, f"SELECT 1 FROM {t} WHERE {k} IS NULL") for t, (m, k) in _MODELS.items()]
+    + [_data_test("not_null", m, c, f"SELECT 1 FROM {t} WHERE {c} IS NULL") for t, m, c in (("bs", "booking_silver", "listing_id"), ("ls", "listing_silver", "host_id"))]
+    + [_data_test("relationships", m, c, f"SELECT 1 FROM {t} WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{c} = {t}.{c})")
+       for t, m, c, parent in (("bs", "booking_silver", "listing_id", "ls"), ("ls", "listing_silver", "host_id", "hs"))]
+    + [_data_test("minimum_amount", "bookings", "booking_amount", BOOKING_AMOUNT_TEST_SQL, "WARNING")]
+)

@@ -8,19 +8,21 @@ being closed is ``AS_OF``; ``RUN_TS`` stamps rows written by the run.
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.functions.columns import record_hash, std_upper, utc_date
+from lakekit.functions.columns import record_hash, std_upper, ts_lit
 from lakekit.operators import quality
 from lakekit.operators import sales as ops
 from lakekit.operators.incremental import merge_on_change, upsert_by_key
 from lakekit.operators.layers import layer_audit
 from lakekit.sources.files import cluster_rewrite, partitioned_write, report_export
-from lakekit.sources.tables import read_table
+from lakekit.sources.folders import children, exists
+from lakekit.sources.tables import read_table, table_path
 from lakekit.session import fresh_work_dir, store
-from lakekit.streaming.bronze import stream_bronze_split
+from lakekit.streaming.bronze import bronze_rows, quarantine_rows, stream_bronze_split
 
 AS_OF = date(2026, 6, 30)
 RUN_TS = datetime(2026, 7, 1, 1, 0, 0, tzinfo=timezone.utc)
@@ -95,7 +97,19 @@ def business_rule_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_schema(spark, read_table(spark, root, "store_sales"), quality.SALES_SCHEMA)
+    """The sales table as it is stored, not as its readers declare it, against its declared columns."""
+    return quality.check_schema(spark, spark.read.parquet(table_path(root, "store_sales")), quality.SALES_SCHEMA)
+
+
+def repeated_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every repeated primary key of the raw sales, customer and product feeds, with its number of rows."""
+    reports = []
+    for table, key in (("store_sales", "sale_id"), ("shoppers", "customer_id"), ("products", "product_id")):
+        _, repeated = quality.check_duplicates(read_table(spark, root, table), [key])
+        reports.append(repeated.select(
+            F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"), F.col("occurrences").alias("duplicate_count")
+        ))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def _count(df: DataFrame) -> DataFrame:
@@ -156,7 +170,8 @@ def sales_nightly_validation(spark: SparkSession, root: str) -> DataFrame:
     return nightly_validation_suite(spark, root, stop_on_failure=True)
 
 
-def nightly_validation_suite(spark: SparkSession, root: str, stop_on_failure: bool = True) -> DataFrame:
+def nightly_validation_suite(spark: SparkSession, root: str, stop_on_failure: bool = True,
+                             silver: DataFrame | None = None, bronze: DataFrame | None = None) -> DataFrame:
     """Run the nightly checks in their fixed order and return one row per check run.
 
     Critical checks (file, schema, duplicate, business, reconciliation) run in
@@ -164,10 +179,15 @@ def nightly_validation_suite(spark: SparkSession, root: str, stop_on_failure: bo
     part.  The NULL check always runs last and never stops the run.  Each
     check is one Spark job whose one-row result is read back; only those
     results, not the data, pass through the Spark driver.
+
+    ``silver`` and ``bronze`` are the written tables to check; without them both are
+    built from the landing rows.
     """
     # Silver is computed once and stored; the checks below read the stored copy.
-    silver = store(silver_sales(spark, root), "nightly_silver")
-    raw = read_table(spark, root, "store_sales")
+    if silver is None:
+        silver = store(silver_sales(spark, root), "nightly_silver")
+    if bronze is None:
+        bronze = bronze_sales(spark, root)
 
     def file_check():
         r = landing_file_check(spark, root)
@@ -186,7 +206,7 @@ def nightly_validation_suite(spark: SparkSession, root: str, stop_on_failure: bo
         return r.select(F.col("total_violations").alias("failed"), "status")
 
     def reconciliation():
-        r = quality.reconcile_counts(_count(ops.parsed_rows(raw)), _count(silver), "BRONZE_TO_SILVER")
+        r = quality.reconcile_counts(_count(bronze), _count(silver), "BRONZE_TO_SILVER")
         return r.select(F.abs("loss").alias("failed"), "status")
 
     def nulls():
@@ -214,17 +234,6 @@ def nightly_validation_suite(spark: SparkSession, root: str, stop_on_failure: bo
     )
 
 
-def bronze_with_metadata(df: DataFrame, pipeline: str = PIPELINE_NAME, layer: str = "Bronze") -> DataFrame:
-    """Bronze rows: raw values plus ingestion date, pipeline, layer and row hash."""
-    return df.select(
-        *ops.RAW_SALES_COLUMNS,
-        utc_date("ingested_at").alias("ingestion_date"),
-        F.lit(pipeline).alias("pipeline_name"),
-        F.lit(layer).alias("layer_name"),
-        record_hash(ops.SALES_VALUE_COLUMNS).alias("record_hash"),
-    )
-
-
 def sales_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     """Silver written as year/month/day folders with dynamic overwrite, read back."""
     out = fresh_work_dir(spark, "sales_partitioned")
@@ -249,49 +258,85 @@ def sales_cluster_rewrite(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def run_sales_medallion(spark: SparkSession, root: str, work: str, previous_silver: str | None = None,
-                        previous_gold: str | None = None, run_id: str = "nightly") -> dict[str, str]:
-    """The nightly batch end to end: silver merge, gold KPI check and upsert, audits, reports.
+def _previous(spark: SparkSession, table: str, run_id: str) -> DataFrame | None:
+    """The state of a table after the last finished run before ``run_id``; runs are ordered by id."""
+    done = [v for v in children(spark, table) if v < run_id and exists(spark, f"{table}/{v}/_SUCCESS")]
+    return spark.read.parquet(f"{table}/{done[-1]}") if done else None
+
+
+def run_sales_medallion(spark: SparkSession, root: str, work: str, run_id: str = "nightly",
+                        landing: DataFrame | None = None) -> dict[str, str]:
+    """The nightly batch end to end: bronze, silver merge, gold KPI check and upsert, checks, audits, reports.
 
-    Each state is written to a new folder under ``work``; the returned map
-    names the folders.  Silver merges by record hash so unchanged rows keep
-    their first-ingestion metadata; gold upserts by day.  One layer audit row
-    per layer is appended, and the check suite's results are exported.
+    ``landing`` is the delivery of this run, by default the whole landing table.  Bronze
+    takes its rows in a folder per run, rows that did not parse go to quarantine.  Silver
+    is built from all of bronze and merged into the state of the run before by record
+    hash, so unchanged rows keep their first-ingestion metadata; gold upserts by day.
+    The checks read the tables just written.  Run ids order the runs; repeating a run
+    replaces what it wrote and changes no table.
     """
-    started = datetime.now(timezone.utc)
-    bronze = bronze_sales(spark, root)
-    silver_new = ops.silver_sales(bronze, AS_OF, RUN_TS).withColumn("record_hash", record_hash(ops.SALES_VALUE_COLUMNS))
-    target = spark.read.parquet(previous_silver) if previous_silver else None
+    landing = read_table(spark, root, "store_sales") if landing is None else landing
+    folder = {name: f"{work}/{name}" for name in ("bronze_sales", "quarantine", "silver_sales", "gold_daily_sales", "layer_audit", "validation_audit")}
+    this_run = f"run_id={run_id}"
+    clock = [datetime.now(timezone.utc)]
+
+    def audit(layer: str, read: int, written: int, rejected: int) -> None:
+        started, now = clock[-1], datetime.now(timezone.utc)
+        clock.append(now)
+        layer_audit(spark, run_id, PIPELINE_NAME, layer, started, now, read, written, rejected=rejected).write.mode("overwrite").parquet(
+            f"{folder['layer_audit']}/layer={layer}/{this_run}"
+        )
+
+    bronze_rows(landing, PIPELINE_NAME).write.mode("overwrite").parquet(f"{folder['bronze_sales']}/{this_run}")
+    quarantine_rows(landing).write.mode("overwrite").parquet(f"{folder['quarantine']}/{this_run}")
+    written, rejected = (spark.read.parquet(f"{folder[t]}/{this_run}").count() for t in ("bronze_sales", "quarantine"))
+    audit("Bronze", written + rejected, written, rejected)
+
+    # Later runs are left out when an earlier one is repeated.
+    bronze = spark.read.parquet(folder["bronze_sales"]).where(F.col("run_id").cast("string") <= run_id)
+    silver_new = ops.silver_sales(bronze.select(*ops.RAW_SALES_COLUMNS), AS_OF, RUN_TS).withColumn(
+        "record_hash", record_hash(ops.SALES_VALUE_COLUMNS)
+    )
     merged = merge_on_change(
-        target, silver_new, ["sale_id"], "record_hash",
+        _previous(spark, folder["silver_sales"], run_id), silver_new, ["sale_id"], "record_hash",
         ["store_id", "customer_id", "product_id", "sale_date", "quantity", "price", "sales_amount",
          "processing_timestamp", "record_status"],
     )
-    silver_path = f"{work}/silver_sales"
+    silver_path = f"{folder['silver_sales']}/{run_id}"
     merged.write.mode("overwrite").parquet(silver_path)
     silver = spark.read.parquet(silver_path)
-    audits = [layer_audit(spark, run_id, PIPELINE_NAME, "Silver", started, datetime.now(timezone.utc),
-                          bronze.count(), silver.count())]
-    started = datetime.now(timezone.utc)
+    bronze_count, silver_count = bronze.count(), silver.count()
+    audit("Silver", bronze_count, silver_count, max(0, bronze_count - silver_count))
+
     gold_new = ops.daily_sales_summary(silver)
     quality.require_passed(
         ops.kpi_violations(gold_new).select(F.lit(quality.FAILED).alias("status")), "gold KPI check"
     )
-    gold_target = spark.read.parquet(previous_gold) if previous_gold else None
-    gold_path = f"{work}/gold_daily_sales"
-    upsert_by_key(gold_target, gold_new, ["sale_date"]).write.mode("overwrite").parquet(gold_path)
-    gold = spark.read.parquet(gold_path)
-    audits.append(layer_audit(spark, run_id, PIPELINE_NAME, "Gold", started, datetime.now(timezone.utc),
-                              silver.count(), gold.count()))
-    for a in audits:
-        a.write.mode("append").parquet(f"{work}/layer_audit")
-    results = nightly_validation_suite(spark, root)
-    results.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{work}/validation_audit")
+    gold_path = f"{folder['gold_daily_sales']}/{run_id}"
+    upsert_by_key(_previous(spark, folder["gold_daily_sales"], run_id), gold_new, ["sale_date"]).write.mode("overwrite").parquet(gold_path)
+    audit("Gold", silver_count, spark.read.parquet(gold_path).count(), 0)
+
+    results = store(nightly_validation_suite(spark, root, silver=silver, bronze=bronze), "validation")
+    results.write.mode("overwrite").parquet(f"{folder['validation_audit']}/{this_run}")
+    _, repeated = quality.check_duplicates(bronze, ["sale_id"])
+    repeated.write.mode("overwrite").option("header", True).csv(f"{work}/reports/repeated_keys")
     report_export(results, f"{work}/reports/validation_csv", "csv")
     report_export(results, f"{work}/reports/validation_json", "json")
     report_export(quality.quality_score(results), f"{work}/reports/quality_score", "json")
-    return {"silver": silver_path, "gold": gold_path, "audit": f"{work}/layer_audit",
-            "validation": f"{work}/validation_audit"}
+    return {"bronze": folder["bronze_sales"], "silver": silver_path, "gold": gold_path, "audit": folder["layer_audit"],
+            "validation": folder["validation_audit"], "repeated_keys": f"{work}/reports/repeated_keys"}
+
+
+# Sales that arrive before this instant are the first delivery, the rest the second.
+SECOND_DELIVERY_FROM = datetime(2026, 4, 1, tzinfo=timezone.utc)
+
+
+def sales_nightly_run(spark: SparkSession, root: str) -> DataFrame:
+    """The gold table after two nights: the job runs on two successive deliveries into the same tables."""
+    work, landing = fresh_work_dir(spark, "sales_nightly"), read_table(spark, root, "store_sales")
+    first = F.coalesce(F.col("ingested_at") < ts_lit(SECOND_DELIVERY_FROM), F.lit(False))
+    run_sales_medallion(spark, root, work, "night-1", landing.where(first))
+    return spark.read.parquet(run_sales_medallion(spark, root, work, "night-2", landing.where(~first))["gold"])
 
 
 def sales_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:

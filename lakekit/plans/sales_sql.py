@@ -335,3 +335,22 @@ SELECT CAST(check_order AS INTEGER) AS check_order, validation_name,
        CASE WHEN failed_records > 0 THEN 'FAILED' ELSE 'PASSED' END AS status, failed_records::BIGINT AS failed_records
 FROM r WHERE ran
 """
+
+REPEATED_KEY_REPORT_SQL = "UNION ALL".join(
+    f"""
+SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS key_value, COUNT(*) AS duplicate_count
+FROM {table} GROUP BY {key} HAVING COUNT(*) > 1
+""" for table, key in (("store_sales", "sale_id"), ("shoppers", "customer_id"), ("products", "product_id"))
+)
+
+_FIRST_DELIVERY = SILVER_SALES_CTE.replace("silver AS", "silver1 AS").replace(
+    "rescued_data IS NULL", "rescued_data IS NULL AND ingested_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+)
+_DAILY = DAILY_SALES_SUMMARY_SQL.split(SILVER_SALES_CTE, 1)[1]
+SALES_NIGHTLY_RUN_SQL = f"""
+WITH {_FIRST_DELIVERY}, {SILVER_SALES_CTE},
+merged AS (SELECT * FROM silver UNION ALL SELECT * FROM silver1 WHERE sale_id NOT IN (SELECT sale_id FROM silver WHERE sale_id IS NOT NULL)),
+gold1 AS ({_DAILY.replace("FROM silver", "FROM silver1")}),
+gold2 AS ({_DAILY.replace("FROM silver", "FROM merged")})
+SELECT * FROM gold2 UNION ALL SELECT * FROM gold1 WHERE sale_date NOT IN (SELECT sale_date FROM gold2 WHERE sale_date IS NOT NULL)
+"""

@@ -92,19 +92,14 @@ def partitioned_write(df: DataFrame, path: str, date_col: str, fmt: str = "parqu
             "day": F.dayofmonth(date_col),
         }
     )
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            parts.repartitionByRange(F.col(date_col), *[F.col(c) for c in (spread_by or [])])
-            .write.mode("overwrite")
-            .partitionBy("year", "month", "day")
-            .format(fmt)
-            .save(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        parts.repartitionByRange(F.col(date_col), *[F.col(c) for c in (spread_by or [])])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year", "month", "day")
+        .format(fmt)
+        .save(path)
+    )
 
 
 def zorder_key(df: DataFrame, cols: list[str], bits: int = 8) -> Column:

@@ -71,6 +71,15 @@ SCHEMAS: dict[str, str] = {
         "acknowledgement_minutes double, tasks array<struct<task_name: string, "
         "sla_minutes: double, duration_minutes: double, status: string>>"
     ),
+    "column_tag_registry": (
+        "tag_id bigint, table_name string, column_name string, classification string, "
+        "classification_status string, data_steward string, updated_at timestamp"
+    ),
+    "lineage_records": (
+        "record_id bigint, source_table string, source_column string, target_table string, target_column string, "
+        "relationship_type string, pipeline_name string, transformation_type string, data_classification string, "
+        "is_active boolean, declared_at timestamp"
+    ),
     "ops_events": (
         "event_id bigint, entity_type string, entity_id string, pipeline_name string, "
         "severity string, title string, message string, status string, actor string, "

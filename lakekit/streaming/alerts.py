@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.operators.alerts import alert_window_dedupe
+from lakekit.sources.folders import exists
 from lakekit.streaming.files import batch_folder, drain, stream_table
 
 FIRST_EVENT_SCHEMA = (
@@ -41,7 +42,7 @@ def stream_alert_first_events(spark: SparkSession, root: str, state_dir: str, ch
 
 def read_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Alerts from the merged partial states: attributes of each alert's first event."""
-    if not os.path.isdir(state_dir):
+    if not exists(spark, state_dir):
         parts = spark.createDataFrame([], FIRST_EVENT_SCHEMA)
     else:
         parts = spark.read.schema(FIRST_EVENT_SCHEMA).parquet(state_dir)

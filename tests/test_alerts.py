@@ -5,6 +5,7 @@ from lakekit.plans import alerts, alerts_sql
 from oracle import assert_same, duck
 
 CASES = [
+    (alerts.root_cause_report, alerts_sql.ROOT_CAUSE_REPORT_SQL),
     (alerts.alert_dedupe, alerts_sql.ALERT_DEDUPE_SQL),
     (alerts.alert_stream_dedupe, alerts_sql.ALERT_STREAM_DEDUPE_SQL),
     (alerts.alert_routing, alerts_sql.ALERT_ROUTING_SQL),

@@ -5,6 +5,7 @@ from lakekit.plans import governance, governance_sql
 from oracle import assert_same, duck
 
 CASES = [
+    (governance.column_tags, governance_sql.COLUMN_TAGS_SQL),
     (governance.column_profile, governance_sql.COLUMN_PROFILE_SQL),
     (governance.column_classification, governance_sql.COLUMN_CLASSIFICATION_SQL),
     (governance.column_compliance, governance_sql.COLUMN_COMPLIANCE_SQL),

@@ -1,10 +1,11 @@
 import pytest
 
 from conftest import data_root
-from lakekit.plans import governed, governed_sql
+from lakekit.plans import governed, governed_sql, jobs
 from oracle import assert_same, duck
 
 CASES = [
+    (jobs.governed_feeds_load, governed_sql.GOVERNED_FEEDS_LOAD_SQL),
     (governed.customer_ingest, governed_sql.CUSTOMER_INGEST_SQL),
     (governed.product_ingest, governed_sql.PRODUCT_INGEST_SQL),
     (governed.employee_ingest, governed_sql.EMPLOYEE_INGEST_SQL),

@@ -6,10 +6,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lakekit.plans import jobs
+from lakekit.sources.folders import exists
 
 
 def _work():
-    return tempfile.mkdtemp(prefix="lakekit-job-")
+    """A new folder, named by a URI as shared storage is."""
+    return "file:" + tempfile.mkdtemp(prefix="lakekit-job-")
 
 
 def test_governed_ingestion_writes_layers_and_audit(spark, sf001):
@@ -18,7 +20,7 @@ def test_governed_ingestion_writes_layers_and_audit(spark, sf001):
     assert all(r.status == "SUCCESS" for r in audit.values())
     cust = audit[("customer_ingestion", "ALL")]
     assert spark.read.parquet(f"{work}/bronze/customers").count() == cust.target_count
-    assert spark.read.parquet(f"{work}/quarantine/customers").count() == cust.invalid_count
+    assert spark.read.parquet(f"{work}/quarantine").where("feed_name = 'customers'").count() == cust.invalid_count
 
 
 def test_governance_scan_writes_registries_and_status(spark, sf001):
@@ -26,7 +28,7 @@ def test_governance_scan_writes_registries_and_status(spark, sf001):
     status = jobs.run_governance_scan(spark, sf001, work)
     assert status == "FAILED"
     for name in ("profile", "classification", "compliance_results", "masking_policies", "row_policies", "audit_log"):
-        assert os.path.isdir(f"{work}/governance/{name}")
+        assert exists(spark, f"{work}/governance/{name}")
     assert spark.read.parquet(f"{work}/governance/audit_log").count() == 15
 
 

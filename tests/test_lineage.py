@@ -7,6 +7,7 @@ from oracle import assert_same, duck
 CASES = [
     (lineage.lineage_registration, lineage_sql.LINEAGE_REGISTRATION_SQL),
     (lineage.lineage_impact, lineage_sql.LINEAGE_IMPACT_SQL),
+    (lineage.unmasked_column_exposure, lineage_sql.UNMASKED_COLUMN_EXPOSURE_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ import tempfile
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakekit.functions import masks
@@ -173,9 +174,7 @@ def _brute_duplicates(rows):
 
 
 def test_incident_duplicates_matches_brute_force(spark, monkeypatch):
-    from lakekit.operators import scan
 
-    monkeypatch.setattr(scan, "SMALL_ROWS", 10)
     rng = random.Random(7)
     rows = []
     for n in range(300):
@@ -192,9 +191,7 @@ def test_incident_duplicates_matches_brute_force(spark, monkeypatch):
 
 
 def test_window_dedupe_matches_brute_force(spark, monkeypatch):
-    from lakekit.operators import scan
 
-    monkeypatch.setattr(scan, "SMALL_ROWS", 10)
     rng = random.Random(11)
     rows = []
     for n in range(300):
@@ -215,9 +212,7 @@ def test_window_dedupe_matches_brute_force(spark, monkeypatch):
 
 
 def test_asof_lookup_matches_brute_force(spark, monkeypatch):
-    from lakekit.operators import scan
 
-    monkeypatch.setattr(scan, "SMALL_ROWS", 10)
     rng = random.Random(3)
     versions = [(k, ts(rng.randint(0, 100)), f"v{n}") for n, k in enumerate(rng.choices([1, 2, 3], k=40))]
     versions = list({(k, t): (k, t, v) for k, t, v in versions}.values())
@@ -329,18 +324,58 @@ def test_bronze_stream_restart_adds_nothing(spark, sf001):
     assert audit[1] == first and audit[0] == first + quarantined
 
 
-def test_medallion_replay_changes_nothing(spark, sf001):
+def test_nightly_job_checks_what_it_wrote(spark, sf001):
     from lakekit.plans.sales import run_sales_medallion
+    from lakekit.sources.tables import read_table
+
+    work = tempfile.mkdtemp(prefix="lakekit-nights-")
+    landing = read_table(spark, sf001, "store_sales").where("sale_id % 10 = 0")
+    first = run_sales_medallion(spark, sf001, f"file:{work}", "1", landing)
+    # A made-up bad row in the silver table that the second night merges into.
+    bad = spark.read.parquet(first["silver"]).limit(1).withColumn("sale_id", F.lit(-1).cast("long")).withColumn("quantity", F.lit(-5))
+    bad.write.mode("append").parquet(first["silver"])
+    later = landing.limit(0)
+    second = run_sales_medallion(spark, sf001, f"file:{work}", "2", later)
+    state = {t: sorted(map(str, spark.read.parquet(second[t]).collect())) for t in ("bronze", "silver", "gold")}
+    run_sales_medallion(spark, sf001, f"file:{work}", "2", later)
+    assert state == {t: sorted(map(str, spark.read.parquet(second[t]).collect())) for t in state}
+    checks = {(r.run_id, r.validation_name): r.status for r in spark.read.parquet(second["validation"]).collect()}
+    assert checks.get((2, "BUSINESS"), "FAILED") == "FAILED"
+    audit = {(r.run_id, r.layer): r for r in spark.read.parquet(second["audit"]).collect()}
+    assert len(audit) == 6 and all(r.records_rejected == 0 for (_, layer), r in audit.items() if layer == "Gold")
+    repeated = spark.read.option("header", True).csv(second["repeated_keys"])
+    assert repeated.count() == landing.where("rescued_data IS NULL").groupBy("sale_id").count().where("count > 1").count()
+
+
+def test_gold_is_not_written_when_a_kpi_is_impossible(spark, sf001, monkeypatch):
+    from lakekit.plans import sales
+
+    work = tempfile.mkdtemp(prefix="lakekit-kpi-")
+    real = sales.ops.daily_sales_summary
+    monkeypatch.setattr(sales.ops, "daily_sales_summary", lambda s: real(s).withColumn("total_revenue", F.lit(-1).cast("decimal(18,2)")))
+    landing = sales.read_table(spark, sf001, "store_sales").where("sale_id % 50 = 0")
+    with pytest.raises(Exception, match="gold KPI check"):
+        sales.run_sales_medallion(spark, sf001, work, "1", landing)
+    assert not os.path.exists(f"{work}/gold_daily_sales")
+
+
+def test_schema_check_sees_the_stored_table(spark, sf001):
+    from lakekit.plans.sales import schema_check
+    from lakekit.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="lakekit-schema-")
+    changed = read_table(spark, sf001, "store_sales").drop("price").withColumn("extra", F.lit(1)).withColumn("quantity", F.col("quantity").cast("string"))
+    changed.write.parquet(f"{root}/store_sales.parquet")
+    status = {r.column_name: r.status for r in schema_check(spark, root).collect()}
+    assert (status["price"], status["extra"], status["quantity"]) == ("MISSING", "UNEXPECTED", "TYPE_MISMATCH")
+
 
-    first = run_sales_medallion(spark, sf001, tempfile.mkdtemp(prefix="lakekit-night1-"))
-    second = run_sales_medallion(spark, sf001, tempfile.mkdtemp(prefix="lakekit-night2-"),
-                                 previous_silver=first["silver"], previous_gold=first["gold"])
-    for layer in ("silver", "gold"):
-        a = spark.read.parquet(first[layer])
-        b = spark.read.parquet(second[layer])
-        assert a.count() == b.count() and a.exceptAll(b).count() == 0
-    audit = spark.read.parquet(second["audit"]).collect()
-    assert {r.layer for r in audit} == {"Silver", "Gold"} and all(r.status == "SUCCESS" for r in audit)
+def test_lineage_walk_has_no_depth_limit(spark):
+    decl = spark.createDataFrame([("p", f"t{i}", f"t{i + 1}", "X", []) for i in range(60)],
+                                 "pipeline_name string, source_table string, target_table string, transformation_type string, "
+                                 "columns array<struct<source_column: string, target_column: string>>")
+    walk = {r.node: r.depth for r in lineage.lineage_impact(lineage.lineage_edges(decl), ["t0"]).collect()}
+    assert walk == {f"t{i}": i for i in range(1, 61)}
 
 
 def test_reference_split_and_ingest_metadata(spark):
@@ -370,14 +405,12 @@ def test_scd2_as_of_picks_the_version_valid_at_the_time(spark):
 
 
 def test_snapshot_and_trend_agree_on_both_scan_paths(spark, sf001, monkeypatch):
-    from lakekit.operators import scan
     from lakekit.plans import operations as ops_plans
     from lakekit.sources.tables import read_table
 
     hosts = read_table(spark, sf001, "hosts")
     plain = rental.host_snapshot(hosts)
     trend_plain = ops_plans.health_trend(spark, sf001)
-    monkeypatch.setattr(scan, "SMALL_ROWS", 10)
     balanced = rental.host_snapshot(hosts)
     trend_balanced = ops_plans.health_trend(spark, sf001)
     assert plain.exceptAll(balanced).count() == 0 and balanced.exceptAll(plain).count() == 0

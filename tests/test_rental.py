@@ -5,6 +5,8 @@ from lakekit.plans import rental, rental_sql
 from oracle import assert_same, duck
 
 CASES = [
+    (rental.rental_dimension_cuts, rental_sql.RENTAL_DIMENSION_CUTS_SQL),
+    (rental.rental_data_tests, rental_sql.RENTAL_DATA_TESTS_SQL),
     (rental.booking_silver, rental_sql.BOOKING_SILVER_SQL),
     (rental.listing_silver, rental_sql.LISTING_SILVER_SQL),
     (rental.host_silver, rental_sql.HOST_SILVER_SQL),

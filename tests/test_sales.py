@@ -4,6 +4,8 @@ from lakekit.plans import sales, sales_sql
 from oracle import assert_same, duck
 
 CASES = [
+    (sales.repeated_key_report, sales_sql.REPEATED_KEY_REPORT_SQL),
+    (sales.sales_nightly_run, sales_sql.SALES_NIGHTLY_RUN_SQL),
     (sales.sales_silver_refresh, sales_sql.SILVER_SALES_SQL),
     (sales.sales_gold_refresh, sales_sql.DAILY_SALES_SUMMARY_SQL),
     (sales.monthly_revenue, sales_sql.MONTHLY_REVENUE_SQL),

@@ -52,19 +52,24 @@ def test_mapping_filter_matches_case_dates_and_wildcards(spark):
     assert security.row_filter_by_mapping(_orders(spark), "region", everything, p, date(2026, 6, 30)).count() == 6
 
 
-def test_effective_access_expands_privileges_and_denies_unlisted_layers(spark):
-    members = spark.createDataFrame([("ann", "eng"), ("ann", "eng"), ("bob", "bi"), ("cy", "none")],
+def test_effective_access_keeps_the_strongest_level(spark):
+    members = spark.createDataFrame([("ann", "eng"), ("ann", "eng"), ("bob", "bi"), ("cy", "none"), ("ann", "bi"), ("dee", "data")],
                                     "user string, group string")
-    group_roles = spark.createDataFrame([("eng", "DATA_ENGINEER"), ("bi", "BI_READER")], "group string, role string")
+    group_roles = spark.createDataFrame([("eng", "DATA_ENGINEER"), ("bi", "BI_READER"), ("data", "DATA_ANALYST")], "group string, role string")
     assets = spark.createDataFrame([("b1", "bronze"), ("g1", "gold"), ("gov", "governance")],
                                    "table_name string, layer string")
     rows = {(r.user, r.table_name, r.privilege, r.access_level)
             for r in security.effective_access(members, group_roles, assets).collect()}
     assert rows == {
         ("ann", "b1", "SELECT", "FULL"), ("ann", "b1", "MODIFY", "FULL"), ("ann", "g1", "SELECT", "READ_ONLY"),
-        ("ann", "gov", "NONE", "DENIED"), ("bob", "b1", "NONE", "DENIED"), ("bob", "g1", "SELECT", "READ_ONLY"),
-        ("bob", "gov", "NONE", "DENIED"),
+        ("bob", "g1", "SELECT", "READ_ONLY"), ("dee", "g1", "SELECT", "MASKED"),
     }
+    grants = spark.createDataFrame(
+        [("dee", "gold", "*", "SELECT", "FULL"), ("none", "bronze", "b1", "SELECT", "READ_ONLY"), ("x", "gold", "*", "SELECT", "FULL")],
+        "principal string, layer string, table_name string, privilege string, access_level string")
+    more = {(r.user, r.table_name, r.privilege, r.access_level)
+            for r in security.effective_access(members, group_roles, assets, grants=grants).collect()}
+    assert more == rows - {("dee", "g1", "SELECT", "MASKED")} | {("dee", "g1", "SELECT", "FULL"), ("cy", "b1", "SELECT", "READ_ONLY")}
 
 
 def test_sensitive_access_audit_window(spark):
