@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from lakekit.functions.columns import nulls_last_key
 
 
+# Columns of these types are carried along but not compared.
+COMPLEX_TYPES = ("array", "map", "struct")
+
+
 def row_order_key(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[Column]:
     """Key parts comparing every column left to right with NULLs last.
 
@@ -24,8 +28,7 @@ def row_order_key(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[Column]:
     for field in df.schema.fields:
         if field.name in exclude:
             continue
-        type_name = field.dataType.typeName()
-        if type_name in ("array", "map", "struct"):
+        if field.dataType.typeName() in COMPLEX_TYPES:
             continue
         parts.extend(nulls_last_key(field.name))
     return parts
@@ -43,19 +46,20 @@ def pick_one_per_key(
     tie-break over every column makes the pick deterministic.  Rows with a
     NULL key form their own group, as in SQL ``GROUP BY``.
     """
-    order = list(order or [])
-    if tie_break_all_columns:
-        order += row_order_key(df)
-    cols = df.columns
-    sort_fields = [o.alias(f"_k{i}") for i, o in enumerate(order)]
-    packed = F.struct(*sort_fields, F.struct(*[F.col(c) for c in cols]).alias("_row"))
-    picked = df.groupBy(*[F.col(k) for k in keys]).agg(F.min(packed).alias("_pick"))
-    return picked.select(*[F.col(f"_pick._row.{c}").alias(c) for c in cols])
-
-
-def key_counts(df: DataFrame, keys: list[str], name: str = "key_count") -> DataFrame:
-    """Rows per key (partial aggregation, so hot keys are combined map-side)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    parts = [o.alias(f"_k{i}") for i, o in enumerate(order or [])]
+    if not tie_break_all_columns:
+        parts.append(F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
+        place = {c: f"_row.{c}" for c in df.columns}
+    else:
+        # The tie-break compares every column once and is also where the row is read from.
+        plain = [f.name for f in df.schema.fields if f.dataType.typeName() not in COMPLEX_TYPES]
+        place = {c: f"_v{i}" for i, c in enumerate([*plain, *[c for c in df.columns if c not in plain]])}
+        for c in plain:
+            missing, value = nulls_last_key(c)
+            parts += [missing.alias(f"_n{place[c]}"), value.alias(place[c])]
+        parts += [F.col(c).alias(v) for c, v in place.items() if c not in plain]
+    picked = df.groupBy(*[F.col(k) for k in keys]).agg(F.min(F.struct(*parts)).alias("_pick"))
+    return picked.select(*[F.col(f"_pick.{place[c]}").alias(c) for c in df.columns])
 
 
 def with_key_count(df: DataFrame, keys: list[str], name: str = "key_count") -> DataFrame:

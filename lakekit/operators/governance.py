@@ -38,16 +38,18 @@ RESTRICTED_FROM_LEVEL = 3
 MASKED_FROM_LEVEL = 4
 
 
-def _utc_text(spark: SparkSession, c: Column) -> Column:
-    """An instant as UTC text ``YYYY-MM-DD HH:MM:SS[.fraction]`` without trailing zeros."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), c.cast("timestamp_ntz"))
-    return wall.cast("string")
+def _utc_text(c: Column) -> Column:
+    """An instant as UTC text ``YYYY-MM-DD HH:MM:SS[.fraction]`` without trailing zeros.
+
+    It is counted from the epoch, so the session's time zone and its clock changes don't matter.
+    """
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), start).cast("string")
 
 
-def _value_text(spark: SparkSession, c: Column, dtype) -> Column:
+def _value_text(c: Column, dtype) -> Column:
     if isinstance(dtype, TimestampType):
-        return _utc_text(spark, c)
+        return _utc_text(c)
     if isinstance(dtype, DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")
@@ -55,7 +57,6 @@ def _value_text(spark: SparkSession, c: Column, dtype) -> Column:
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One profile row per column of ``df``."""
-    spark = df.sparkSession
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
@@ -77,10 +78,10 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
                 F.lit(f.name).alias("column_name"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col(f"_n{i}").alias("null_count"),
-                (F.lit(None).cast("string") if is_string else _value_text(spark, F.col(f"_lo{i}"), f.dataType)).alias(
+                (F.lit(None).cast("string") if is_string else _value_text(F.col(f"_lo{i}"), f.dataType)).alias(
                     "min_value"
                 ),
-                (F.lit(None).cast("string") if is_string else _value_text(spark, F.col(f"_hi{i}"), f.dataType)).alias(
+                (F.lit(None).cast("string") if is_string else _value_text(F.col(f"_hi{i}"), f.dataType)).alias(
                     "max_value"
                 ),
                 F.lit(not is_string).alias("contains_numeric"),
@@ -91,7 +92,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     per_column = wide.select("_rows", F.inline(F.array(*entries)))
     pairs = df.select(
         F.inline(
-            F.array(*[F.struct(F.lit(i).alias("_pos"), F.col(f.name).cast("string").alias("_v")) for i, f in enumerate(fields)])
+            F.array(*[F.struct(F.lit(i).alias("_pos"), _value_text(F.col(f.name), f.dataType).alias("_v")) for i, f in enumerate(fields)])
         )
     ).where(F.col("_v").isNotNull())
     distinct = pairs.distinct().groupBy("_pos").agg(F.count(F.lit(1)).alias("_distinct"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.operators import governance as gov
+from lakekit.session import store
 from lakekit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -23,12 +24,12 @@ ACTIVE_ROW_POLICIES = ["shop_orders"]
 AUDIT_DATE = date(2026, 7, 1)
 
 
-def _profiles(spark: SparkSession, root: str, tables: list[str]) -> tuple[DataFrame | None, dict[str, str]]:
-    """Profiles of every table that can be read, and the error of each that cannot."""
+def profile_tables(spark: SparkSession, root: str, tables: list[str]) -> tuple[DataFrame | None, dict[str, str]]:
+    """Stored profiles of every table that can be read, and the error of each that cannot."""
     frames, errors = [], {}
     for name in tables:
         try:
-            frames.append(gov.profile_table(read_table(spark, root, name), name))
+            frames.append(store(gov.profile_table(read_table(spark, root, name), name), f"profile-{name}"))
         except Exception as exc:  # a missing or unreadable table is logged, not fatal
             log.error("profiling %s failed: %s", name, exc)
             errors[name] = str(exc)
@@ -41,7 +42,7 @@ def _profiles(spark: SparkSession, root: str, tables: list[str]) -> tuple[DataFr
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
-    profile, _ = _profiles(spark, root, GOVERNED_TABLES)
+    profile, _ = profile_tables(spark, root, GOVERNED_TABLES)
     return profile
 
 
@@ -86,10 +87,14 @@ def column_tags(spark: SparkSession, root: str) -> DataFrame:
     return gov.column_tags(column_classification(spark, root), curated)
 
 
-def governance_scan(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
-    """Scan every listed table end to end and return the audit log of its steps."""
+def governance_scan(spark: SparkSession, root: str, tables: list[str] | None = None,
+                    profiled: tuple[DataFrame | None, dict[str, str]] | None = None) -> DataFrame:
+    """Scan every listed table end to end and return the audit log of its steps.
+
+    ``profiled`` hands over the result of ``profile_tables`` when it exists already.
+    """
     tables = tables or GOVERNED_TABLES
-    profile, errors = _profiles(spark, root, tables)
+    profile, errors = profiled or profile_tables(spark, root, tables)
     error_frame = spark.createDataFrame(
         [(t, False, e) for t, e in errors.items()], "table_name string, passed boolean, error string"
     )

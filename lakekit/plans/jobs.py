@@ -30,7 +30,7 @@ from lakekit.plans import lineage as lineage_plans
 from lakekit.plans.governed import GovernedFeeds
 from lakekit.plans.rental import run_rental_data_tests, run_rental_warehouse
 from lakekit.plans.sales import run_sales_medallion
-from lakekit.session import build_session, fresh_work_dir
+from lakekit.session import build_session, fresh_work_dir, store
 from lakekit.sources.folders import children, exists
 from lakekit.sources.files import quarantine_write, report_export, table_overwrite
 
@@ -97,18 +97,18 @@ def run_governance_scan(spark: SparkSession, root: str, work: str) -> str:
     row-policy registries and appends the audit log; returns the run status,
     FAILED when any table has a FAIL or ERROR step.
     """
-    profile = gov_plans.column_profile(spark, root)
-    profile.write.mode("overwrite").parquet(f"{work}/governance/profile")
-    classes = gov.classify_columns(spark.read.parquet(f"{work}/governance/profile"))
-    classes.write.mode("overwrite").parquet(f"{work}/governance/classification")
-    classes = spark.read.parquet(f"{work}/governance/classification")
-    gov.column_compliance(classes).write.mode("append").parquet(f"{work}/governance/compliance_results")
-    gov.masking_policies(classes).write.mode("overwrite").parquet(f"{work}/governance/masking_policies")
-    missing = gov.tables_missing_row_policy(
-        classes, spark.createDataFrame([(t,) for t in gov_plans.ACTIVE_ROW_POLICIES], "table_name string")
-    )
-    missing.write.mode("append").parquet(f"{work}/governance/row_policies")
-    audit = gov_plans.governance_scan(spark, root)
+    profiled = gov_plans.profile_tables(spark, root, gov_plans.GOVERNED_TABLES)
+    if profiled[0] is not None:
+        profiled[0].write.mode("overwrite").parquet(f"{work}/governance/profile")
+        gov.classify_columns(profiled[0]).write.mode("overwrite").parquet(f"{work}/governance/classification")
+        classes = spark.read.parquet(f"{work}/governance/classification")
+        gov.column_compliance(classes).write.mode("append").parquet(f"{work}/governance/compliance_results")
+        gov.masking_policies(classes).write.mode("overwrite").parquet(f"{work}/governance/masking_policies")
+        missing = gov.tables_missing_row_policy(
+            classes, spark.createDataFrame([(t,) for t in gov_plans.ACTIVE_ROW_POLICIES], "table_name string")
+        )
+        missing.write.mode("append").parquet(f"{work}/governance/row_policies")
+    audit = store(gov_plans.governance_scan(spark, root, profiled=profiled), "governance-audit")
     audit.write.mode("append").parquet(f"{work}/governance/audit_log")
     failed = audit.where(F.col("status").isin("FAIL", "ERROR")).limit(1).count()
     return "FAILED" if failed else "SUCCESS"

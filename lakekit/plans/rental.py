@@ -151,8 +151,8 @@ def run_rental_warehouse(spark: SparkSession, root: str, work: str, previous: di
                          source_format: str = "parquet") -> dict[str, str]:
     """The rental models end to end, each table written in dependency order.
 
-    Bronze tables append only rows newer than their high-water mark (the
-    first run takes everything); the warning data test runs after bronze;
+    Bronze tables are shared by all runs and append only rows newer than their
+    high-water mark (the first run takes everything); the warning data test runs after bronze;
     silver models upsert by key into the previous silver state; the wide
     table, snapshots (rebuilt from every version bronze holds, so history
     survives across runs) and fact follow.  ``previous`` names the folders of
@@ -169,10 +169,10 @@ def run_rental_warehouse(spark: SparkSession, root: str, work: str, previous: di
 
     sources = _sources(spark, root, source_format)
     for name in RENTAL_SOURCES:
-        old = prior(f"bronze_{name}")
-        new = incremental_append(old, sources[name], "created_at")
-        state = new if old is None else old.unionByName(new)
-        state.write.mode("overwrite").parquet(paths[f"bronze_{name}"])
+        bronze = f"bronze_{name}"
+        if previous:  # history stays where it is; only new rows are written
+            paths[bronze] = previous[bronze]
+        incremental_append(prior(bronze), sources[name], "created_at").write.mode("append").parquet(paths[bronze])
     bronze_b = spark.read.parquet(paths["bronze_bookings"])
     bronze_l = spark.read.parquet(paths["bronze_listings"])
     bronze_h = spark.read.parquet(paths["bronze_hosts"])

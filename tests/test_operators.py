@@ -173,8 +173,7 @@ def _brute_duplicates(rows):
     return out
 
 
-def test_incident_duplicates_matches_brute_force(spark, monkeypatch):
-
+def test_incident_duplicates_matches_brute_force(spark):
     rng = random.Random(7)
     rows = []
     for n in range(300):
@@ -190,8 +189,7 @@ def test_incident_duplicates_matches_brute_force(spark, monkeypatch):
     assert got == _brute_duplicates(rows)
 
 
-def test_window_dedupe_matches_brute_force(spark, monkeypatch):
-
+def test_window_dedupe_matches_brute_force(spark):
     rng = random.Random(11)
     rows = []
     for n in range(300):
@@ -211,8 +209,7 @@ def test_window_dedupe_matches_brute_force(spark, monkeypatch):
     assert kept == expected
 
 
-def test_asof_lookup_matches_brute_force(spark, monkeypatch):
-
+def test_asof_lookup_matches_brute_force(spark):
     rng = random.Random(3)
     versions = [(k, ts(rng.randint(0, 100)), f"v{n}") for n, k in enumerate(rng.choices([1, 2, 3], k=40))]
     versions = list({(k, t): (k, t, v) for k, t, v in versions}.values())
@@ -404,7 +401,7 @@ def test_scd2_as_of_picks_the_version_valid_at_the_time(spark):
     assert got == {"f1": None, "f2": "v1", "f3": "v2", "f4": None, "f5": None, "f6": None}
 
 
-def test_snapshot_and_trend_agree_on_both_scan_paths(spark, sf001, monkeypatch):
+def test_snapshot_and_trend_agree_on_both_scan_paths(spark, sf001):
     from lakekit.plans import operations as ops_plans
     from lakekit.sources.tables import read_table
 
