@@ -26,7 +26,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    measured = text_statistics(docs)
+    measured = store(text_statistics(docs), "measured")
     rules = fit_rules(labelled_statistics(measured, read_table(spark, sf_dir, "labels"), "quality"))
     return measured.where(rules.score() >= 0.5).select(docs.columns)
 
@@ -71,10 +71,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mixture of sources takes, with ``copies``, how often it takes each."""
+    """The documents that the mixture of sources takes, with ``copies``, how often it takes each.
+
+    A column of that name is replaced.
+    """
     keyed = docs.withColumn("_row", _row_key())
     taken = mix_sources(keyed, id_col="_row").where("copies > 0").groupBy("_row").agg(F.max("copies").alias("_copies"))
-    return keyed.join(taken, "_row").select(*docs.columns, F.col("_copies").alias("copies"))
+    return keyed.join(taken, "_row").select(
+        *[c for c in docs.columns if c != "copies"], F.col("_copies").alias("copies")
+    )
 
 
 STAGES: list[tuple[str, Stage]] = [

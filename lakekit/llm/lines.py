@@ -101,7 +101,7 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id"
     """``docs`` with each group of similar lines reduced to its first line in the corpus.
 
     The first line is the one in the smallest id (NULL ids last), highest up.  Adds
-    ``lines`` and ``lines_removed``.  Blank lines always stay, and so do NULL and empty
+    ``lines`` and ``lines_removed``, in place of columns of these names.  Blank lines always stay, and so do NULL and empty
     texts; rows with the same id and text lose the same lines.
     """
     row_key = F.xxhash64(id_col, text_col)
@@ -119,7 +119,8 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id"
     return (
         docs.withColumn("_key", row_key).join(removed, F.col("_key") == F.col("_row"), "left")
         .select(
-            *[F.when(F.col("_gone").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(c) for c in docs.columns],
+            *[F.when(F.col("_gone").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(c)
+              for c in docs.columns if c not in ("lines", "lines_removed")],
             F.when(F.col(text_col).isNull(), 0).otherwise(F.size(split)).alias("lines"),
             F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("lines_removed"),
         )

@@ -40,7 +40,7 @@ def _kept(text: Column, pattern: str) -> Column:
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text", into: str = "text_statistics") -> DataFrame:
-    """``docs`` with a struct of the doubles named in ``STATISTICS``, over each whole text.
+    """``docs`` with a struct ``into`` of the doubles named in ``STATISTICS``, over each whole text.
 
     NULL and empty texts have zero in every statistic.
     """
@@ -59,7 +59,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text", into: str = "text_s
         "repeated_lines": _share(F.size(lines) - F.size(F.array_distinct(lines)), F.size(lines)),
     }
     return (
-        docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+        docs.select(F.struct(*[c for c in docs.columns if c != into]).alias("_row"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
         .withColumn("_words", F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)))
         .withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: F.length(F.trim(x)) > 0))
         .withColumn("_solid", _kept(text, r"[\x20\x09-\x0D]+"))
