@@ -44,10 +44,6 @@ PAYMENT_STATUSES = ["INITIATED", "AUTHORIZED", "CAPTURED", "FAILED", "REFUNDED",
 CURRENCIES = ["INR", "USD", "EUR", "GBP"]
 
 
-def _accepted_keys(result: CascadeResult, column: str) -> DataFrame:
-    return result.accepted.select(column)
-
-
 def ingest_customers(raw: DataFrame) -> CascadeResult:
     df = standardize(raw, upper=("state", "customer_type", "status"))
     return run_cascade(df, [

@@ -172,7 +172,8 @@ def run_cascade(df: DataFrame, rules: list[Rule]) -> CascadeResult:
             key_alias = [F.col(k).alias(f"_key{i}") for i, k in enumerate(rule.keys)]
             counts = tagged.where(undecided).groupBy(*key_alias).agg(F.count(F.lit(1)).alias("_copies"))
             cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(rule.keys)]
-            counted = tagged.join(counts, cond, "left")
+            # Read twice below: once to tag the copies, once to pick the one that stays.
+            counted = store(tagged.join(counts, cond, "left"), "cascade-copies")
             repeated = undecided & (F.col("_copies") > 1)
             kept = pick_one_per_key(counted.where(repeated).select(*cols), rule.keys)
             survivors.append(kept)

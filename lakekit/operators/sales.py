@@ -113,9 +113,12 @@ def _exact_mean(total: Column, count: Column) -> Column:
 
 
 def daily_sales_summary(silver: DataFrame) -> DataFrame:
-    """Daily KPIs: orders, quantity, revenue, order value, price, customers, products."""
+    """Daily KPIs: orders, quantity, revenue, order value, price, customers, products.
+
+    Silver holds one row per sale, so orders are counted, not made distinct again.
+    """
     agg = silver.groupBy("sale_date").agg(
-        F.count_distinct("sale_id").alias("total_orders"),
+        F.count("sale_id").alias("total_orders"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
         F.sum("sales_amount").alias("revenue_exact"),
         F.count(F.lit(1)).alias("row_count"),
@@ -147,9 +150,10 @@ def kpi_violations(gold: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(silver: DataFrame) -> DataFrame:
+    """Revenue, orders and quantity per month of silver sales, which hold one row per sale."""
     return silver.groupBy(F.trunc("sale_date", "month").alias("month")).agg(
         F.sum("sales_amount").cast("decimal(18,2)").alias("total_revenue"),
-        F.count_distinct("sale_id").alias("total_orders"),
+        F.count("sale_id").alias("total_orders"),
         F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
     )
 

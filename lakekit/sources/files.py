@@ -10,17 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from lakekit.session import fresh_work_dir
+from lakekit.sources.folders import size
+
 
 def csv_scan_typed(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Headered CSV read with a declared schema."""
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
-def csv_scan_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Headered CSV read with inferred types (exploration only: it scans the data twice)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def csv_load_lenient(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Bulk load: skip one header line, pad short rows with NULL, drop extra fields."""
     return (
@@ -31,37 +29,6 @@ def csv_load_lenient(spark: SparkSession, path: str | list[str], schema: StructT
     )
 
 
-def csv_scan_rescued(spark: SparkSession, path: str | list[str], schema: StructType | str,
-                     rescue_col: str = "rescued_data") -> DataFrame:
-    """Headered CSV whose unparsable lines land, as raw text, in ``rescue_col``.
-
-    The typed columns of such a line are NULL.  The result should be persisted
-    before it is split, because the rescue column depends on which columns
-    are parsed.
-    """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    full = StructType(list(schema.fields) + [StructType.fromDDL(f"{rescue_col} string").fields[0]])
-    return (
-        spark.read.schema(full)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", rescue_col)
-        .csv(path)
-    )
-
-
-def table_scan(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """A layer by path (a folder or file with a slash) or by catalog name."""
-    if "/" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
-
-
-def table_append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def table_overwrite(df: DataFrame, path: str) -> None:
     """Full refresh that also replaces the schema."""
     df.write.mode("overwrite").parquet(path)
@@ -108,14 +75,15 @@ def zorder_key(df: DataFrame, cols: list[str], bits: int = 8) -> Column:
     Each column is mapped to an order-preserving bucket in ``[0, 2**bits)``
     by approximate quantiles (one aggregate over the data returns the bucket
     boundaries, a bounded list); strings and other non-numeric columns are
-    bucketed through a 64-bit hash, which keeps equal values together.  The
-    bucket bits are interleaved, so rows close in every column are close in
-    the key.
+    ordered by their first bytes, so ranges of them stay together.
     """
     numeric = {f.name: isinstance(f.dataType, NumericType) for f in df.schema.fields}
 
     def surrogate(c: str) -> Column:
-        return F.col(c).cast("double") if numeric[c] else F.xxhash64(F.col(c)).cast("double")
+        if numeric[c]:
+            return F.col(c).cast("double")
+        start = F.rpad(F.hex(F.substring(F.col(c).cast("string").cast("binary"), 1, 7)), 14, "0")
+        return F.conv(start, 16, 10).cast("double")
 
     buckets = 1 << bits
     probs = [i / buckets for i in range(1, buckets)]
@@ -133,16 +101,22 @@ def zorder_key(df: DataFrame, cols: list[str], bits: int = 8) -> Column:
     return key
 
 
-def cluster_rewrite(df: DataFrame, path: str, cols: list[str], target_files: int | None = None) -> None:
+def cluster_rewrite(df: DataFrame, path: str, cols: list[str], target_files: int | None = None,
+                    file_bytes: int = 128 << 20) -> None:
     """Compact into fewer, larger files with rows Z-ordered by ``cols``.
 
     Rows are range-partitioned and sorted on a bit-interleaved key of the
     columns, so each file covers a compact region in every column and its
     min/max statistics let a scan skip it for predicates on any of them.
     Range partitioning samples the key distribution, so files get similar
-    sizes even when one value is hot.
+    sizes even when one value is hot.  Without ``target_files`` they are about
+    ``file_bytes`` large.
     """
-    n = target_files or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    # Read for the quantiles and for the write.
+    spark, stored = df.sparkSession, fresh_work_dir(df.sparkSession, "cluster")
+    df.write.parquet(stored)
+    df = spark.read.parquet(stored)
+    n = target_files or -(-max(1, size(spark, stored)) // file_bytes)
     z = zorder_key(df, cols)
     (
         df.withColumn("_z", z)
@@ -163,8 +137,3 @@ def report_export(df: DataFrame, path: str, fmt: str = "csv") -> None:
         writer.json(path)
     else:
         raise ValueError(f"unsupported report format: {fmt}")
-
-
-def source_file_column(name: str = "source_file") -> Column:
-    """The path of the file each row was read from."""
-    return F.col("_metadata.file_path").alias(name)

@@ -458,6 +458,9 @@ def test_zorder_rewrite_keeps_content_and_clusters_both_columns(spark):
     ).collect()
     assert len(per_file) == 8
     assert max(r.stores for r in per_file) < 50 and max(r.span for r in per_file) < 5000
+    # A filter on one store can skip files by their smallest and largest store.
+    ranges = back.groupBy(F.input_file_name()).agg(F.min("store_id").alias("low"), F.max("store_id").alias("high")).collect()
+    assert sum(r.low <= "S005" <= r.high for r in ranges) <= 4
 
 
 def test_small_layer_operators(spark):
