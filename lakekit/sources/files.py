@@ -95,6 +95,8 @@ def zorder_key(df: DataFrame, cols: list[str], bits: int = 8) -> Column:
         edges = sorted(set(float(x) for x in (bounds[f"_b{j}"] or [])))
         value = F.coalesce(surrogate(c), F.lit(float("-inf")))
         bucket = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda b: b < value)) if edges else F.lit(0)
+        # A column with few values uses the whole range too, or its top bits would never differ.
+        bucket = F.floor(bucket * buckets / (len(edges) + 1)).cast("int")
         for bit in range(bits):
             part = F.shiftleft(F.shiftright(bucket, bit).bitwiseAND(1).cast("long"), bit * len(cols) + j)
             key = key.bitwiseOR(part)
