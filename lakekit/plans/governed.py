@@ -21,6 +21,7 @@ from lakekit.operators import ingest
 from lakekit.operators.dedupe import pick_one_per_key, row_order_key
 from lakekit.operators.quality import check_primary_key
 from lakekit.operators.rules import REASON, CascadeResult
+from lakekit.session import fresh_work_dir
 from lakekit.sources.files import csv_scan_typed
 from lakekit.sources.tables import read_table, schema_of
 
@@ -120,10 +121,6 @@ def _employees(spark: SparkSession, root: str) -> CascadeResult:
     return GovernedFeeds(spark, root).employees()
 
 
-def _stores(spark: SparkSession, root: str) -> CascadeResult:
-    return GovernedFeeds(spark, root).stores()
-
-
 def _orders(spark: SparkSession, root: str) -> CascadeResult:
     return GovernedFeeds(spark, root).orders()
 
@@ -132,32 +129,42 @@ def _payments(spark: SparkSession, root: str) -> CascadeResult:
     return GovernedFeeds(spark, root).payments()
 
 
-def _output(result: CascadeResult, columns: list[str]) -> DataFrame:
-    return result.tagged().select(*columns, REASON)
+def _loaded(spark: SparkSession, root: str, feed: str, table: str, columns: list[str]) -> DataFrame:
+    """Load one feed and return the rows it wrote.
+
+    Accepted rows go to the feed's bronze table and the others, with their reason, to its
+    quarantine table; the ingestion audit gets the counts.
+    """
+    feeds, work = GovernedFeeds(spark, root), fresh_work_dir(spark, f"{feed}_ingest")
+    result = getattr(feeds, feed)()
+    result.accepted.write.mode("append").parquet(f"{work}/bronze")
+    result.quarantined.write.mode("append").parquet(f"{work}/quarantine")
+    ingest.ingestion_audit([(f"{feed.rstrip('s')}_ingestion", feeds.raw(table), result)]).write.mode("append").parquet(f"{work}/audit")
+    return spark.read.parquet(f"{work}/bronze", f"{work}/quarantine").select(*columns, REASON)
 
 
 def customer_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _output(_customers(spark, root), CUSTOMER_COLUMNS)
+    return _loaded(spark, root, "customers", "shoppers", CUSTOMER_COLUMNS)
 
 
 def product_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _output(GovernedFeeds(spark, root).products(), PRODUCT_COLUMNS)
+    return _loaded(spark, root, "products", "products", PRODUCT_COLUMNS)
 
 
 def employee_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _output(_employees(spark, root), EMPLOYEE_COLUMNS)
+    return _loaded(spark, root, "employees", "staff", EMPLOYEE_COLUMNS)
 
 
 def store_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _output(_stores(spark, root), STORE_COLUMNS)
+    return _loaded(spark, root, "stores", "stores", STORE_COLUMNS)
 
 
 def order_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _output(_orders(spark, root), ORDER_COLUMNS)
+    return _loaded(spark, root, "orders", "shop_orders", ORDER_COLUMNS)
 
 
 def payment_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return _output(_payments(spark, root), PAYMENT_COLUMNS)
+    return _loaded(spark, root, "payments", "payments", PAYMENT_COLUMNS)
 
 
 def ingestion_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -45,13 +45,15 @@ def gold_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_silver_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Silver sales lines: newest copy per sale, cleaned, valid, with line amounts."""
-    return silver_sales(spark, root)
+    """Silver sales lines as written: newest copy per sale, cleaned, valid, with line amounts."""
+    work = fresh_work_dir(spark, "sales_silver")
+    return refresh_silver(spark, bronze_sales(spark, root), work, "1").select(*ops.SILVER_COLUMNS)
 
 
 def sales_gold_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Daily sales KPIs from silver (the gold table after an upsert into an empty target)."""
-    return upsert_by_key(None, gold_daily(spark, root), ["sale_date"])
+    """Daily sales KPIs from silver, as written to the gold table."""
+    work = fresh_work_dir(spark, "sales_gold")
+    return refresh_gold(spark, store(silver_sales(spark, root), "silver"), work, "1")
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -264,6 +266,42 @@ def _previous(spark: SparkSession, table: str, run_id: str) -> DataFrame | None:
     return spark.read.parquet(f"{table}/{done[-1]}") if done else None
 
 
+def refresh_silver(spark: SparkSession, bronze: DataFrame, work: str, run_id: str) -> DataFrame:
+    """Merge silver rows built from all of bronze into the state of the run before, and audit it.
+
+    A sale is touched only when its record hash changed; nothing is deleted.
+    """
+    started = datetime.now(timezone.utc)
+    new = ops.silver_sales(bronze, AS_OF, RUN_TS).withColumn("record_hash", record_hash(ops.SALES_VALUE_COLUMNS))
+    merged = merge_on_change(
+        _previous(spark, f"{work}/silver_sales", run_id), new, ["sale_id"], "record_hash",
+        ["store_id", "customer_id", "product_id", "sale_date", "quantity", "price", "sales_amount",
+         "processing_timestamp", "record_status"],
+    )
+    merged.write.mode("overwrite").parquet(f"{work}/silver_sales/{run_id}")
+    silver = spark.read.parquet(f"{work}/silver_sales/{run_id}")
+    read, written = bronze.count(), silver.count()
+    _audit(spark, work, run_id, "Silver", started, read, written, max(0, read - written))
+    return silver
+
+
+def refresh_gold(spark: SparkSession, silver: DataFrame, work: str, run_id: str) -> DataFrame:
+    """Upsert the daily KPIs of silver into gold; impossible KPIs fail the run before gold is written."""
+    started = datetime.now(timezone.utc)
+    new = store(ops.daily_sales_summary(silver), "gold-new")
+    quality.require_passed(ops.kpi_violations(new).select(F.lit(quality.FAILED).alias("status")), "gold KPI check")
+    table = f"{work}/gold_daily_sales"
+    upsert_by_key(_previous(spark, table, run_id), new, ["sale_date"]).write.mode("overwrite").parquet(f"{table}/{run_id}")
+    gold = spark.read.parquet(f"{table}/{run_id}")
+    _audit(spark, work, run_id, "Gold", started, silver.count(), gold.count(), 0)  # aggregated rows are no rejects
+    return gold
+
+
+def _audit(spark: SparkSession, work: str, run_id: str, layer: str, started: datetime, read: int, written: int, rejected: int) -> None:
+    row = layer_audit(spark, run_id, PIPELINE_NAME, layer, started, datetime.now(timezone.utc), read, written, rejected=rejected)
+    row.write.mode("overwrite").parquet(f"{work}/layer_audit/layer={layer}/run_id={run_id}")
+
+
 def run_sales_medallion(spark: SparkSession, root: str, work: str, run_id: str = "nightly",
                         landing: DataFrame | None = None) -> dict[str, str]:
     """The nightly batch end to end: bronze, silver merge, gold KPI check and upsert, checks, audits, reports.
@@ -276,55 +314,26 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, run_id: str =
     replaces what it wrote and changes no table.
     """
     landing = read_table(spark, root, "store_sales") if landing is None else landing
-    folder = {name: f"{work}/{name}" for name in ("bronze_sales", "quarantine", "silver_sales", "gold_daily_sales", "layer_audit", "validation_audit")}
-    this_run = f"run_id={run_id}"
-    clock = [datetime.now(timezone.utc)]
-
-    def audit(layer: str, read: int, written: int, rejected: int) -> None:
-        started, now = clock[-1], datetime.now(timezone.utc)
-        clock.append(now)
-        layer_audit(spark, run_id, PIPELINE_NAME, layer, started, now, read, written, rejected=rejected).write.mode("overwrite").parquet(
-            f"{folder['layer_audit']}/layer={layer}/{this_run}"
-        )
-
-    bronze_rows(landing, PIPELINE_NAME).write.mode("overwrite").parquet(f"{folder['bronze_sales']}/{this_run}")
-    quarantine_rows(landing).write.mode("overwrite").parquet(f"{folder['quarantine']}/{this_run}")
-    written, rejected = (spark.read.parquet(f"{folder[t]}/{this_run}").count() for t in ("bronze_sales", "quarantine"))
-    audit("Bronze", written + rejected, written, rejected)
+    this_run, started = f"run_id={run_id}", datetime.now(timezone.utc)
+    bronze_rows(landing, PIPELINE_NAME).write.mode("overwrite").parquet(f"{work}/bronze_sales/{this_run}")
+    quarantine_rows(landing).write.mode("overwrite").parquet(f"{work}/quarantine/{this_run}")
+    written, rejected = (spark.read.parquet(f"{work}/{t}/{this_run}").count() for t in ("bronze_sales", "quarantine"))
+    _audit(spark, work, run_id, "Bronze", started, written + rejected, written, rejected)
 
     # Later runs are left out when an earlier one is repeated.
-    bronze = spark.read.parquet(folder["bronze_sales"]).where(F.col("run_id").cast("string") <= run_id)
-    silver_new = ops.silver_sales(bronze.select(*ops.RAW_SALES_COLUMNS), AS_OF, RUN_TS).withColumn(
-        "record_hash", record_hash(ops.SALES_VALUE_COLUMNS)
-    )
-    merged = merge_on_change(
-        _previous(spark, folder["silver_sales"], run_id), silver_new, ["sale_id"], "record_hash",
-        ["store_id", "customer_id", "product_id", "sale_date", "quantity", "price", "sales_amount",
-         "processing_timestamp", "record_status"],
-    )
-    silver_path = f"{folder['silver_sales']}/{run_id}"
-    merged.write.mode("overwrite").parquet(silver_path)
-    silver = spark.read.parquet(silver_path)
-    bronze_count, silver_count = bronze.count(), silver.count()
-    audit("Silver", bronze_count, silver_count, max(0, bronze_count - silver_count))
-
-    gold_new = ops.daily_sales_summary(silver)
-    quality.require_passed(
-        ops.kpi_violations(gold_new).select(F.lit(quality.FAILED).alias("status")), "gold KPI check"
-    )
-    gold_path = f"{folder['gold_daily_sales']}/{run_id}"
-    upsert_by_key(_previous(spark, folder["gold_daily_sales"], run_id), gold_new, ["sale_date"]).write.mode("overwrite").parquet(gold_path)
-    audit("Gold", silver_count, spark.read.parquet(gold_path).count(), 0)
+    bronze = spark.read.parquet(f"{work}/bronze_sales").where(F.col("run_id").cast("string") <= run_id).select(*ops.RAW_SALES_COLUMNS)
+    silver = refresh_silver(spark, bronze, work, run_id)
+    refresh_gold(spark, silver, work, run_id)
 
     results = store(nightly_validation_suite(spark, root, silver=silver, bronze=bronze), "validation")
-    results.write.mode("overwrite").parquet(f"{folder['validation_audit']}/{this_run}")
+    results.write.mode("overwrite").parquet(f"{work}/validation_audit/{this_run}")
     _, repeated = quality.check_duplicates(bronze, ["sale_id"])
     repeated.write.mode("overwrite").option("header", True).csv(f"{work}/reports/repeated_keys")
     report_export(results, f"{work}/reports/validation_csv", "csv")
     report_export(results, f"{work}/reports/validation_json", "json")
     report_export(quality.quality_score(results), f"{work}/reports/quality_score", "json")
-    return {"bronze": folder["bronze_sales"], "silver": silver_path, "gold": gold_path, "audit": folder["layer_audit"],
-            "validation": folder["validation_audit"], "repeated_keys": f"{work}/reports/repeated_keys"}
+    return {"bronze": f"{work}/bronze_sales", "silver": f"{work}/silver_sales/{run_id}", "gold": f"{work}/gold_daily_sales/{run_id}",
+            "audit": f"{work}/layer_audit", "validation": f"{work}/validation_audit", "repeated_keys": f"{work}/reports/repeated_keys"}
 
 
 # Sales that arrive before this instant are the first delivery, the rest the second.
