@@ -28,9 +28,9 @@ BLOCK, QUERIES = 8192, 512
 # Projections, and the share of them in which a vector must collide.
 PROJECTIONS, COLLISIONS = 64, 0.75
 # First half-width of the windows (in units of a vector's length) and its growth.
-WIDTH, GROWTH = 0.8, 1.15
+WIDTH, GROWTH = 1.25, 1.08
 # A vector whose collisions are counted is verified until this share of a block is.
-VERIFIED = 0.12
+VERIFIED = 0.06
 
 _PACKED = "ids array<long>, vectors binary, dimensions int"
 
@@ -78,8 +78,11 @@ class Index:
         bases = [np.linalg.qr(rng.standard_normal((width, width)))[0] for _ in range(-(-PROJECTIONS // width))]
         self.directions = np.column_stack(bases)[:, :PROJECTIONS] * np.sqrt(width)
         projected = np.ascontiguousarray((lifted @ self.directions).T)
-        self.order = np.argsort(projected, axis=1)
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
+        self.order = np.argsort(projected, axis=1).astype(np.uint16)
+        # The sorted arrays lie end to end, each lifted above the one before, so that one
+        # search places the ends of all windows.
+        self.step = 4 * (np.abs(projected).max() + 1)
+        self.sorted = (np.sort(projected, axis=1) + self.step * np.arange(len(projected))[:, None]).ravel()
 
     def candidates(self, query: np.ndarray, at_least: int) -> np.ndarray:
         """Places of the vectors that collide with the query, at least ``at_least`` of them."""
@@ -87,18 +90,21 @@ class Index:
         if count <= at_least:
             return np.arange(count)
         centre = np.append(query / np.linalg.norm(query), 0.0) @ self.directions
-        needed, width = int(COLLISIONS * len(centre)), WIDTH
-        collisions = np.zeros(count, np.int64)
-        left = right = np.array([np.searchsorted(row, c) for row, c in zip(self.sorted, centre)])
+        needed, width, first = int(COLLISIONS * len(centre)), WIDTH, count * np.arange(len(centre))
+        centre = np.clip(centre, -self.step / 4, self.step / 4) + self.step * np.arange(len(centre))
         while True:
-            low = [np.searchsorted(row, c - width) for row, c in zip(self.sorted, centre)]
-            high = [np.searchsorted(row, c + width) for row, c in zip(self.sorted, centre)]
-            rings = [o[a:b] for o, a, b in zip(self.order, low, left)] + [o[a:b] for o, a, b in zip(self.order, right, high)]
-            collisions += np.bincount(np.concatenate(rings), minlength=count)
+            reach = min(width, self.step / 4)
+            low, high = np.searchsorted(self.sorted, [centre - reach, centre + reach]) - first
+            if (high - low).sum() * 2 <= self.order.size:
+                inside = [row[a:b] for row, a, b in zip(self.order, low, high)]
+                collisions = np.bincount(np.concatenate(inside), minlength=count)
+            else:  # fewer lie outside the windows
+                outside = [row[:a] for row, a in zip(self.order, low)] + [row[b:] for row, b in zip(self.order, high)]
+                collisions = len(centre) - np.bincount(np.concatenate(outside), minlength=count)
             found = np.flatnonzero(collisions >= needed)
             if len(found) >= at_least:
                 return found
-            left, right, width = low, high, width * GROWTH
+            width *= GROWTH
 
 
 def _search(k: int):
