@@ -73,10 +73,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mixture of sources takes, with ``copies``, how often it takes each.
 
-    A column of that name is replaced.
+    A column of that name is replaced.  Documents without words add nothing and are left out.
     """
     keyed = docs.withColumn("_row", _row_key())
-    taken = mix_sources(keyed, id_col="_row").where("copies > 0").groupBy("_row").agg(F.max("copies").alias("_copies"))
+    taken = mix_sources(keyed, id_col="_row").where("taken > 0").groupBy("_row").agg(F.max("copies").alias("_copies"))
     return keyed.join(taken, "_row").select(
         *[c for c in docs.columns if c != "copies"], F.col("_copies").alias("copies")
     )
