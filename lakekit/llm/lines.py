@@ -1,10 +1,10 @@
 """Near-duplicate lines: one line of every group of similar ones stays.
 
 Lines are compared without outer blanks, as sets of character shingles that start at
-the beginning of each word.  Every distinct line gets a MinHash signature; lines that
-agree on one of several bands of it are candidates, and the exact Jaccard similarity of
-the shingle sets decides.  Linked lines form groups, and the whole corpus keeps only
-the first line of each group.
+every character.  Every distinct line gets a MinHash signature; lines that agree on one
+of several bands of it are candidates, and the exact Jaccard similarity of the shingle
+sets decides.  Linked lines form groups, and the whole corpus keeps only the first line
+of each group.
 
 All steps are built-in column functions.  Equal lines collapse before any
 comparison, and within a band every line is compared with the two leaders
@@ -25,8 +25,6 @@ from lakekit.session import store
 
 # Characters in a shingle.
 SHINGLE = 8
-# A line with longer words than this on average has shingles at every character.
-LONG_WORDS = 12
 # Values in a signature, and the bands drawn from them.
 VALUES, BANDS, BAND_VALUES = 24, 10, 4
 BLANKS = " \t\r\x0b\x0c"
@@ -34,10 +32,7 @@ BLANKS = " \t\r\x0b\x0c"
 
 def shingles(line: Column) -> Column:
     """The character shingles of a line, in order; those at its end are shorter."""
-    words = 1 + F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    at_words = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(" (?=([^ ].{0,%d}))" % (SHINGLE - 1)), F.lit(1))
-    everywhere = F.regexp_extract_all(line, F.lit("(?=(.{1,%d}))" % SHINGLE), F.lit(1))
-    return F.when(F.length(line) > words * LONG_WORDS, everywhere).otherwise(at_words)
+    return F.regexp_extract_all(line, F.lit("(?s)(?=(.{1,%d}))" % SHINGLE), F.lit(1))
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:

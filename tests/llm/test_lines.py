@@ -1,16 +1,13 @@
 """Line dedup against a comparison of all pairs of lines."""
 
 import random
-import re
 
 from lakekit.llm.components import components
-from lakekit.llm.lines import LONG_WORDS, SHINGLE, dedupe_lines
+from lakekit.llm.lines import SHINGLE, dedupe_lines
 
 
 def shingles(line):
-    if len(line) > LONG_WORDS * (1 + line.count(" ")):
-        return {line[i:i + SHINGLE] for i in range(len(line))}
-    return {line[m.start():m.start() + SHINGLE] for m in re.finditer(r"(?<![^ ])[^ ]", line)}
+    return {line[i:i + SHINGLE] for i in range(len(line))}
 
 
 def brute(docs, threshold=0.8):
@@ -73,6 +70,12 @@ def test_repeated_rows_lose_the_same_lines(table):
     assert sorted(r["text"] for r in dedupe_lines(docs).collect()) == ["a line\nanother", "a line\nanother", "third"]
 
 
+def test_lines_that_differ_late_in_a_long_word_stay(table):
+    lines = ["see https://example.com/a/first-page for more info", "see https://example.com/x/other-item for more info"]
+    docs = table(list(enumerate(lines)), "doc_id long, text string")
+    assert sorted(r["text"] for r in dedupe_lines(docs).collect()) == lines
+
+
 def test_empty_table(table):
     assert dedupe_lines(table([], "doc_id long, text string")).count() == 0
 
