@@ -7,9 +7,11 @@ sets decides.  Linked lines form groups, and the whole corpus keeps only the fir
 of each group.
 
 All steps are built-in column functions.  Equal lines collapse before any
-comparison, and within a band every line is compared with the two leaders
+comparison, and within a band every line is first compared with the two leaders
 of its bucket, so a boilerplate line with a million copies or variants costs a few rows
-per copy, not pairs.
+per copy, not pairs.  Lines of a bucket that are in different groups after that are
+compared with each other, in chunks that spread over the tasks.  This work grows with
+the square of a bucket of unlike lines, its output does not.
 """
 
 from __future__ import annotations
@@ -27,12 +29,24 @@ from lakekit.session import store
 SHINGLE = 8
 # Values in a signature, and the bands drawn from them.
 VALUES, BANDS, BAND_VALUES = 24, 10, 4
+# Lines of a bucket that meet in one comparison are at most about twice this number.
+CHUNK = 1024
 BLANKS = " \t\r\x0b\x0c"
 
 
-def shingles(line: Column) -> Column:
-    """The character shingles of a line, in order; those at its end are shorter."""
-    return F.regexp_extract_all(line, F.lit("(?s)(?=(.{1,%d}))" % SHINGLE), F.lit(1))
+def _shingle_at(wide: Column, at: Column) -> Column:
+    """The shingle at a byte of a line in UTF-32; shingles at the end of the line are shorter."""
+    return F.substring(wide, at, F.lit(4 * SHINGLE))
+
+
+def _starts(wide: Column) -> Column:
+    return F.sequence(F.lit(1), F.octet_length(wide), F.lit(4))
+
+
+def shingle_set(line: Column) -> Column:
+    """Hashes of the distinct character shingles of a line that is not empty."""
+    hashes = lambda wide: F.transform(_starts(wide), lambda at: F.xxhash64(_shingle_at(wide, at)))
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
@@ -51,8 +65,10 @@ def _signatures(docs: DataFrame) -> DataFrame:
     """
     rng = random.Random(1)
     flips = [(i * (1 << 32) // VALUES + rng.randrange((1 << 32) // VALUES)) - (1 << 31) for i in range(VALUES)]
-    hashed = _lines(docs, "text").select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select(
-        "key", F.hash("shingle").alias("hash")
+    hashed = (
+        _lines(docs, "text").select("key", F.encode("line", "UTF-32").alias("wide"))
+        .select("key", "wide", F.explode(_starts(F.col("wide"))).alias("start"))
+        .select("key", F.hash(_shingle_at(F.col("wide"), F.col("start"))).alias("hash"))
     )
     return hashed.groupBy("key").agg(*[
         F.min(F.col("hash").bitwiseXOR(F.lit(flip))).alias(f"v{i}") for i, flip in enumerate(flips)
@@ -70,8 +86,8 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         "key", F.explode("bands").alias("band")
     )
     leaders = store(
-        banded.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader <> other")
-        .select("band", F.explode(F.array("leader", "other")).alias("leader")),
+        banded.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("other"), F.count(F.lit(1)).alias("lines"))
+        .where("leader <> other").select("band", F.explode(F.array("leader", "other")).alias("leader"), "lines"),
         "line-leaders",
     )
     pairs = store(
@@ -79,17 +95,54 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         "line-pairs",
     )
     wanted = pairs.select("key").unionByName(pairs.select(F.col("leader").alias("key"))).distinct()
-    sets = store(
-        likely_in(_lines(docs, "text").select("key", "line"), "key", wanted).dropDuplicates(["key"])
-        .select("key", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")),
-        "line-shingles",
-    )
-    both = F.size(F.array_intersect("set", "leader_set"))
+    texts = store(likely_in(_lines(docs, "text").select("key", "line"), "key", wanted).dropDuplicates(["key"]), "line-texts")
+    both = F.array(F.struct(shingle_set(F.col("line")).alias("a"), shingle_set(F.col("leader_line")).alias("b")))
     linked = (
-        pairs.join(sets, "key").join(sets.select(F.col("key").alias("leader"), F.col("set").alias("leader_set")), "leader")
-        .where(both >= threshold * (F.size("set") + F.size("leader_set") - both)).select("key", "leader")
+        pairs.join(texts, "key").join(texts.select(F.col("key").alias("leader"), F.col("line").alias("leader_line")), "leader")
+        .where(F.exists(both, lambda sets: _similar(sets["a"], sets["b"], threshold))).select("key", "leader")
+    )
+    groups = store(components(linked, "key", "leader"), "line-groups")
+    # With up to three lines, the leaders have met all others.
+    crowded = leaders.where("lines > 3").select("band", F.ceil(F.col("lines") / CHUNK).alias("chunks")).distinct()
+    members = store(
+        likely_in(banded, "band", crowded.select("band")).join(crowded, "band").join(groups.withColumnRenamed("id", "key"), "key", "left")
+        .withColumn("root", F.coalesce("root", "key")),
+        "line-buckets",
+    )
+    across = store(_links_across(members, texts, threshold), "line-links")
+    return components(groups.unionByName(across), "id", "root").select(F.col("id").alias("key"), F.col("root").alias("group"))
+
+
+def _similar(a: Column, b: Column, threshold: float) -> Column:
+    """Whether two sets have at least this Jaccard similarity; sizes that rule it out are seen first."""
+    both = F.size(F.array_intersect(a, b))
+    sizes = F.least(F.size(a), F.size(b)) >= threshold * F.greatest(F.size(a), F.size(b))
+    return sizes & (both >= threshold * (F.size(a) + F.size(b) - both))
+
+
+def _links_across(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Groups with similar lines in a common bucket, as ``id`` and ``root``.
+
+    ``members`` has the ``key`` and ``root`` (group) of every line of a ``band``, and the
+    ``chunks`` its bucket is cut into.  Every pair of chunks meets once.
+    """
+    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    lines = members.join(mixed, "band", "left_semi").join(texts, "key").withColumn("chunk", F.pmod(F.xxhash64("key", F.lit(3)), F.col("chunks")))
+    left = lines.select(
+        "band", F.col("chunk").alias("low"), F.explode(F.sequence("chunk", F.col("chunks") - 1)).alias("high"),
+        F.col("key").alias("a"), F.col("root").alias("id"), "line",
+    )
+    right = lines.select(
+        "band", F.explode(F.sequence(F.lit(0).cast("long"), "chunk")).alias("low"), F.col("chunk").alias("high"),
+        F.col("key").alias("b"), "root", "line",
     )
-    return components(linked, "key", "leader").select(F.col("id").alias("key"), F.col("root").alias("group"))
+    # Lines travel as text, which is much smaller than their sets.
+    meeting = ["band", "low", "high"]
+    left = left.repartition(*meeting).select(*meeting, "a", "id", shingle_set(F.col("line")).alias("a_set"))
+    right = right.repartition(*meeting).select(*meeting, "b", "root", shingle_set(F.col("line")).alias("b_set"))
+    apart = (F.col("id") != F.col("root")) & ((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
+    similar = _similar(F.col("a_set"), F.col("b_set"), threshold)
+    return left.join(right, meeting).where(apart & similar).select("id", "root").distinct()
 
 
 def dedupe_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+from lakekit.llm import lines
 from lakekit.llm.components import components
 from lakekit.llm.lines import SHINGLE, dedupe_lines
 
@@ -76,6 +77,20 @@ def test_lines_that_differ_late_in_a_long_word_stay(table):
     assert sorted(r["text"] for r in dedupe_lines(docs).collect()) == lines
 
 
+def test_each_line_of_a_large_family_finds_its_partner(table, monkeypatch):
+    """Made-up lines of one template: each is similar to one other line and to no third."""
+    monkeypatch.setattr(lines, "CHUNK", 16)
+    rng = random.Random(6)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    template, docs = word(170), []
+    for i in range(150):
+        own = word(36)
+        docs += [(2 * i, f"{template}{own}{word(8)}"), (2 * i + 1, f"{template}{own}{word(8)}")]
+    expected = {i for i, text in brute(docs) if text}
+    got = {r["doc_id"] for r in dedupe_lines(table(docs, "doc_id long, text string")).where("lines_removed = 0").collect()}
+    assert len(expected) == 150 and expected <= got and len(got) <= 152  # banding may miss a link
+
+
 def test_empty_table(table):
     assert dedupe_lines(table([], "doc_id long, text string")).count() == 0
 
