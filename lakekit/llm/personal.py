@@ -227,7 +227,7 @@ def _find(weights: np.ndarray | None, certain: float):
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 spans = [(*s, True) for s in pattern_spans(text)]
-                if weights is not None and spans:
+                if weights is not None:
                     graph = Graph(text, [s[:3] for s in spans])
                     if any(n[0] == NONE for n in graph.nodes):
                         for (kind, start, end), p in zip(graph.nodes, graph.marginals(weights)):

@@ -55,6 +55,15 @@ def test_repeated_numbers_are_found_without_their_signs(table):
         assert got[i] == sorted(got[i], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
+def test_unusual_forms_are_found_without_a_usual_one(table):
+    docs = [made_up(i)[0] if i % 2 else f"Write to {made_up(i)[2]} about order {10**8 + i}." for i in range(400)]
+    weights = fit_field(table(list(enumerate(docs)), "doc_id long, text string"))
+    text = "Write to bob (at) example (dot) com today."
+    got = found(find_personal_data(table([(1, text), (2, f"{text} See 10.0.0.7.")], "doc_id long, text string"), weights))
+    assert [(k, text[s:e], usual) for k, s, e, usual in got[1]] == [("email", "bob (at) example (dot) com", False)]
+    assert got[1][0] in got[2]
+
+
 def test_nothing_to_learn_from(table):
     docs = table([(1, "no numbers"), (2, None)], "doc_id long, text string")
     assert fit_field(docs) is None and fit_field(docs.limit(0)) is None
