@@ -4,9 +4,10 @@ Emails, IP addresses, card and phone numbers in their usual form are found by pa
 The same number often appears again in the same document without the sign that gave it
 away: a phone number without its plus, an address spelled with "(at)".  Every pattern
 match and every string that only looks like one is a node of a random field.  Neighbours
-in the text are linked, and so are distant nodes with the same digits or letters.
-Messages pass along the links until the labels of a document agree, and strings that end
-up as personal data with high probability are reported too.
+in the text are linked, and so are distant nodes with the same digits or letters: each
+with the one before it and with a pattern match.  Messages pass along the links until
+the labels of a document agree, and strings that end up as personal data with high
+probability are reported too.
 
 The weights come from the pattern matches themselves, seen without the characters that
 gave them away (pseudo-likelihood), so no labelled data is needed.
@@ -45,7 +46,8 @@ SHARED_DIGITS = 7
 NEAR = 200
 CONTEXTS = 32
 FEATURES = 11 + CONTEXTS + 2 * (NONE + 1)
-ROUNDS, DAMPING = 12, 0.3
+# Messages have settled when none changes by more than this.
+SETTLED, DAMPING = 1e-4, 0.3
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -100,14 +102,18 @@ class Graph:
     def __init__(self, text: str, known: list[Span]):
         self.nodes = sorted(known + _candidates(text, known), key=lambda n: n[1:])
         self.features = np.array([self._features(text, *n) for n in self.nodes])
-        chain, skip, seen = [], [], {}
+        same, chain, skip = {}, [], []
         for i, (_, start, end) in enumerate(self.nodes):
             if i and start - self.nodes[i - 1][2] <= NEAR:
                 chain.append((i - 1, i))
-            key = self._key(text[start:end])
-            if key in seen:
-                skip.append((seen[key], i))
-            seen[key] = i
+            same.setdefault(self._key(text[start:end]), []).append(i)
+        for repeats in same.values():
+            pairs, known_of = set(zip(repeats, repeats[1:])), {}
+            for i in repeats:
+                if self.nodes[i][0] != NONE:
+                    known_of.setdefault(self.nodes[i][0], i)
+            pairs |= {(min(i, k), max(i, k)) for i in repeats if self.nodes[i][0] == NONE for k in known_of.values()}
+            skip += sorted(pairs)
         self.links = [np.array(x, int).reshape(-1, 2) for x in (chain, skip)]
 
     @staticmethod
@@ -164,14 +170,18 @@ class Graph:
         source, target, between = np.array(source), np.array(target), np.array(between)
         back = np.arange(len(source)) ^ 1
         messages = np.zeros((len(source), NONE + 1))
-        for _ in range(ROUNDS):
+        # A label crosses the document in as many rounds as it has nodes.
+        for _ in range(len(self.nodes) + 100):
             belief = own.copy()
             np.add.at(belief, target, messages)
             out = (belief[source] - messages[back])[:, :, None] + between
             top = out.max(axis=1, keepdims=True)
             out = np.log(np.exp(out - top).sum(axis=1)) + top[:, 0]
             out -= out.max(axis=1, keepdims=True)
+            change = np.abs(out - messages).max()
             messages = DAMPING * messages + (1 - DAMPING) * out
+            if change < SETTLED:
+                break
         belief = own.copy()
         np.add.at(belief, target, messages)
         return _softmax(belief)

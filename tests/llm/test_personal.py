@@ -6,7 +6,7 @@ All names, addresses and numbers are made up.
 import random
 import re
 
-from lakekit.llm.personal import KINDS, find_personal_data, fit_field, luhn, pattern_spans
+from lakekit.llm.personal import KINDS, Graph, find_personal_data, fit_field, luhn, pattern_spans
 
 
 def plain_spans(text):
@@ -64,6 +64,17 @@ def test_unusual_forms_are_found_without_a_usual_one(table):
     assert got[1][0] in got[2]
 
 
+def test_every_repeat_hears_of_a_known_number(table):
+    weights = fit_field(table([(i, made_up(i)[0]) for i in range(400)], "doc_id long, text string"))
+    text = "Call +1 555 123 4567." + f"{' and so on' * 30} ring 1 555 123 4567" * 30
+
+    def odds(text):
+        phone = Graph(text, pattern_spans(text)).marginals(weights)[1:, KINDS.index("phone")]
+        return phone / (1 - phone)
+
+    assert (odds(text) > 1.5 * odds(text.replace("+", ""))).all()
+
+
 def test_nothing_to_learn_from(table):
     docs = table([(1, "no numbers"), (2, None)], "doc_id long, text string")
     assert fit_field(docs) is None and fit_field(docs.limit(0)) is None
