@@ -6,8 +6,9 @@ repeated, with text slots between the tags.  It starts as a single page and take
 others one by one; blocks that do not match become optional, neighbours that match each
 other become one repeated element, and differing texts become slots.
 
-The wrapper then tells template from content: a slot with the same text on every page
-belongs to the template, and the part of the page whose slots hold most of the varying
+The wrapper then tells template from content: outside article and main elements, a slot
+with the same text on every page belongs to the template once the host has enough
+different pages; copies of a page say nothing about that.  The part of the page whose slots hold most of the varying
 text outside links is the article when no tag says so.  Parts that tags or names mark as
 menus, headers, footers, sidebars, notices, adverts, forms or comments are left out.
 
@@ -52,7 +53,7 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th"
         "tbody": ("td", "th", "tr", "thead")}
 # Longest run of neighbouring elements that is recognised as repeated.
 PERIOD = 6
-# Pages a slot must repeat on before its text counts as template.
+# Different pages a slot must repeat on before its text counts as template.
 TEMPLATE_PAGES = 10
 # Share of the varying text that keeps the search for the article inside one element.
 ARTICLE_SHARE = 0.6
@@ -208,14 +209,29 @@ def _varying(element: list) -> int:
     return sum(map(_varying, element[4]))
 
 
-def extract(page: Block, wrapper: list) -> str:
-    """The article of a page: its blocks joined by line feeds."""
+def content_hash(block: Block) -> int:
+    """Equal for pages with the same text outside silent parts."""
+    def texts(at: Block) -> Iterator[str]:
+        for part in at.parts:
+            if isinstance(part, str):
+                yield part
+            elif not part.silent:
+                yield from texts(part)
+
+    return zlib.crc32("\n".join(texts(block)).encode("utf-8", "replace"))
+
+
+def extract(page: Block, wrapper: list, different: int) -> str:
+    """The article of a page: its blocks joined by line feeds.
+
+    ``different`` is the number of different pages of the host, as far as ``TEMPLATE_PAGES``.
+    """
     articles = _outermost(page)
     if articles:
         out: list[str] = []
         for block, element in _paired(page, wrapper):
             if any(block is a for a in articles):
-                _collect(block, element, wrapper[1], out)
+                _collect(block, element, None, out)
         return "\n".join(out)
     block, element = page, wrapper
     while element:
@@ -228,7 +244,7 @@ def extract(page: Block, wrapper: list) -> str:
             break
         block, element = best
     out = []
-    _collect(block, element, wrapper[1], out)
+    _collect(block, element, wrapper[1] if different >= TEMPLATE_PAGES else None, out)
     return "\n".join(out)
 
 
@@ -266,30 +282,39 @@ def _paired(block: Block, element: list | None) -> Iterator[tuple[Block, list |
                 yield from _paired(part, match)
 
 
-def _collect(block: Block, element: list | None, pages: int, out: list[str]) -> None:
+def _collect(block: Block, element: list | None, pages: int | None, out: list[str]) -> None:
+    """Add the texts of a block, without those that are the same on all ``pages`` if that is given."""
     for part, match in _matches(block, element):
         if isinstance(part, Block):
             if not part.silent and not (part.key == "header" and block.key == "body"):
                 _collect(part, match, pages, out)
-        elif not (match and match[4] and match[1] >= max(TEMPLATE_PAGES, pages) and not match[2]):
+        elif not (pages and match and match[4] and match[1] >= pages and not match[2]):
             out.append(part)
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One wrapper per host from all pages of a task."""
+    """One wrapper per host from all pages of a task, and hashes of a few different pages."""
     wrappers: dict[str, list] = {}
+    hashes: dict[str, set[int]] = {}
     for batch in batches:
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
-            wrappers[host] = merged(wrappers.get(host), wrapper_of(read_page(html.as_py())))
+            page = read_page(html.as_py())
+            wrappers[host] = merged(wrappers.get(host), wrapper_of(page))
+            if len(seen := hashes.setdefault(host, set())) < TEMPLATE_PAGES:
+                seen.add(content_hash(page))
     if wrappers:
-        yield pa.record_batch([pa.array(list(wrappers)), pa.array([json.dumps(w) for w in wrappers.values()])], names=["host", "wrapper"])
+        yield pa.record_batch(
+            [pa.array(list(wrappers)), pa.array([json.dumps(w) for w in wrappers.values()]), pa.array([list(h) for h in hashes.values()], pa.list_(pa.int64()))],
+            names=["host", "wrapper", "hashes"],
+        )
 
 
 def _merge(group: pd.DataFrame) -> pd.DataFrame:
     wrapper = None
     for text in sorted(group["wrapper"]):
         wrapper = merged(wrapper, json.loads(text))
-    return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(wrapper)]})
+    different = min(TEMPLATE_PAGES, len({h for hashes in group["hashes"] for h in hashes}))
+    return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(wrapper)], "different": [different]})
 
 
 def _host(url: str):
@@ -297,9 +322,14 @@ def _host(url: str):
 
 
 def fit_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One wrapper per host: ``host`` and ``wrapper`` (JSON).  Pages without a host share one."""
+    """One wrapper per host: ``host``, ``wrapper`` (JSON) and ``different``, its number of different pages up to ``TEMPLATE_PAGES``.
+
+    Pages without a host share one.
+    """
     rows = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
-    return rows.mapInArrow(_fold, "host string, wrapper string").groupBy("host").applyInPandas(_merge, "host string, wrapper string")
+    return rows.mapInArrow(_fold, "host string, wrapper string, hashes array<long>").groupBy("host").applyInPandas(
+        _merge, "host string, wrapper string, different long"
+    )
 
 
 _parsed = lru_cache(maxsize=256)(json.loads)
@@ -307,7 +337,8 @@ _parsed = lru_cache(maxsize=256)(json.loads)
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [extract(read_page(h.as_py()), _parsed(w.as_py())) for h, w in zip(batch.column("html"), batch.column("wrapper"))]
+        rows = zip(batch.column("html"), batch.column("wrapper"), batch.column("different").to_pylist())
+        texts = [extract(read_page(html.as_py()), _parsed(wrapper.as_py()), different) for html, wrapper, different in rows]
         yield pa.record_batch([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
 
@@ -321,7 +352,7 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     wrappers = store(fit_wrappers(pages, url_col, html_col), "page-wrappers").withColumnRenamed("host", "_host")
     id_type, url_type = pages.schema[id_col].dataType.simpleString(), pages.schema[url_col].dataType.simpleString()
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), _host(url_col).alias("host"))
-    joined = rows.join(wrappers, F.col("host") == F.col("_host")).select("id", "url", "html", "wrapper")
+    joined = rows.join(wrappers, F.col("host") == F.col("_host")).select("id", "url", "html", "wrapper", "different")
     return joined.mapInArrow(_apply, f"id {id_type}, url {url_type}, text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text"
     )

@@ -31,6 +31,15 @@ def test_template_text_goes_and_rare_text_stays(table):
     assert got[5] == "Story number 5" and got[3] == "Late edition\nStory number 3"
 
 
+def test_copies_and_fixed_headings_keep_their_text(table):
+    page = "<body><{0}><h1>The headline</h1><p>The only paragraph.</p></{0}></body>"
+    rows = [(100 * k + i, f"http://{tag}.example/{i}", page.format(tag)) for k, tag in enumerate(("article", "main", "div")) for i in range(15)]
+    rows += [(1000 + i, "http://e.example/", f"<body><p>All rights</p><article><h2>Summary</h2><p>Story {i}</p></article></body>") for i in range(15)]
+    got = texts(table, rows)
+    assert {got[i] for i in got if i < 1000} == {"The headline\nThe only paragraph."}
+    assert all(got[1000 + i] == f"Summary\nStory {i}" for i in range(15))
+
+
 def test_odd_pages(table):
     long = "<p>" + "word " * 60000
     rows = [(1, None, None), (2, "not a url", ""), (3, None, "plain &lt;text&gt;"), (4, "http://d.example", long), (None, None, "<p"), (5, "x", "</p></div><p>a<p>b")]
