@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-Any long run of key-like characters is a candidate.  What tells a credential from a long
+Any long run of key-like characters is a candidate, and so is a shorter value assigned to
+a name that announces a credential, such as a password.  What tells a credential from a long
 word, a card number or a file name is how its characters alternate, how much of it is made
 of known words, where it was found and which words stand around it.  A random forest
 learns this from labelled findings.
@@ -20,31 +21,46 @@ from pyspark.sql import functions as F
 
 from lakekit.session import store
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 # Characters kept on either side of a candidate.
 AROUND = 60
 # Words that announce a credential, and words that announce a placeholder.
 ANNOUNCING = "token|secret|password|passwd|pwd|apikey|api_key|key|auth|credential|bearer|private"
 HARMLESS = "example|sample|test|dummy|fake|placeholder|fixture|checksum|commit|hash|sha"
+# A value of at least six characters right after an announcing name and a sign of assignment.
+ASSIGNED = (
+    r"(?<=[=:\s\"'`])(?<=[=:]\s{0,2}[\"'`]?)"
+    rf"(?<=(?i:{ANNOUNCING})[A-Za-z0-9_-]{{0,16}}[\"'`]?\s{{0,2}}[=:]\s{{0,2}}[\"'`]?)"
+    r"[^\s\"'`]{5,}[^\s\"'`,;.)]"
+)
+# Forms that services give to their keys and tokens.
+KNOWN_FORM = (
+    r"^(A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|xox[abeprs]-[\w-]{10,}"
+    r"|AIza[\w-]{35}|[prs]k[-_](live_|test_|proj-|ant-)?[\w-]{20,}|npm_[A-Za-z0-9]{30,}|hf_[A-Za-z0-9]{30,}|eyJ[\w-]{15,}.*)$"
+)
 WORD_BUCKETS = 16
 
 FEATURES = (
     "length", "digits", "capitals", "vowels", "distinct", "switches", "known_words",
-    "announced", "harmless", "assigned", "quoted", "harmless_path", "path_depth",
+    "known_form", "announced", "harmless", "assigned", "quoted", "harmless_path", "path_depth",
     *(f"word_{i}" for i in range(WORD_BUCKETS)),
 )
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per candidate of each whole text: ``id``, ``path``, ``nth``, ``candidate``, ``before`` and ``after``."""
+    pattern = f"{ASSIGNED}|{CANDIDATE}"
+    # What stands before a candidate may be another one, such as a long name.
+    earlier = F.concat(F.array(F.lit("")), F.slice("found", 1, F.size("found") - 1))
     found = F.arrays_zip(
-        F.col("found").alias("candidate"), F.slice("gaps", 1, F.size("found")).alias("before"),
+        F.col("found").alias("candidate"),
+        F.zip_with(earlier, F.slice("gaps", 1, F.size("found")), lambda name, gap: F.concat(F.right(name, F.lit(AROUND)), gap)).alias("before"),
         F.slice("gaps", 2, F.size("found")).alias("after"),
     )
     return (
         docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), F.col(text_col).alias("text"))
-        .where(F.col("text").rlike(CANDIDATE))
-        .select("id", "path", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split("text", CANDIDATE, -1).alias("gaps"))
+        .where(F.col("text").rlike(pattern))
+        .select("id", "path", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("found"), F.split("text", pattern, -1).alias("gaps"))
         .select("id", "path", F.posexplode(found).alias("nth", "at"))
         .select(
             "id", "path", "nth", "at.candidate", F.right("at.before", F.lit(AROUND)).alias("before"),
@@ -87,6 +103,7 @@ def describe(found: DataFrame, words: DataFrame) -> DataFrame:
         "distinct": _share(F.size(F.array_distinct(F.split(text, ""))), size),
         "switches": _share(count("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]"), size),
         "known_words": _share(F.coalesce("letters", F.lit(0)), size),
+        "known_form": text.rlike(KNOWN_FORM),
         "announced": near.rlike(f"({ANNOUNCING})[^a-z]*$"),
         "harmless": F.concat(near, F.lit(" "), F.lower("after")).rlike(rf"\b({HARMLESS})\b"),
         "assigned": near.rlike(r"[=:]\s*[\"'`]?$"),
