@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.llm import pieces
 from lakekit.llm.contamination import benchmark_overlaps
 from lakekit.llm.jaccard import ngram_links
 from lakekit.llm.lines import dedupe_lines
@@ -81,3 +84,15 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     kinds = F.transform(usual, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(written(usual), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def piece_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of the ids of every document, and a digest of the text they decode to.
+
+    The vocabulary is a file in ``tokenizers``, by default the folder named in TOKENIZER_DIR.
+    """
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return pieces.decode(pieces.encode(docs, model), model).select(
+        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    )
