@@ -7,11 +7,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from lakekit.session import build_session
-
-
-def data_root(scale: str) -> str:
-    """Folder of one scale of the test tables, under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from oracle import data_root
 
 
 @pytest.fixture(scope="session")

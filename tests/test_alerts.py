@@ -1,8 +1,7 @@
 import pytest
 
-from conftest import data_root
 from lakekit.plans import alerts, alerts_sql
-from oracle import assert_same, duck
+from oracle import assert_same, data_root, duck
 
 CASES = [
     (alerts.root_cause_report, alerts_sql.ROOT_CAUSE_REPORT_SQL),

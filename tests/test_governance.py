@@ -1,9 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from lakekit.plans import governance, governance_sql
-from oracle import assert_same, duck
+from oracle import assert_same, data_root, duck
 
 CASES = [
     (governance.column_tags, governance_sql.COLUMN_TAGS_SQL),

@@ -1,8 +1,7 @@
 import pytest
 
-from conftest import data_root
 from lakekit.plans import governed, governed_sql, jobs
-from oracle import assert_same, duck
+from oracle import assert_same, data_root, duck
 
 CASES = [
     (jobs.governed_feeds_load, governed_sql.GOVERNED_FEEDS_LOAD_SQL),

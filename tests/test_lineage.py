@@ -1,8 +1,7 @@
 import pytest
 
-from conftest import data_root
 from lakekit.plans import lineage, lineage_sql
-from oracle import assert_same, duck
+from oracle import assert_same, data_root, duck
 
 CASES = [
     (lineage.lineage_registration, lineage_sql.LINEAGE_REGISTRATION_SQL),

@@ -1,8 +1,7 @@
 import pytest
 
-from conftest import data_root
 from lakekit.plans import operations, operations_sql
-from oracle import assert_same, duck
+from oracle import assert_same, data_root, duck
 
 CASES = [
     (operations.run_metrics, operations_sql.RUN_METRICS_SQL),

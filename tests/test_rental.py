@@ -1,8 +1,7 @@
 import pytest
 
-from conftest import data_root
 from lakekit.plans import rental, rental_sql
-from oracle import assert_same, duck
+from oracle import assert_same, data_root, duck
 
 CASES = [
     (rental.rental_dimension_cuts, rental_sql.RENTAL_DIMENSION_CUTS_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from lakekit.plans import sales, sales_sql
-from oracle import assert_same, duck
+from oracle import assert_same, data_root, duck
 
 CASES = [
     (sales.repeated_key_report, sales_sql.REPEATED_KEY_REPORT_SQL),
@@ -33,16 +33,12 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, scale, query, sql):
-    from conftest import data_root
-
     root = data_root(scale)
     assert_same(query(spark, root), duck(root), sql)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_distinct_within_five_percent(spark, scale):
-    from conftest import data_root
-
     root = data_root(scale)
     got = {r.sale_date: r for r in sales.sales_daily_approx_distinct(spark, root).collect()}
     exact = duck(root).execute(sales_sql.SALES_DAILY_EXACT_DISTINCT_SQL).fetchall()
