@@ -16,6 +16,7 @@ from lakekit.llm.neighbours import nearest
 from lakekit.llm.perplexity import fit, score
 from lakekit.llm.personal import KINDS, find_personal_data, fit_field
 from lakekit.llm.quality import fit_rules, labelled_statistics, text_statistics
+from lakekit.llm.resampling import draw_like
 from lakekit.llm.text import fold_of
 from lakekit.llm.webpage import extract_articles
 from lakekit.session import store
@@ -96,3 +97,8 @@ def piece_tokens(spark: SparkSession, root: str, tokenizers: str | None = None)
     return pieces.decode(pieces.encode(docs, model), model).select(
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )
+
+
+def target_draw(spark: SparkSession, root: str) -> DataFrame:
+    """A draw of a tenth of the documents whose words are distributed as in the benchmark texts."""
+    return draw_like(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
