@@ -16,6 +16,7 @@ from lakekit.llm.neighbours import nearest
 from lakekit.llm.perplexity import fit, score
 from lakekit.llm.personal import KINDS, find_personal_data, fit_field
 from lakekit.llm.quality import fit_rules, labelled_statistics, text_statistics
+from lakekit.llm.ranking import search
 from lakekit.llm.resampling import draw_like
 from lakekit.llm.text import fold_of
 from lakekit.llm.webpage import extract_articles
@@ -102,3 +103,8 @@ def piece_tokens(spark: SparkSession, root: str, tokenizers: str | None = None)
 def target_draw(spark: SparkSession, root: str) -> DataFrame:
     """A draw of a tenth of the documents whose words are distributed as in the benchmark texts."""
     return draw_like(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
