@@ -452,3 +452,35 @@ def operations_kpis(runs: DataFrame, health: DataFrame, events: DataFrame) -> Da
         F.coalesce("incidents_opened", zero).alias("incidents_opened"),
         F.coalesce("alerts_raised", zero).alias("alerts_raised"),
     )
+
+
+def report_by_period(runs: DataFrame) -> DataFrame:
+    """Run figures per day, week, month and in total, for every pipeline and for all together.
+
+    Runs are added up once, per pipeline and UTC day.  Every longer period and the whole
+    platform (NULL ``pipeline_name``) come from those sums in one set of groupings, so the
+    figures agree, and means are of runs, never of means.
+    """
+    sums = {
+        "total_runs": F.count(F.lit(1)), "successful_runs": F.count_if(F.col("status") == SUCCESS),
+        "failed_runs": F.count_if(F.col("status") == FAILED_STATUS), "_met": F.count_if(_strict_sla_met()),
+    }
+    for c in ("recovery_minutes", "acknowledgement_minutes"):
+        sums |= {f"_{c}": F.sum(exact_decimal(c)), f"_n_{c}": F.count(c)}
+    day = F.col("day")
+    periods = {"DAILY": day, "WEEKLY": F.trunc("day", "week"), "MONTHLY": F.trunc("day", "month"), "TOTAL": F.lit(None).cast("date")}
+    daily = runs.groupBy("pipeline_name", utc_date("start_time").alias("day")).agg(*[v.alias(k) for k, v in sums.items()])
+    placed = daily.select("*", F.inline(F.array(*[F.struct(F.lit(k).alias("period_type"), v.alias("period_start")) for k, v in periods.items()])))
+    period = [F.col("period_type"), F.col("period_start")]
+    grouped = placed.groupingSets([[*period, F.col("pipeline_name")], period], *period, F.col("pipeline_name")).agg(*[F.sum(k).alias(k) for k in sums])
+
+    def mean(c: str) -> Column:
+        return F.when(F.col(f"_n_{c}") == 0, F.lit(0).cast("decimal(12,2)")).otherwise(
+            round_half_up(F.col(f"_{c}") / F.col(f"_n_{c}").cast("decimal(20,0)"), 2, 12)
+        )
+
+    return grouped.select(
+        *period, "pipeline_name", "total_runs", "successful_runs", "failed_runs",
+        percent("successful_runs", "total_runs", 2, 7).alias("availability"), percent("_met", "total_runs", 2, 7).alias("sla_compliance"),
+        mean("recovery_minutes").alias("mttr_minutes"), mean("acknowledgement_minutes").alias("mtta_minutes"),
+    )

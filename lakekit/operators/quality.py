@@ -112,22 +112,41 @@ def check_primary_key(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def sales_rules(as_of: date | str) -> dict[str, Column]:
+    """The conditions under which a silver sale breaks a rule, by the name of their count."""
+    return {
+        "quantity_violations": F.col("quantity") < 1,
+        "price_violations": (F.col("price") < 0.01) | (F.col("price") > 100000),
+        "amount_violations": F.col("sales_amount") != line_amount(),
+        "future_date_violations": F.col("sale_date") > date_lit(as_of),
+    }
+
+
 def check_business_rules(silver: DataFrame, as_of: date | str) -> DataFrame:
     """Counts of sales-rule violations; NULL never violates, a row may count twice."""
-    agg = silver.agg(
-        F.count_if(F.col("quantity") < 1).alias("quantity_violations"),
-        F.count_if((F.col("price") < 0.01) | (F.col("price") > 100000)).alias("price_violations"),
-        F.count_if(F.col("sales_amount") != line_amount()).alias("amount_violations"),
-        F.count_if(F.col("sale_date") > date_lit(as_of)).alias("future_date_violations"),
+    rules = sales_rules(as_of)
+    agg = silver.agg(*[F.count_if(broken).alias(name) for name, broken in rules.items()])
+    return agg.select("*", sum(map(F.col, rules), F.lit(0)).cast("bigint").alias("total_violations")).withColumn(
+        "status", _status(F.col("total_violations") > 0)
     )
-    total = (
-        F.col("quantity_violations")
-        + F.col("price_violations")
-        + F.col("amount_violations")
-        + F.col("future_date_violations")
+
+
+def check_table(df: DataFrame, key: str, rules: dict[str, Column], required: list[str]) -> DataFrame:
+    """Several checks in one pass: a row with ``rows``, ``repeated_keys``, ``violations`` and ``columns_with_nulls``.
+
+    Every key is counted together with its broken ``rules`` and its NULLs in ``required``
+    columns, so the table is read and shuffled once, however many checks there are.
+    """
+    nulls = [f"_null{i}" for i in range(len(required))]
+    by_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(broken).alias(name) for name, broken in rules.items()],
+        *[F.count_if(F.col(c).isNull()).alias(name) for c, name in zip(required, nulls)],
     )
-    return agg.select("*", total.alias("total_violations")).withColumn(
-        "status", _status(F.col("total_violations") > 0)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return by_key.agg(
+        total("_rows").alias("rows"), F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
+        sum(map(total, rules), F.lit(0)).alias("violations"),
+        sum(((total(c) > 0).cast("int") for c in nulls), F.lit(0)).alias("columns_with_nulls"),
     )
 
 

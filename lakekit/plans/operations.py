@@ -76,3 +76,7 @@ def top_sla_violators(spark: SparkSession, root: str) -> DataFrame:
 def operations_dashboard(spark: SparkSession, root: str) -> DataFrame:
     r = runs(spark, root)
     return ops.operations_kpis(r, ops.weighted_health(r), read_table(spark, root, "ops_events"))
+
+
+def run_report_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return ops.report_by_period(runs(spark, root))

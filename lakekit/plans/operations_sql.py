@@ -285,3 +285,19 @@ SELECT COALESCE(rd.day, ev.day) AS day,
        COALESCE(ev.alerts_raised, 0)::BIGINT AS alerts_raised
 FROM rd FULL OUTER JOIN ev ON rd.day = ev.day
 """
+
+RUN_REPORT_BY_PERIOD_SQL = f"""
+WITH {RUNS_CTE},
+r AS (SELECT *, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day,
+             (dur_us IS NOT NULL AND sla_minutes IS NOT NULL AND {_EXACT_MIN} <= sla_minutes) AS met FROM runs),
+p AS (SELECT *, 'DAILY' AS period_type, day AS period_start FROM r
+      UNION ALL SELECT *, 'WEEKLY', DATE_TRUNC('week', day)::DATE FROM r
+      UNION ALL SELECT *, 'MONTHLY', DATE_TRUNC('month', day)::DATE FROM r
+      UNION ALL SELECT *, 'TOTAL', NULL FROM r)
+SELECT period_type, period_start, pipeline_name, COUNT(*) AS total_runs, COUNT(*) FILTER (WHERE status = 'SUCCESS') AS successful_runs,
+       COUNT(*) FILTER (WHERE status = 'FAILED') AS failed_runs,
+       CAST({half_up_ratio("COUNT(*) FILTER (WHERE status = 'SUCCESS') * 100", 'COUNT(*)')} AS DECIMAL(7,2)) AS availability,
+       CAST({half_up_ratio("COUNT(*) FILTER (WHERE met) * 100", 'COUNT(*)')} AS DECIMAL(7,2)) AS sla_compliance,
+       {_mean_sql('recovery_minutes')} AS mttr_minutes, {_mean_sql('acknowledgement_minutes')} AS mtta_minutes
+FROM p GROUP BY GROUPING SETS ((period_type, period_start, pipeline_name), (period_type, period_start))
+"""

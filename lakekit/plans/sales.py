@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import record_hash, std_upper, ts_lit
@@ -18,6 +18,8 @@ from lakekit.operators import quality
 from lakekit.operators import sales as ops
 from lakekit.operators.incremental import merge_on_change, upsert_by_key
 from lakekit.operators.layers import layer_audit
+from lakekit.operators.partitions import merge_partitions, write_by_partition
+from lakekit.operators.reach import daily_reach, rolling_reach
 from lakekit.sources.files import cluster_rewrite, partitioned_write, report_export
 from lakekit.sources.folders import children, exists
 from lakekit.sources.tables import read_table, table_path
@@ -176,61 +178,36 @@ def nightly_validation_suite(spark: SparkSession, root: str, stop_on_failure: bo
                              silver: DataFrame | None = None, bronze: DataFrame | None = None) -> DataFrame:
     """Run the nightly checks in their fixed order and return one row per check run.
 
-    Critical checks (file, schema, duplicate, business, reconciliation) run in
+    Critical checks (file, schema, duplicate, business, reconciliation) count in
     order; with ``stop_on_failure`` the first FAILED one ends the critical
-    part.  The NULL check always runs last and never stops the run.  Each
-    check is one Spark job whose one-row result is read back; only those
-    results, not the data, pass through the Spark driver.
+    part.  The NULL check always comes last and never stops the run.  All checks of
+    silver share one pass over it; only single-row results pass through the Spark driver.
 
     ``silver`` and ``bronze`` are the written tables to check; without them both are
     built from the landing rows.
     """
-    # Silver is computed once and stored; the checks below read the stored copy.
-    if silver is None:
-        silver = store(silver_sales(spark, root), "nightly_silver")
-    if bronze is None:
-        bronze = bronze_sales(spark, root)
+    silver = silver_sales(spark, root) if silver is None else silver
+    bronze = bronze_sales(spark, root) if bronze is None else bronze
+    found = quality.check_table(silver, "sale_id", quality.sales_rules(AS_OF), ops.SALES_VALUE_COLUMNS).first()
 
-    def file_check():
-        r = landing_file_check(spark, root)
-        return r.agg(F.count_if(F.col("status") == quality.FAILED).alias("failed"))
-
-    def schema():
-        r = schema_check(spark, root)
-        return r.agg(F.count_if(quality.schema_failures(r)).alias("failed"))
-
-    def duplicate():
-        summary, _ = quality.check_duplicates(silver, ["sale_id"], 0.0)
-        return summary.select(F.col("duplicate_keys").alias("failed"), "status")
-
-    def business():
-        r = quality.check_business_rules(silver, AS_OF)
-        return r.select(F.col("total_violations").alias("failed"), "status")
-
-    def reconciliation():
-        r = quality.reconcile_counts(_count(bronze), _count(silver), "BRONZE_TO_SILVER")
-        return r.select(F.abs("loss").alias("failed"), "status")
-
-    def nulls():
-        r = quality.check_nulls(silver, quality.sales_null_thresholds())
-        return r.agg(F.count_if(F.col("status") == quality.FAILED).alias("failed"))
+    def failures(report: DataFrame, failed: Column) -> int:
+        return report.agg(F.count_if(failed)).first()[0]
 
     critical = [
-        (1, "FILE", file_check),
-        (2, "SCHEMA", schema),
-        (3, "DUPLICATE", duplicate),
-        (4, "BUSINESS", business),
-        (5, "RECONCILIATION", reconciliation),
+        (1, "FILE", lambda: failures(landing_file_check(spark, root), F.col("status") == quality.FAILED)),
+        (2, "SCHEMA", lambda: failures(report := schema_check(spark, root), quality.schema_failures(report))),
+        (3, "DUPLICATE", lambda: found["repeated_keys"]),
+        (4, "BUSINESS", lambda: found["violations"]),
+        (5, "RECONCILIATION", lambda: abs(bronze.count() - found["rows"])),
     ]
     rows = []
     for order, name, check in critical:
-        failed = int(check().select("failed").first()[0] or 0)
-        status = quality.FAILED if failed > 0 else quality.PASSED
-        rows.append((order, name, status, failed))
-        if stop_on_failure and status == quality.FAILED:
+        failed = check()
+        rows.append((order, name, quality.FAILED if failed else quality.PASSED, failed))
+        if stop_on_failure and failed:
             break
-    failed = int(nulls().first()[0] or 0)
-    rows.append((6, "NULL", quality.FAILED if failed > 0 else quality.PASSED, failed))
+    failed = found["columns_with_nulls"]
+    rows.append((6, "NULL", quality.FAILED if failed else quality.PASSED, failed))
     return spark.createDataFrame(
         rows, "check_order int, validation_name string, status string, failed_records bigint"
     )
@@ -320,8 +297,9 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, run_id: str =
     written, rejected = (spark.read.parquet(f"{work}/{t}/{this_run}").count() for t in ("bronze_sales", "quarantine"))
     _audit(spark, work, run_id, "Bronze", started, written + rejected, written, rejected)
 
-    # Later runs are left out when an earlier one is repeated.
-    bronze = spark.read.parquet(f"{work}/bronze_sales").where(F.col("run_id").cast("string") <= run_id).select(*ops.RAW_SALES_COLUMNS)
+    # Later runs are left out when an earlier one is repeated.  Folders are compared by name, as a run id may look like a number.
+    runs = [f"{work}/bronze_sales/{name}" for name in children(spark, f"{work}/bronze_sales") if "run_id=" < name <= this_run]
+    bronze = spark.read.parquet(*runs).select(*ops.RAW_SALES_COLUMNS)
     silver = refresh_silver(spark, bronze, work, run_id)
     refresh_gold(spark, silver, work, run_id)
 
@@ -352,3 +330,34 @@ def sales_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Bronze sales as left by draining the landing rows as a stream."""
     paths = stream_bronze_split(spark, root, fresh_work_dir(spark, "sales_bronze"), PIPELINE_NAME)
     return spark.read.parquet(paths["bronze"]).drop("batch_id")
+
+
+# Sales that arrive from this instant on are the delivery of the closing week.
+CLOSING_WEEK_FROM = datetime(2026, 6, 24, tzinfo=timezone.utc)
+
+
+def sales_partition_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the closing week's delivery into silver stored by day, and report the days it rewrote."""
+    path, bronze = fresh_work_dir(spark, "silver_by_day"), bronze_sales(spark, root)
+    early = F.col("ingested_at") < ts_lit(CLOSING_WEEK_FROM)
+    write_by_partition(ops.silver_sales(bronze.where(early), AS_OF, RUN_TS), path, "sale_date", "sale_id")
+    batch = store(ops.silver_sales(bronze.where(~early), AS_OF, RUN_TS), "silver-delivery")
+    report = store(merge_partitions(spark, path, batch, "sale_id", "sale_date", ops.SALES_VALUE_COLUMNS), "merged-days")
+    revenue = spark.read.schema(batch.schema).parquet(path).join(F.broadcast(report.select("sale_date")), "sale_date").groupBy("sale_date").agg(
+        F.sum("sales_amount").alias("revenue")
+    )
+    return report.join(revenue, "sale_date", "left").select(
+        *report.columns, F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue_after")
+    )
+
+
+def refresh_reach(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
+    """Store the daily results of the days in ``silver``, and return the moving figures of all stored days."""
+    daily = daily_reach(silver)
+    write_by_partition(daily, path, "sale_date", "sale_rows")
+    return rolling_reach(spark.read.schema(daily.schema).parquet(path))
+
+
+def rolling_customer_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate customers of the last 28 days and of the month so far, for every day with sales."""
+    return refresh_reach(spark, silver_sales(spark, root), fresh_work_dir(spark, "daily_reach"))

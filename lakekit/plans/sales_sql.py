@@ -354,3 +354,40 @@ gold1 AS ({_DAILY.replace("FROM silver", "FROM silver1")}),
 gold2 AS ({_DAILY.replace("FROM silver", "FROM merged")})
 SELECT * FROM gold2 UNION ALL SELECT * FROM gold1 WHERE sale_date NOT IN (SELECT sale_date FROM gold2 WHERE sale_date IS NOT NULL)
 """
+
+
+def _silver_of(name: str, condition: str) -> str:
+    """Silver built from a part of the landing rows."""
+    return SILVER_SALES_CTE.replace("silver AS", f"{name} AS", 1).replace("WHERE rescued_data IS NULL", f"WHERE rescued_data IS NULL AND {condition}")
+
+
+SALES_PARTITION_MERGE_SQL = f"""
+WITH {_silver_of("old", "ingested_at < TIMESTAMPTZ '2026-06-24 00:00:00+00'")},
+{_silver_of("batch", "ingested_at >= TIMESTAMPTZ '2026-06-24 00:00:00+00'")},
+changes AS (
+  SELECT b.*, o.sale_id IS NOT NULL AS known, o.sale_date AS old_date FROM batch b LEFT JOIN old o USING (sale_id)
+  WHERE o.sale_id IS NULL OR (b.store_id, b.customer_id, b.product_id, b.sale_date, b.quantity, b.price)
+        IS DISTINCT FROM (o.store_id, o.customer_id, o.product_id, o.sale_date, o.quantity, o.price)),
+merged AS (
+  SELECT sale_date, sales_amount FROM old WHERE sale_id NOT IN (SELECT sale_id FROM changes)
+  UNION ALL SELECT sale_date, sales_amount FROM changes),
+days AS (
+  SELECT sale_date, COUNT(*) FILTER (WHERE e = 'in') AS rows_inserted, COUNT(*) FILTER (WHERE e = 'same') AS rows_updated,
+         COUNT(*) FILTER (WHERE e = 'out') AS rows_removed
+  FROM (SELECT sale_date, CASE WHEN known AND old_date = sale_date THEN 'same' ELSE 'in' END AS e FROM changes
+        UNION ALL SELECT old_date, 'out' FROM changes WHERE known AND old_date <> sale_date)
+  GROUP BY sale_date)
+SELECT sale_date, (SELECT COUNT(*) FROM old o WHERE o.sale_date = d.sale_date) AS rows_before, rows_inserted, rows_updated, rows_removed,
+       (SELECT COUNT(*) FROM merged m WHERE m.sale_date = d.sale_date) AS rows_after,
+       CAST(COALESCE((SELECT SUM(sales_amount) FROM merged m WHERE m.sale_date = d.sale_date), 0) AS DECIMAL(18,2)) AS revenue_after
+FROM days d
+"""
+
+# Exact figures that the estimates of the moving reach are held against.
+EXACT_CUSTOMER_REACH_SQL = f"""
+WITH {SILVER_SALES_CTE},
+days AS (SELECT DISTINCT sale_date AS day FROM silver)
+SELECT day, COUNT(*) FILTER (WHERE sale_date > day - 28), COUNT(DISTINCT customer_id) FILTER (WHERE sale_date > day - 28),
+       COUNT(DISTINCT customer_id) FILTER (WHERE sale_date >= DATE_TRUNC('month', day))
+FROM days JOIN silver ON sale_date <= day AND sale_date > day - 32 GROUP BY day
+"""

@@ -19,6 +19,7 @@ CASES = [
     (operations.sla_compliance, operations_sql.SLA_COMPLIANCE_SQL),
     (operations.sla_delay_buckets, operations_sql.SLA_DELAY_BUCKETS_SQL),
     (operations.top_sla_violators, operations_sql.TOP_SLA_VIOLATORS_SQL),
+    (operations.run_report_by_period, operations_sql.RUN_REPORT_BY_PERIOD_SQL),
     (operations.operations_dashboard, operations_sql.OPERATIONS_DASHBOARD_SQL),
 ]
 

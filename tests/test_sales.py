@@ -26,6 +26,7 @@ CASES = [
     (sales.sales_cluster_rewrite, sales_sql.SALES_CLUSTER_REWRITE_SQL),
     (sales.sales_bronze_ingest, sales_sql.SALES_BRONZE_INGEST_SQL),
     (sales.schema_check, sales_sql.SCHEMA_CHECK_SQL),
+    (sales.sales_partition_merge, sales_sql.SALES_PARTITION_MERGE_SQL),
     (sales.sales_nightly_validation, sales_sql.SALES_NIGHTLY_VALIDATION_SQL),
 ]
 
@@ -53,3 +54,28 @@ def test_approx_distinct_within_five_percent(spark, scale):
 def test_nightly_suite_runs_every_check_in_the_second_mode(spark, sf001):
     rows = sales.nightly_validation_suite(spark, sf001, stop_on_failure=False).collect()
     assert [r.check_order for r in rows] == [1, 2, 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_moving_reach_within_five_percent(spark, scale):
+    root = data_root(scale)
+    got = {r.sale_date: r for r in sales.rolling_customer_reach(spark, root).collect()}
+    exact = duck(root).execute(sales_sql.EXACT_CUSTOMER_REACH_SQL).fetchall()
+    assert len(got) == len(exact) > 100
+    for day, rows, recent, month in exact:
+        assert got[day].sale_rows_28_days == rows
+        assert abs(got[day].customers_28_days - recent) <= 0.05 * recent
+        assert abs(got[day].customers_month_to_date - month) <= 0.05 * month
+
+
+def test_reach_of_a_new_day_needs_no_old_sales(spark, sf001, tmp_path):
+    silver = sales.silver_sales(spark, sf001)
+    last = "sale_date = date'2026-06-30'"
+    sales.refresh_reach(spark, silver.where(f"NOT {last}"), str(tmp_path / "daily"))
+    added = sales.refresh_reach(spark, silver.where(last), str(tmp_path / "daily"))
+    assert sorted(map(tuple, added.collect())) == sorted(map(tuple, sales.rolling_customer_reach(spark, sf001).collect()))
+
+
+def test_run_ids_may_look_like_numbers(spark, sf001, tmp_path):
+    paths = sales.run_sales_medallion(spark, sf001, str(tmp_path / "work"), "001")
+    assert_same(spark.read.parquet(paths["gold"]), duck(sf001), sales_sql.DAILY_SALES_SUMMARY_SQL)
