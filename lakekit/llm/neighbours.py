@@ -5,7 +5,7 @@ keeps, for each direction, the projections in sorted order.  A query opens a win
 around its own projection in every sorted array and widens all windows in steps.  A
 vector found in enough of the windows has collided with the query and is verified: its
 inner product is computed on the original components.  Widening stops once the verified
-vectors are a given share of the block, which sets the recall.
+vectors are enough for the size of the block, which sets the recall.
 
 Largest inner products become smallest distances by one more component that gives
 every vector of a block the same length.  Blocks hold vectors of similar length, so one
@@ -29,8 +29,9 @@ BLOCK, QUERIES = 8192, 512
 PROJECTIONS, COLLISIONS = 64, 0.75
 # First half-width of the windows (in units of a vector's length) and its growth.
 WIDTH, GROWTH = 1.25, 1.08
-# A vector whose collisions are counted is verified until this share of a block is.
-VERIFIED = 0.06
+# Vectors of a block that are verified at least, in square roots of its size: a small
+# block needs a larger share of it for the same recall.
+VERIFIED = 9
 
 _PACKED = "ids array<long>, vectors binary, dimensions int"
 
@@ -123,7 +124,7 @@ def _search(k: int):
                 asked[:, :query_width] = np.frombuffer(queries).reshape(-1, query_width)
                 found = []
                 for query_id, query in zip(query_ids, asked):
-                    near = index.candidates(query, k + 1 + int(VERIFIED * len(ids)))
+                    near = index.candidates(query, k + 1 + int(VERIFIED * len(ids) ** 0.5))
                     near = near[names[near] != query_id]
                     scores = index.vectors[near] @ query
                     best = np.lexsort((names[near], -scores))[:k]

@@ -26,6 +26,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.llm.text import unit_hash
 from lakekit.session import store
 
 KINDS = ("email", "ip", "card", "phone")
@@ -213,7 +214,7 @@ def fit_field(docs: DataFrame, text_col: str = "text", max_docs: int = 20_000) -
     """
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
     count = docs.count()
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * min(1.0, max_docs / max(count, 1))))
+    chosen = texts.where(unit_hash(F.col("text")) < max_docs / max(count, 1))
     rows = store(chosen.mapInArrow(_rows, "label double, features array<double>"), "personal-rows")
     labels = {r[0] for r in rows.select("label").distinct().collect()}
     if len(labels) < 2 or NONE not in labels:

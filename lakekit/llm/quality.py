@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakekit.llm.text import WORD
+from lakekit.llm.text import WORD, unit_hash
 from lakekit.session import store
 
 # Statistics that rules may test; none depends on the language or the source.
@@ -136,7 +136,7 @@ def fit_rules(
         share = ((ones or 0) + 1) / (count + 2)
         return RuleEnsemble(float(_logit(share)))
     if count > max_rows:
-        known = known.where(F.pmod(F.xxhash64(F.lit(seed), *STATISTICS), F.lit(1_000_000)) < int(1e6 * max_rows / count))
+        known = known.where(unit_hash(F.lit(seed), *STATISTICS) < max_rows / count)
     rows = store(VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(known), "quality-rows")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=seed, featureSubsetStrategy="0.5").fit(rows)
     rules = sorted(tree_rules(forest.toDebugString))

@@ -19,6 +19,7 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.llm.text import unit_hash
 from lakekit.session import store
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -116,30 +117,34 @@ def describe(found: DataFrame, words: DataFrame) -> DataFrame:
     return found.join(pieces, F.col("candidate") == F.col("_candidate"), "left").select(*found.columns, features)
 
 
-def fit_forest(labelled: DataFrame, words: DataFrame, label_col: str = "is_secret", max_rows: int = 50_000, trees: int = 30, depth: int = 6) -> PipelineModel:
+def fit_forest(labelled: DataFrame, words: DataFrame, label_col: str = "is_secret", max_rows: int = 50_000, trees: int = 30, depth: int = 6) -> PipelineModel | float:
     """Learn from labelled findings, which have the columns of ``candidates`` and a 0/1 label.
 
     At most about ``max_rows`` of each label are used, chosen by hash.  NULL labels are left out.
+    With one kind of label there is nothing to tell apart: the result is then that label
+    for all candidates, and 0 without any labels.
     """
     known = store(labelled.where(F.col(label_col).isin(0, 1)), "labelled-findings")
     share = {r[0]: min(1.0, max_rows / r[1]) for r in known.groupBy(F.col(label_col).cast("int")).count().collect()}
     if set(share) != {0, 1}:
-        raise ValueError("labelled findings need both secrets and false positives")
-    limit = F.when(F.col(label_col) == 1, int(1e6 * share[1])).otherwise(int(1e6 * share[0]))
-    chosen = known.where(F.pmod(F.xxhash64("candidate", "before", "nth"), F.lit(1_000_000)) < limit)
+        return float(1 in share)
+    limit = F.when(F.col(label_col) == 1, share[1]).otherwise(share[0])
+    chosen = known.where(unit_hash(F.col("candidate"), F.col("before"), F.col("nth")) < limit)
     rows = store(describe(chosen, words).select(F.col(label_col).cast("double").alias("label"), "features.*"), "finding-features")
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="vector"),
               RandomForestClassifier(featuresCol="vector", numTrees=trees, maxDepth=depth, seed=5)]
     return Pipeline(stages=stages).fit(rows)
 
 
-def scan_secrets(found: DataFrame, words: DataFrame, forest: PipelineModel, certain: float = 0.5) -> DataFrame:
+def scan_secrets(found: DataFrame, words: DataFrame, forest: PipelineModel | float, certain: float = 0.5) -> DataFrame:
     """The candidates that the forest takes for secrets.
 
     Returns ``id``, ``path``, ``nth`` (place among the candidates of the text), ``candidate``,
     ``before``, ``after`` and ``probability``.  NULL and empty texts have no candidates;
-    repeated rows are reported one by one.
+    repeated rows are reported one by one; an empty table has no secrets.
     """
+    if isinstance(forest, float):
+        return found.withColumn("probability", F.lit(forest)).where(F.col("probability") >= certain)
     rows = describe(found, words).select(F.struct(*found.columns).alias("finding"), "features.*")
     scored = forest.transform(rows).withColumn("chance", vector_to_array("probability")[1])
     return scored.where(F.col("chance") >= certain).select("finding.*", F.col("chance").alias("probability"))

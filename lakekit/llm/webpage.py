@@ -6,9 +6,9 @@ repeated, with text slots between the tags.  It starts as a single page and take
 others one by one; blocks that do not match become optional, neighbours that match each
 other become one repeated element, and differing texts become slots.
 
-The wrapper then tells template from content: outside article and main elements, a slot
-with the same text on every page belongs to the template once the host has enough
-different pages; copies of a page say nothing about that.  The part of the page whose slots hold most of the varying
+The wrapper then tells template from content: outside article and main elements, slots
+before and after the varying text that are the same on every page belong to the template
+once the host has enough different pages; copies of a page say nothing about that.  The part of the page whose slots hold most of the varying
 text outside links is the article when no tag says so.  Parts that tags or names mark as
 menus, headers, footers, sidebars, notices, adverts, forms or comments are left out.
 
@@ -48,6 +48,10 @@ NAMES = frozenset(
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets "
     "alert banner complementary contentinfo search".split()
 )
+# Words that turn such a name into a remark about the page, as in "no-comments".
+REMARKS = frozenset("has no not with without".split())
+# Elements nested deeper than this add their text to the one around them.
+DEEPEST = 150
 # An element on the left ends an open one on the right that is its direct parent.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th"),
         "tbody": ("td", "th", "tr", "thead")}
@@ -73,7 +77,9 @@ class _Reader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.text, self.links, self.hidden = [Block("page")], [], 0, []
+        self.open, self.text, self.links = [Block("page")], [], 0
+        self.hidden: list[tuple[str, int]] = []  # unseen elements, and how many blocks were open around them
+        self.deeper: list[str] = []  # blocks below the deepest level
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -83,16 +89,21 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
-            self.text.append(" " if tag in ("br", "hr", "wbr") else "")
+            self.text.append(" " if tag in ("br", "hr") else "")
             return
         if tag == "a":
             self.links += 1
         if tag not in BLOCKS and tag not in SILENT:
-            if tag in UNSEEN or _marked(attrs) or tag in self.hidden:
-                self.hidden.append(tag)
+            if tag in UNSEEN or _marked(attrs) or any(tag == t for t, _ in self.hidden):
+                self.hidden.append((tag, len(self.open)))
             return
         self.flush()
-        self.hidden = []
+        self.hidden = [h for h in self.hidden if h[0] in UNSEEN or h[1] > DEEPEST]
+        if len(self.open) > DEEPEST:
+            self.deeper.append(tag)
+            if tag in SILENT or _marked(attrs):
+                self.hidden.append((tag, len(self.open)))
+            return
         if self.open[-1].key == "p":
             self.open.pop()
         while self.open[-1].key in ENDS.get(tag, ()):
@@ -105,14 +116,19 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        if self.hidden and tag == self.hidden[-1]:
+        if self.hidden and tag == self.hidden[-1][0]:
             self.hidden.pop()
-        if tag in BLOCKS or tag in SILENT:
+        if tag in self.deeper:
+            self.flush()
+            while self.deeper.pop() != tag:
+                pass
+        elif tag in BLOCKS or tag in SILENT:
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth].key == tag:
                     self.flush()
                     del self.open[depth:]
-                    self.links, self.hidden = 0, []
+                    self.links, self.deeper = 0, []
+                    self.hidden = [h for h in self.hidden if h[0] in UNSEEN and h[1] <= depth]
                     break
 
     def handle_data(self, data: str) -> None:
@@ -128,8 +144,10 @@ def _marked(attrs: list[tuple[str, str | None]]) -> bool:
         value = (value or "").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             return True
-        if name in ("class", "id", "role") and NAMES & set(re.findall(r"[a-z]+", value)):
-            return True
+        if name in ("class", "id", "role"):
+            words = (set(re.findall("[a-z]+", each)) for each in value.split())
+            if any(NAMES & each and not REMARKS & each for each in words):
+                return True
     return False
 
 
@@ -234,7 +252,7 @@ def extract(page: Block, wrapper: list, different: int) -> str:
                 _collect(block, element, None, out)
         return "\n".join(out)
     block, element = page, wrapper
-    while element:
+    while element and different > 1:  # a single page shows nothing that varies
         inner = [
             (b, e) for b, e in _matches(block, element)
             if isinstance(b, Block) and not b.silent and e and any(x[0] != "#" for x in e[4])
@@ -243,8 +261,10 @@ def extract(page: Block, wrapper: list, different: int) -> str:
         if not best or not _varying(element) or _varying(best[1]) < ARTICLE_SHARE * _varying(element) or best[1][3]:
             break
         block, element = best
-    out = []
-    _collect(block, element, wrapper[1] if different >= TEMPLATE_PAGES else None, out)
+    out, fixed = [], []
+    _collect(block, element, wrapper[1], out, fixed)
+    if different >= TEMPLATE_PAGES and not all(fixed):
+        return "\n".join(out[fixed.index(False):len(out) - fixed[::-1].index(False)])
     return "\n".join(out)
 
 
@@ -282,14 +302,18 @@ def _paired(block: Block, element: list | None) -> Iterator[tuple[Block, list |
                 yield from _paired(part, match)
 
 
-def _collect(block: Block, element: list | None, pages: int | None, out: list[str]) -> None:
-    """Add the texts of a block, without those that are the same on all ``pages`` if that is given."""
+def _collect(block: Block, element: list | None, pages: int | None, out: list[str], fixed: list[bool] | None = None) -> None:
+    """Add the texts of a block, and to ``fixed`` whether each is the same on all ``pages``."""
+    around = {part.key for part in block.parts if isinstance(part, Block)}
+    of_site = block.key == "body" or (block.key != "article" and around & {"article", "footer", "main", "nav"})
     for part, match in _matches(block, element):
         if isinstance(part, Block):
-            if not part.silent and not (part.key == "header" and block.key == "body"):
-                _collect(part, match, pages, out)
-        elif not (pages and match and match[4] and match[1] >= pages and not match[2]):
+            if not part.silent and not (part.key == "header" and of_site):
+                _collect(part, match, pages, out, fixed)
+        else:
             out.append(part)
+            if fixed is not None:
+                fixed.append(bool(match and match[4] and match[1] >= pages and not match[2]))
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

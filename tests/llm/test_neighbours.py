@@ -31,15 +31,16 @@ def search(table, rows, every, k=20):
     return out
 
 
-def test_recall_on_vectors_without_structure(table):
+@pytest.mark.parametrize("count", [300, 2000, 12000])
+def test_recall_on_vectors_without_structure(table, count):
     rng = np.random.default_rng(3)
-    rows = [(i, (v / np.linalg.norm(v)).tolist(), None, None) for i, v in enumerate(rng.standard_normal((12000, 64)))]
-    got, expected = search(table, rows, 100), brute(rows, range(0, 12000, 100), 20)
+    rows = [(i, (v / np.linalg.norm(v)).tolist(), None, None) for i, v in enumerate(rng.standard_normal((count, 64)))]
+    got, expected = search(table, rows, 20), brute(rows, range(0, count, 20), 20)
     assert got.keys() == expected.keys()
     for q, found in got.items():
         assert found == sorted(found) and len(found) == 20
     recall = np.mean([len({i for _, i in got[q]} & {i for _, i in expected[q]}) / 20 for q in got])
-    assert recall >= 0.9
+    assert recall >= 0.95
 
 
 def test_few_odd_vectors_are_exact(table):

@@ -50,8 +50,10 @@ def test_candidates_and_features(table):
     assert next(r for r in got if r["id"] is None)["features"]["harmless_path"] == 1
 
 
-def test_empty_table_and_missing_labels(table):
-    docs = table([], SCHEMA)
-    assert candidates(docs).count() == known_words(docs).count() == 0
-    with pytest.raises(ValueError):
-        fit_forest(table([], "candidate string, before string, nth int, is_secret int"), known_words(docs))
+def test_empty_table_and_one_kind_of_label(table):
+    words = known_words(table([], SCHEMA))
+    assert candidates(table([], SCHEMA)).count() == words.count() == 0
+    found = candidates(table([(i, made_up(i)[0], None, "x", "y") for i in range(5)], SCHEMA))
+    for labels, kept in ((None, 0), (0, 0), (1, found.count())):
+        forest = fit_forest(found.selectExpr("*", f"cast({'NULL' if labels is None else labels} AS int) AS is_secret"), words)
+        assert scan_secrets(found, words, forest).count() == kept

@@ -40,6 +40,32 @@ def test_copies_and_fixed_headings_keep_their_text(table):
     assert all(got[1000 + i] == f"Summary\nStory {i}" for i in range(15))
 
 
+def test_names_hidden_parts_and_headers(table):
+    pages = {
+        '<div class="content-with-sidebar"><p>a</p></div>': "a",
+        '<article class="post no-comments"><p>a</p></article>': "a",
+        "<noscript><p>Turn it on</p></noscript><button><div>Press</div></button><p>a": "a",
+        "<div><noscript><p>Never closed</div><p>a": "a",
+        '<div id="page"><header><p>The Site</p></header><nav>x</nav><div><p>a</p><p>b</p></div></div>': "a\nb",
+        "<article><header><h1>Title</h1></header><p>a</p><footer>x</footer></article>": "Title\na",
+        "<p>super<wbr>man": "superman",
+        "<p>one <span class=ad>buy<p>a": "one\na",
+    }
+    got = texts(table, [(i, None, f"<body>{html}") for i, html in enumerate(pages)])
+    assert [got[i] for i in range(len(pages))] == list(pages.values())
+
+
+def test_fixed_text_between_varying_text_stays_however_many_pages_there_are(table):
+    page = "<body><div><h1>Dish {0}</h1><h2>Ingredients</h2><p>Take {0} eggs.</p></div></body>"
+    rows = [(100 * count + i, f"http://host{count}.example/", page.format(i)) for count in (1, 9, 10, 30) for i in range(count)]
+    assert {i: t for i, t in texts(table, rows).items()} == {i: f"Dish {i % 100}\nIngredients\nTake {i % 100} eggs." for i, _, _ in rows}
+
+
+def test_deeply_nested_page(table):
+    html = "<body><p>top</p>" + "<div>" * 5000 + "deep<p>down</p><nav>menu</nav>" + "</div>" * 5000 + "<p>end</p></body>"
+    assert texts(table, [(1, "http://f.example", html), (2, "http://g.example", "<div>" * 300 + "open")]) == {1: "top\ndeep\ndown\nend", 2: "open"}
+
+
 def test_odd_pages(table):
     long = "<p>" + "word " * 60000
     rows = [(1, None, None), (2, "not a url", ""), (3, None, "plain &lt;text&gt;"), (4, "http://d.example", long), (None, None, "<p"), (5, "x", "</p></div><p>a<p>b")]
