@@ -28,7 +28,7 @@ BLOCK, QUERIES = 8192, 512
 # Projections, and the share of them in which a vector must collide.
 PROJECTIONS, COLLISIONS = 64, 0.75
 # First half-width of the windows (in units of a vector's length) and its growth.
-WIDTH, GROWTH = 1.25, 1.08
+WIDTH, GROWTH = 1.5, 1.08
 # Vectors of a block that are verified at least, in square roots of its size: a small
 # block needs a larger share of it for the same recall.
 VERIFIED = 9
