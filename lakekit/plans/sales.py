@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import record_hash, std_upper, ts_lit
-from lakekit.operators import quality
+from lakekit.operators import drift, quality
 from lakekit.operators import sales as ops
 from lakekit.operators.incremental import merge_on_change, upsert_by_key
 from lakekit.operators.layers import layer_audit
@@ -361,3 +361,14 @@ def refresh_reach(spark: SparkSession, silver: DataFrame, path: str) -> DataFram
 def rolling_customer_reach(spark: SparkSession, root: str) -> DataFrame:
     """Approximate customers of the last 28 days and of the month so far, for every day with sales."""
     return refresh_reach(spark, silver_sales(spark, root), fresh_work_dir(spark, "daily_reach"))
+
+
+def landing_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Load all store files into one table, whatever their column types, and report the types found per column."""
+    work = fresh_work_dir(spark, "landing_files")
+    cells = drift.file_cells(read_table(spark, root, "store_sales"), ops.SALES_VALUE_COLUMNS)
+    drift.type_drift(cells).write.parquet(f"{work}/report")
+    report = spark.read.parquet(f"{work}/report")
+    merged = {r["column_name"]: r["merged_type"] for r in report.select("column_name", "merged_type").distinct().collect()}  # one row per column
+    drift.load_merged(cells, merged).write.parquet(f"{work}/sales")
+    return report

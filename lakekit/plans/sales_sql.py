@@ -391,3 +391,31 @@ SELECT day, COUNT(*) FILTER (WHERE sale_date > day - 28), COUNT(DISTINCT custome
        COUNT(DISTINCT customer_id) FILTER (WHERE sale_date >= DATE_TRUNC('month', day))
 FROM days JOIN silver ON sale_date <= day AND sale_date > day - 32 GROUP BY day
 """
+
+LANDING_SCHEMA_DRIFT_SQL = r"""
+WITH declared AS (
+  SELECT source_file, rescued_data, UNNEST(['sale_id', 'store_id', 'customer_id', 'product_id', 'sale_date', 'quantity', 'price']) AS c,
+         UNNEST([sale_id::VARCHAR, store_id, customer_id, product_id, sale_date::VARCHAR, quantity::VARCHAR,
+                 CASE WHEN price = FLOOR(price) THEN price::HUGEINT::VARCHAR ELSE price::VARCHAR END]) AS v FROM store_sales),
+cells AS (
+  SELECT source_file, c, COALESCE(json_extract_string(rescued_data, '$."' || c || '"'), v) AS v FROM declared
+  UNION ALL
+  SELECT source_file, k, json_extract_string(rescued_data, '$."' || k || '"')
+  FROM (SELECT source_file, rescued_data, UNNEST(json_keys(rescued_data)) AS k FROM store_sales WHERE rescued_data IS NOT NULL)
+  WHERE k NOT IN ('sale_id', 'store_id', 'customer_id', 'product_id', 'sale_date', 'quantity', 'price', '_file_path')),
+kinds AS (
+  SELECT source_file, c, CASE WHEN COALESCE(TRIM(v), '') = '' THEN 'EMPTY' WHEN regexp_full_match(TRIM(v), '-?[0-9]+') THEN 'INTEGER'
+         WHEN regexp_full_match(TRIM(v), '-?[0-9]+\.[0-9]+') THEN 'DECIMAL'
+         WHEN regexp_full_match(TRIM(v), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(TRIM(v) AS DATE) IS NOT NULL THEN 'DATE' ELSE 'STRING' END AS t
+  FROM cells),
+files AS (
+  SELECT source_file, c, list_filter(list(DISTINCT t), lambda x: x <> 'EMPTY') AS ts FROM kinds GROUP BY ALL),
+types AS (
+  SELECT c, ts, CASE WHEN len(ts) = 0 THEN 'EMPTY' WHEN len(ts) = 1 THEN ts[1]
+                     WHEN list_has_all(['INTEGER', 'DECIMAL'], ts) THEN 'DECIMAL' ELSE 'STRING' END AS t FROM files),
+merged AS (SELECT c, list_distinct(flatten(list(ts))) AS ts FROM types GROUP BY c)
+SELECT c AS column_name, t AS file_type, COUNT(*) AS files,
+       ANY_VALUE(CASE WHEN len(m.ts) = 0 THEN 'EMPTY' WHEN len(m.ts) = 1 THEN m.ts[1]
+                      WHEN list_has_all(['INTEGER', 'DECIMAL'], m.ts) THEN 'DECIMAL' ELSE 'STRING' END) AS merged_type
+FROM types JOIN merged m USING (c) GROUP BY c, t
+"""

@@ -26,6 +26,7 @@ CASES = [
     (sales.sales_cluster_rewrite, sales_sql.SALES_CLUSTER_REWRITE_SQL),
     (sales.sales_bronze_ingest, sales_sql.SALES_BRONZE_INGEST_SQL),
     (sales.schema_check, sales_sql.SCHEMA_CHECK_SQL),
+    (sales.landing_schema_drift, sales_sql.LANDING_SCHEMA_DRIFT_SQL),
     (sales.sales_partition_merge, sales_sql.SALES_PARTITION_MERGE_SQL),
     (sales.sales_nightly_validation, sales_sql.SALES_NIGHTLY_VALIDATION_SQL),
 ]
