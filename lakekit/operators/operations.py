@@ -148,14 +148,16 @@ def task_sla(runs: DataFrame) -> DataFrame:
     )
 
 
+def _breached_tasks(tasks: Column) -> Column:
+    return F.array_sort(F.transform(F.filter(tasks, lambda t: _task_state(t) == "BREACHED"), lambda t: t["task_name"]))
+
+
 def run_sla(runs: DataFrame) -> DataFrame:
     """Per run: its own SLA status, share of tasks within SLA, breached task names."""
     tasks = F.coalesce(F.col("tasks"), F.array().cast(runs.schema["tasks"].dataType))
     total = F.size(tasks).cast("bigint")
     passed = F.size(F.filter(tasks, lambda t: _task_state(t) == "PASSED")).cast("bigint")
-    breached = F.array_sort(
-        F.transform(F.filter(tasks, lambda t: _task_state(t) == "BREACHED"), lambda t: t["task_name"])
-    )
+    breached = _breached_tasks(tasks)
     status = (
         F.when(F.col("duration_exact").isNull() | F.col("sla_minutes").isNull(), F.lit("UNKNOWN"))
         .when(F.col("duration_exact") <= F.col("sla_minutes"), F.lit("MET"))
@@ -484,3 +486,20 @@ def report_by_period(runs: DataFrame) -> DataFrame:
         percent("successful_runs", "total_runs", 2, 7).alias("availability"), percent("_met", "total_runs", 2, 7).alias("sla_compliance"),
         mean("recovery_minutes").alias("mttr_minutes"), mean("acknowledgement_minutes").alias("mtta_minutes"),
     )
+
+
+def breach_alerts(runs: DataFrame, window_minutes: int = 20) -> DataFrame:
+    """One critical alert per run that missed its SLA, raised when the run ended.
+
+    An alert is suppressed when the same pipeline raised another, suppressed or not, up to
+    ``window_minutes`` before.  Only the nearest earlier alert needs looking at, which a
+    balanced ordered scan finds also for a pipeline with most of the breaches.
+    """
+    breaches = runs.where(F.col("duration_exact") > F.col("sla_minutes")).select(
+        "run_id", "pipeline_name", F.lit("CRITICAL").alias("severity"), F.lit("Pipeline SLA Breached").alias("title"),
+        F.col("end_time").alias("raised_at"), round_half_up(_delay(), 2, 18).alias("delay_minutes"),
+        F.coalesce(_breached_tasks(F.col("tasks")), F.array().cast("array<string>")).alias("breached_tasks"),
+    )
+    scanned = ordered_scan(breaches, ["pipeline_name"], ["raised_at", "run_id"], [("_prev", "lag", F.col("raised_at"))])
+    repeated = F.col("_prev") >= F.col("raised_at") - F.make_dt_interval(mins=F.lit(window_minutes))
+    return scanned.select(*breaches.columns, F.when(repeated, "SUPPRESSED").otherwise("PROCESSED").alias("alert_status"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.operators import operations as ops
+from lakekit.session import fresh_work_dir
 from lakekit.sources.tables import read_table
+from lakekit.streaming.sla import watch_sla_breaches
 
 
 def runs(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +82,8 @@ def operations_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 def run_report_by_period(spark: SparkSession, root: str) -> DataFrame:
     return ops.report_by_period(runs(spark, root))
+
+
+def sla_breach_alerting(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for all runs that missed their SLA, as written by watching the run reports."""
+    return watch_sla_breaches(spark, root, fresh_work_dir(spark, "sla_breaches"))

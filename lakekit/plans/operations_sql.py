@@ -301,3 +301,19 @@ SELECT period_type, period_start, pipeline_name, COUNT(*) AS total_runs, COUNT(*
        {_mean_sql('recovery_minutes')} AS mttr_minutes, {_mean_sql('acknowledgement_minutes')} AS mtta_minutes
 FROM p GROUP BY GROUPING SETS ((period_type, period_start, pipeline_name), (period_type, period_start))
 """
+
+SLA_BREACH_ALERTING_SQL = f"""
+WITH {RUNS_CTE},
+t AS (SELECT run_id, UNNEST(tasks) AS t FROM runs),
+ts AS (SELECT run_id, list_sort(list(t.task_name) FILTER (WHERE t.duration_minutes > t.sla_minutes), 'ASC', 'NULLS LAST') AS breached
+       FROM t GROUP BY run_id),
+b AS (SELECT *, end_time AS raised_at, dur_us - CAST(CAST(sla_minutes AS VARCHAR) AS DECIMAL(28,10)) * 60000000 AS late_us
+      FROM runs WHERE {_EXACT_MIN} > sla_minutes)
+SELECT b.run_id, b.pipeline_name, 'CRITICAL' AS severity, 'Pipeline SLA Breached' AS title, b.raised_at,
+       CAST({half_up_ratio('late_us', '60000000', 10)} AS DECIMAL(18,2)) AS delay_minutes, COALESCE(ts.breached, []::VARCHAR[]) AS breached_tasks,
+       CASE WHEN EXISTS (
+         SELECT 1 FROM b o WHERE o.run_id <> b.run_id AND o.pipeline_name = b.pipeline_name
+           AND ((o.raised_at >= b.raised_at - INTERVAL 20 MINUTE AND o.raised_at < b.raised_at)
+                OR (o.raised_at = b.raised_at AND o.run_id < b.run_id))) THEN 'SUPPRESSED' ELSE 'PROCESSED' END AS alert_status
+FROM b LEFT JOIN ts USING (run_id)
+"""
