@@ -133,3 +133,23 @@ def sensitive_access_audit(access_log: DataFrame, sensitive_tables: DataFrame, a
     return sensitive.groupBy("user", "table_name").agg(
         F.count(F.lit(1)).alias("access_count"), F.max("access_time").alias("last_access_time")
     )
+
+
+def access_review(granted: DataFrame, used: DataFrame) -> DataFrame:
+    """Granted access beside used access: one row per ``user`` and ``table`` with a ``finding``.
+
+    ``granted`` holds rows of ``effective_access`` that allow reading, ``used`` those of
+    ``sensitive_access_audit``.  Reads without a grant are UNAUTHORISED, grants without reads
+    UNUSED; reads by an unknown (NULL) user are never granted.
+    """
+    names = F.array(*[F.lit(x) for x in ACCESS_LEVELS])
+    widest = granted.groupBy(F.col("user").alias("_user"), F.col("table_name").alias("_table")).agg(
+        F.max(F.array_position(names, F.col("access_level"))).cast("int").alias("_level")
+    )
+    both = widest.join(used, (F.col("_user") == F.col("user")) & (F.col("_table") == F.col("table_name")), "full_outer")
+    finding = F.when(F.col("_level").isNull(), "UNAUTHORISED").when(F.col("access_count").isNull(), "UNUSED").otherwise("IN_USE")
+    return both.select(
+        F.coalesce("user", "_user").alias("user"), F.coalesce("table_name", "_table").alias("table"),
+        F.when(F.col("_level").isNotNull(), F.element_at(names, F.col("_level"))).alias("granted_level"),
+        F.coalesce("access_count", F.lit(0)).alias("reads"), F.col("last_access_time").alias("last_read"), finding.alias("finding"),
+    )

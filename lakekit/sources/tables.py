@@ -80,6 +80,18 @@ SCHEMAS: dict[str, str] = {
         "relationship_type string, pipeline_name string, transformation_type string, data_classification string, "
         "is_active boolean, declared_at timestamp"
     ),
+    "governance_registry": (
+        "entry_id bigint, record_type string, catalog_name string, schema_name string, table_name string, "
+        "business_domain string, business_owner string, criticality string, data_classification string, "
+        "contains_pii boolean, contains_financial_data boolean, contains_pci_data boolean, row_filter_column string, "
+        "policy_name string, policy_status string, user_name string, group_name string, principal_type string, "
+        "principal_name string, object_name string, privilege string, access_level string, access_status string, "
+        "access_type string, access_value string, is_active boolean, region string, effective_from date, effective_to date"
+    ),
+    "access_log": (
+        "access_id bigint, user_name string, catalog_name string, schema_name string, table_name string, action string, "
+        "access_time timestamp"
+    ),
     "ops_events": (
         "event_id bigint, entity_type string, entity_id string, pipeline_name string, "
         "severity string, title string, message string, status string, actor string, "
