@@ -1,16 +1,14 @@
 """Lineage edges and impact walks.
 
-Edges are rows (source table/column -> target table/column, pipeline).  A walk
-expands a frontier by a few joins on the edge list per job and drops nodes already
-reached (``left_anti`` on the visited set), so cycles end the walk instead of looping,
-and each node keeps its least depth.  The edge list and the new nodes of each job are
-stored, so a deep walk neither re-derives the edges nor grows its plan.
+Edges are rows (source table/column -> target table/column, pipeline).  A walk doubles
+its reach in every turn: leaps over 1, 2, 4 ... edges start from all nodes reached so
+far, so a chain of n edges takes about log2(n) turns.  Nodes already reached are dropped,
+so each node keeps its least depth and cycles end the walk instead of looping.  What a
+turn finds is stored, so a deep walk does not grow its plan.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,10 +75,6 @@ def _columns_of_tables(edges: DataFrame) -> DataFrame:
     return ends[0].unionByName(ends[1]).where("c <> '*'").select(F.col("t").alias("_from"), F.concat_ws(".", "t", "c").alias("_to"))
 
 
-# Hops that one Spark job walks before its result is stored.
-HOPS_PER_JOB = 8
-
-
 def registry_from_records(records: DataFrame) -> DataFrame:
     """The current edges among everything that jobs have declared about themselves.
 
@@ -110,24 +104,26 @@ def reach(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Everything that ``starts`` lead to: ``origin``, ``node`` and ``depth``, the fewest links between them.
 
     ``links`` has ``_from`` and ``_to``; ``starts`` has ``node``.  Every start is an origin of
-    its own, and a start is not reported as reached from itself.  The walk ends when it finds
-    no new node, so circles end it too.
+    its own, and a start is not reported as reached from itself.  Links with a NULL end lead nowhere.
+
+    Before a turn, ``reached`` holds every node nearer than ``hops``, and ``leaps`` joins nodes
+    that a walk of exactly ``hops`` links connects; together they give all nodes nearer than
+    twice that.  A turn without a new node is the last, as depths have no gaps.
     """
-    links = store(links.distinct(), "lineage_links")
-    visited = store(starts.select(F.col("node").alias("origin"), "node", F.lit(0).alias("depth")).distinct(), "lineage_starts")
-    frontier, depth = visited, 0
+    leaps, hops = store(links.where("_from IS NOT NULL AND _to IS NOT NULL").distinct(), "lineage_leaps"), 1
+    reached = store(starts.select(F.col("node").alias("origin"), "node", F.lit(0).alias("depth")).distinct(), "lineage_starts")
     while True:
-        step, steps = frontier.select("origin", "node"), []
-        for _ in range(HOPS_PER_JOB):
-            depth += 1
-            step = step.join(links, F.col("node") == F.col("_from")).select("origin", F.col("_to").alias("node")).distinct()
-            steps.append(step.withColumn("depth", F.lit(depth)))
-        found = reduce(DataFrame.unionByName, steps).groupBy("origin", "node").agg(F.min("depth").alias("depth"))
-        fresh = store(found.join(visited, ["origin", "node"], "left_anti"), "lineage_reached")
+        found = (
+            reached.join(leaps, F.col("node") == F.col("_from")).groupBy("origin", F.col("_to").alias("node"))
+            .agg((F.min("depth") + hops).alias("depth"))
+        )
+        fresh = store(found.join(reached, ["origin", "node"], "left_anti"), "lineage_reached")
         if fresh.isEmpty():
-            return visited.where("depth > 0")
-        visited = visited.unionByName(fresh)
-        frontier = fresh.where(F.col("depth") == depth)
+            return reached.where("depth > 0")
+        reached = reached.unionByName(fresh)
+        onward = leaps.select(F.col("_from").alias("_mid"), F.col("_to").alias("_end"))
+        leaps = store(leaps.join(onward, F.col("_to") == F.col("_mid")).select("_from", F.col("_end").alias("_to")).distinct(), "lineage_leaps")
+        hops *= 2
 
 
 def lineage_impact(edges: DataFrame, start: list[str], direction: str = "downstream") -> DataFrame:

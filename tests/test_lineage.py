@@ -1,5 +1,6 @@
 import pytest
 
+from lakekit.operators import lineage as ops
 from lakekit.plans import lineage, lineage_sql
 from oracle import assert_same, data_root, duck
 
@@ -15,3 +16,17 @@ CASES = [
 def test_matches_reference_sql(spark, scale, query, sql):
     root = data_root(scale)
     assert_same(query(spark, root), duck(root), sql)
+
+
+def test_long_chains_and_circles_take_few_turns(spark, monkeypatch):
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(60)]
+    circle = [(f"r{i}", f"r{(i + 1) % 9}") for i in range(9)]
+    short_cut = [("c0", "c40"), ("c50", "c2"), (None, "c1"), ("c3", None)]
+    links = spark.createDataFrame(chain + circle + short_cut + chain[:5], "_from string, _to string")
+    stored = []
+    monkeypatch.setattr(ops, "store", lambda df, label, store=ops.store: stored.append(label) or store(df, label))
+    got = ops.reach(links, spark.createDataFrame([("c0",), ("r4",), ("nowhere",)], "node string")).collect()
+    expected = {("r4", f"r{(4 + i) % 9}"): i for i in range(1, 9)}
+    expected |= {("c0", f"c{i}"): i - 39 if i >= 40 else i for i in range(1, 61)}
+    assert {(r.origin, r.node): r.depth for r in got} == expected and len(got) == len(expected)
+    assert stored.count("lineage_reached") <= 7

@@ -401,17 +401,15 @@ def test_scd2_as_of_picks_the_version_valid_at_the_time(spark):
     assert got == {"f1": None, "f2": "v1", "f3": "v2", "f4": None, "f5": None, "f6": None}
 
 
-def test_snapshot_and_trend_agree_on_both_scan_paths(spark, sf001):
-    from lakekit.plans import operations as ops_plans
+def test_host_versions_end_where_the_next_begins(spark, sf001):
+    from pyspark.sql import Window
+
     from lakekit.sources.tables import read_table
 
-    hosts = read_table(spark, sf001, "hosts")
-    plain = rental.host_snapshot(hosts)
-    trend_plain = ops_plans.health_trend(spark, sf001)
-    balanced = rental.host_snapshot(hosts)
-    trend_balanced = ops_plans.health_trend(spark, sf001)
-    assert plain.exceptAll(balanced).count() == 0 and balanced.exceptAll(plain).count() == 0
-    assert trend_plain.exceptAll(trend_balanced).count() == 0 and trend_balanced.count() == trend_plain.count()
+    versions = rental.host_snapshot(read_table(spark, sf001, "hosts"))
+    following = F.lead("valid_from").over(Window.partitionBy("host_id").orderBy("valid_from"))
+    wrong = versions.withColumn("_end", F.coalesce(following, F.lit("9999-12-31").cast("timestamp"))).where("NOT valid_to <=> _end")
+    assert versions.count() > 0 and wrong.count() == 0
 
 
 def test_csv_landing_stream_rescues_bad_lines_and_processes_new_files_once(spark):
