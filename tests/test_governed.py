@@ -1,6 +1,12 @@
+import os
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakekit.plans import governed, governed_sql, jobs
+from lakekit.sources.tables import read_table
 from oracle import assert_same, data_root, duck
 
 CASES = [
@@ -30,3 +36,19 @@ CASES = [
 def test_matches_reference_sql(spark, scale, query, sql):
     root = data_root(scale)
     assert_same(query(spark, root), duck(root), sql)
+
+
+def test_western_orders_are_visible_to_the_western_group(spark, sf001, tmp_path):
+    """Half of the stores and orders are moved to the west for this test."""
+    for name in ("shoppers", "staff", "products"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path)
+    for name, key in (("stores", "store_id"), ("shop_orders", "order_id")):
+        table = read_table(spark, sf001, name)
+        region = F.when(F.crc32(F.col(key).cast("binary")) % 2 == 0, "WEST").otherwise("EAST")
+        pq.write_table(table.withColumn("region", region).toArrow(), tmp_path / f"{name}.parquet")
+    view = governed.order_region_view(spark, str(tmp_path))
+    rows = view.collect()
+    assert rows and {r.region for r in rows} == {"WEST"}
+    accepted = governed._orders(spark, str(tmp_path)).accepted
+    assert len(rows) == accepted.where("region = 'WEST'").count() < accepted.count()
+    assert_same(view, duck(str(tmp_path)), governed_sql.ORDER_REGION_VIEW_SQL)
