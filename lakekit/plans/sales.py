@@ -20,7 +20,7 @@ from lakekit.operators.incremental import merge_on_change, upsert_by_key
 from lakekit.operators.layers import layer_audit
 from lakekit.operators.partitions import merge_partitions, write_by_partition
 from lakekit.operators.reach import daily_reach, rolling_reach
-from lakekit.sources.files import cluster_rewrite, partitioned_write, report_export
+from lakekit.sources.files import cluster_rewrite, counted_overwrite, partitioned_write, report_export
 from lakekit.sources.folders import children, exists
 from lakekit.sources.tables import read_table, table_path
 from lakekit.session import fresh_work_dir, store
@@ -255,11 +255,9 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, work: str, run_id: st
         ["store_id", "customer_id", "product_id", "sale_date", "quantity", "price", "sales_amount",
          "processing_timestamp", "record_status"],
     )
-    merged.write.mode("overwrite").parquet(f"{work}/silver_sales/{run_id}")
-    silver = spark.read.parquet(f"{work}/silver_sales/{run_id}")
-    read, written = bronze.count(), silver.count()
+    written, read = counted_overwrite(merged, f"{work}/silver_sales/{run_id}"), bronze.count()
     _audit(spark, work, run_id, "Silver", started, read, written, max(0, read - written))
-    return silver
+    return spark.read.parquet(f"{work}/silver_sales/{run_id}")
 
 
 def refresh_gold(spark: SparkSession, silver: DataFrame, work: str, run_id: str) -> DataFrame:
@@ -268,10 +266,9 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, work: str, run_id: str)
     new = store(ops.daily_sales_summary(silver), "gold-new")
     quality.require_passed(ops.kpi_violations(new).select(F.lit(quality.FAILED).alias("status")), "gold KPI check")
     table = f"{work}/gold_daily_sales"
-    upsert_by_key(_previous(spark, table, run_id), new, ["sale_date"]).write.mode("overwrite").parquet(f"{table}/{run_id}")
-    gold = spark.read.parquet(f"{table}/{run_id}")
-    _audit(spark, work, run_id, "Gold", started, silver.count(), gold.count(), 0)  # aggregated rows are no rejects
-    return gold
+    written = counted_overwrite(upsert_by_key(_previous(spark, table, run_id), new, ["sale_date"]), f"{table}/{run_id}")
+    _audit(spark, work, run_id, "Gold", started, silver.count(), written, 0)  # aggregated rows are no rejects
+    return spark.read.parquet(f"{table}/{run_id}")
 
 
 def _audit(spark: SparkSession, work: str, run_id: str, layer: str, started: datetime, read: int, written: int, rejected: int) -> None:
@@ -292,9 +289,8 @@ def run_sales_medallion(spark: SparkSession, root: str, work: str, run_id: str =
     """
     landing = read_table(spark, root, "store_sales") if landing is None else landing
     this_run, started = f"run_id={run_id}", datetime.now(timezone.utc)
-    bronze_rows(landing, PIPELINE_NAME).write.mode("overwrite").parquet(f"{work}/bronze_sales/{this_run}")
-    quarantine_rows(landing).write.mode("overwrite").parquet(f"{work}/quarantine/{this_run}")
-    written, rejected = (spark.read.parquet(f"{work}/{t}/{this_run}").count() for t in ("bronze_sales", "quarantine"))
+    written = counted_overwrite(bronze_rows(landing, PIPELINE_NAME), f"{work}/bronze_sales/{this_run}")
+    rejected = counted_overwrite(quarantine_rows(landing), f"{work}/quarantine/{this_run}")
     _audit(spark, work, run_id, "Bronze", started, written + rejected, written, rejected)
 
     # Later runs are left out when an earlier one is repeated.  Folders are compared by name, as a run id may look like a number.

@@ -6,7 +6,7 @@ table is written to a fresh location and read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -34,6 +34,13 @@ def table_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def counted_overwrite(df: DataFrame, path: str) -> int:
+    """Full refresh that also returns the number of rows written, counted while they are written."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return seen.get.get("rows", 0)
+
+
 def quarantine_write(rejects: list[DataFrame], path: str) -> DataFrame:
     """Collect the rejects of all rules in one table with one append."""
     combined = rejects[0]

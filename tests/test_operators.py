@@ -340,6 +340,8 @@ def test_nightly_job_checks_what_it_wrote(spark, sf001):
     assert checks.get((2, "BUSINESS"), "FAILED") == "FAILED"
     audit = {(r.run_id, r.layer): r for r in spark.read.parquet(second["audit"]).collect()}
     assert len(audit) == 6 and all(r.records_rejected == 0 for (_, layer), r in audit.items() if layer == "Gold")
+    assert audit[1, "Bronze"].records_read == landing.count() and audit[2, "Bronze"].records_read == 0
+    assert [audit[2, layer].records_written for layer in ("Silver", "Gold")] == [len(state["silver"]), len(state["gold"])]
     repeated = spark.read.option("header", True).csv(second["repeated_keys"])
     assert repeated.count() == landing.where("rescued_data IS NULL").groupBy("sale_id").count().where("count > 1").count()
 
