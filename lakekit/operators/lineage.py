@@ -1,14 +1,17 @@
 """Lineage edges and impact walks.
 
-Edges are rows (source table/column -> target table/column, pipeline).  A walk doubles
-its reach in every turn: leaps over 1, 2, 4 ... edges start from all nodes reached so
-far, so a chain of n edges takes about log2(n) turns.  Nodes already reached are dropped,
-so each node keeps its least depth and cycles end the walk instead of looping.  What a
-turn finds is stored, so a deep walk does not grow its plan.
+Edges are rows (source table/column -> target table/column, pipeline).  A walk goes on
+from the nodes it has just reached, one link or one leap at a time.  Leaps join nodes that
+are 2, 4, 8 ... links apart, so a long chain takes few turns.  They lead only through nodes
+with few ways in and out, so their number grows with the links, not with the pairs of nodes.
+Nodes keep their least depth, and cycles end the walk instead of looping.  What a turn
+finds is stored, so a deep walk does not grow its plan.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ EDGE_COLUMNS = [
     "transformation_type", "data_classification", "is_active",
 ]
 EDGE_KEY = ["source_table", "source_column", "target_table", "target_column", "pipeline_name"]
+# Leaps meet only in nodes that join at most this number of pairs.
+WAYS_THROUGH = 4
 
 
 def lineage_edges(declarations: DataFrame, column_classes: DataFrame | None = None) -> DataFrame:
@@ -100,30 +105,52 @@ def registry_from_records(records: DataFrame) -> DataFrame:
     return latest.select(*EDGE_KEY, *[F.col("_last")[c].alias(c) for c in values]).select(*EDGE_COLUMNS)
 
 
+def _with_leaps(links: DataFrame) -> DataFrame:
+    """``links`` and leaps over 2, 4, 8 ... of them: ``_from``, ``_to`` and ``hops``.
+
+    Every length adds at most ``WAYS_THROUGH`` rows per node.
+    """
+    leaps = store(links.where("_from <> _to").distinct(), "lineage_leaps")
+    lengths, hops, longest = [leaps.withColumn("hops", F.lit(1))], 1, leaps.count()
+    while 2 * hops <= longest:
+        ways_in = leaps.groupBy(F.col("_to").alias("_mid")).agg(F.count(F.lit(1)).alias("ways_in"))
+        ways_out = leaps.groupBy(F.col("_from").alias("_mid")).agg(F.count(F.lit(1)).alias("ways_out"))
+        quiet = ways_in.join(ways_out, "_mid").where(F.col("ways_in") * F.col("ways_out") <= WAYS_THROUGH).select("_mid")
+        first = leaps.select("_from", F.col("_to").alias("_mid")).join(quiet, "_mid")
+        onward = leaps.select(F.col("_from").alias("_mid"), "_to")
+        leaps, hops = store(first.join(onward, "_mid").where("_from <> _to").select("_from", "_to").distinct(), "lineage_leaps"), 2 * hops
+        if leaps.isEmpty():
+            break
+        lengths.append(leaps.withColumn("hops", F.lit(hops)))
+    return reduce(DataFrame.unionByName, lengths)
+
+
 def reach(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Everything that ``starts`` lead to: ``origin``, ``node`` and ``depth``, the fewest links between them.
 
     ``links`` has ``_from`` and ``_to``; ``starts`` has ``node``.  Every start is an origin of
     its own, and a start is not reported as reached from itself.  Links with a NULL end lead nowhere.
 
-    Before a turn, ``reached`` holds every node nearer than ``hops``, and ``leaps`` joins nodes
-    that a walk of exactly ``hops`` links connects; together they give all nodes nearer than
-    twice that.  A turn without a new node is the last, as depths have no gaps.
+    A leap may reach a node before a shorter way does.  The node then goes into a later turn
+    again with its new depth; the walk ends when a turn finds no node and no shorter way.
     """
-    leaps, hops = store(links.where("_from IS NOT NULL AND _to IS NOT NULL").distinct(), "lineage_leaps"), 1
-    reached = store(starts.select(F.col("node").alias("origin"), "node", F.lit(0).alias("depth")).distinct(), "lineage_starts")
+    leaps = store(_with_leaps(links), "lineage_links")
+    fresh = store(starts.select(F.col("node").alias("origin"), "node", F.lit(0).alias("depth")).distinct(), "lineage_starts")
+    found = [fresh]
     while True:
-        found = (
-            reached.join(leaps, F.col("node") == F.col("_from")).groupBy("origin", F.col("_to").alias("node"))
-            .agg((F.min("depth") + hops).alias("depth"))
+        reached = reduce(DataFrame.unionByName, found).groupBy("origin", "node").agg(F.min("depth").alias("depth"))
+        onward = (
+            fresh.join(leaps, F.col("node") == F.col("_from")).groupBy("origin", F.col("_to").alias("node"))
+            .agg(F.min(F.col("depth") + F.col("hops")).alias("depth"))
+        )
+        known = reached.withColumnRenamed("depth", "_known")
+        fresh = store(
+            onward.join(known, ["origin", "node"], "left").where("_known IS NULL OR depth < _known").select("origin", "node", "depth"),
+            "lineage_reached",
         )
-        fresh = store(found.join(reached, ["origin", "node"], "left_anti"), "lineage_reached")
         if fresh.isEmpty():
             return reached.where("depth > 0")
-        reached = reached.unionByName(fresh)
-        onward = leaps.select(F.col("_from").alias("_mid"), F.col("_to").alias("_end"))
-        leaps = store(leaps.join(onward, F.col("_to") == F.col("_mid")).select("_from", F.col("_end").alias("_to")).distinct(), "lineage_leaps")
-        hops *= 2
+        found.append(fresh)
 
 
 def lineage_impact(edges: DataFrame, start: list[str], direction: str = "downstream") -> DataFrame:

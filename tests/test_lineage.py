@@ -30,3 +30,14 @@ def test_long_chains_and_circles_take_few_turns(spark, monkeypatch):
     expected |= {("c0", f"c{i}"): i - 39 if i >= 40 else i for i in range(1, 61)}
     assert {(r.origin, r.node): r.depth for r in got} == expected and len(got) == len(expected)
     assert stored.count("lineage_reached") <= 7
+
+
+def test_leaps_do_not_grow_with_the_pairs_around_hubs(spark, monkeypatch):
+    fans = [link for h in range(4) for i in range(30) for link in ((f"h{h}", f"n{h}.{i}"), (f"n{h}.{i}", f"h{h + 1}"))]
+    into = [(f"s{i}", "h0") for i in range(30)]
+    rows = []
+    monkeypatch.setattr(ops, "store", lambda df, label, store=ops.store: rows.append((label, df.count())) or store(df, label))
+    got = ops.reach(spark.createDataFrame(fans + into, "_from string, _to string"), spark.createDataFrame([("s0",)], "node string"))
+    expected = {f"h{h}": 2 * h + 1 for h in range(5)} | {f"n{h}.{i}": 2 * h + 2 for h in range(4) for i in range(30)}
+    assert {r.node: r.depth for r in got.collect()} == expected
+    assert max(n for label, n in rows if label == "lineage_leaps") <= len(fans + into)
