@@ -463,6 +463,18 @@ def test_zorder_rewrite_keeps_content_and_clusters_both_columns(spark):
     assert sum(r.low <= "S005" <= r.high for r in ranges) <= 4
 
 
+def test_zorder_key_looks_for_each_bucket_once(spark):
+    from lakekit.sources.files import zorder_key
+
+    values = [None, float("-inf"), float("inf"), float("nan"), *[i * 7919 % 1000 + 0.5 for i in range(1000)]]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    key = zorder_key(df, ["v"])
+    edge = sorted(v for v in values[4:])[500]
+    assert max(str(key).count(f" {v}") for v in (edge - 2, edge - 1, edge, edge + 1, edge + 2, edge + 3)) == 1
+    keys = [r.k for r in df.select("v", key.alias("k")).orderBy(F.col("v").asc_nulls_first()).collect()]
+    assert keys == sorted(keys) and keys[0] == 0 and len(set(keys)) == 256
+
+
 def test_small_layer_operators(spark):
     from lakekit.operators.layers import dedupe_with_rejects, select_where, split_malformed, standardize_text
 
