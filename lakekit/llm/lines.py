@@ -114,10 +114,15 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _similar(a: Column, b: Column, threshold: float) -> Column:
-    """Whether two sets have at least this Jaccard similarity; sizes that rule it out are seen first."""
-    both = F.size(F.array_intersect(a, b))
-    sizes = F.least(F.size(a), F.size(b)) >= threshold * F.greatest(F.size(a), F.size(b))
-    return sizes & (both >= threshold * (F.size(a) + F.size(b) - both))
+    """Whether two sets have at least this Jaccard similarity; sizes that rule it out are seen first.
+
+    The condition is solved for the common elements, as finding them is most of the work
+    and a filter would do it again for every mention.  Counts are whole numbers, so the
+    small allowance only keeps rounding from losing a pair at exactly the threshold.
+    """
+    fits = F.least(F.size(a), F.size(b)) >= threshold * F.greatest(F.size(a), F.size(b)) - 1e-6
+    needed = threshold / (1 + threshold) * (F.size(a) + F.size(b)) - 1e-6
+    return fits & (F.size(F.array_intersect(a, b)) >= needed)
 
 
 def _links_across(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

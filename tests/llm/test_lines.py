@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from lakekit.llm import lines
 from lakekit.llm.components import components
 from lakekit.llm.lines import SHINGLE, dedupe_lines
@@ -91,6 +93,14 @@ def test_each_line_of_a_large_family_finds_its_partner(table, monkeypatch):
     assert len(expected) == 150 and expected <= got and len(got) <= 152  # banding may miss a link
 
 
+def test_sets_at_the_threshold_are_similar_and_intersected_once(table):
+    sets = [(list(range(100)), list(range(common))) for common in (54, 55, 56)]
+    similar = lines._similar(F.col("a"), F.col("b"), 0.55)
+    got = table(sets, "a array<long>, b array<long>").select(F.size("b").alias("common"), similar.alias("similar")).collect()
+    assert {r["common"]: r["similar"] for r in got} == {54: False, 55: True, 56: True}
+    assert str(similar).count("array_intersect") == 1
+
+
 def test_empty_table(table):
     assert dedupe_lines(table([], "doc_id long, text string")).count() == 0
 
