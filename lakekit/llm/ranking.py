@@ -7,6 +7,9 @@ query's words bounds its score from above, for a batch of documents and all quer
 block in one product.  Documents are then scored exactly in the order of their bounds,
 until a bound falls below the score that the query's last place already has.
 
+Texts are cut into terms as bytes, many documents in one step: once to count the documents
+that hold a term, and once more to score them, which is cheaper than keeping the terms.
+
 Queries are kept as files of bounded size in the shared folder, which the tasks read, so
 neither they nor any document passes through the driver.
 """
@@ -14,22 +17,27 @@ neither they nor any document passes through the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakekit.llm import arrays
 from lakekit.llm.sieve import likely_in
 from lakekit.session import fresh_work_dir, store
 
-# A term is a run of ASCII letters, digits and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Columns of a sketch, documents and about how many terms are looked at together.
-WIDTH, DOCUMENTS, TERMS = 2048, 1024, 1_000_000
+# A term is a run of ASCII letters, digits and characters beyond ASCII, whose bytes in UTF-8
+# all have the high bit.  The table has the lower-case form of these bytes, and 0 for others.
+TERM_BYTES = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b > 127 else 0 for b in range(256)], np.uint8)
+# Keeps the first 0 to 8 bytes of a word.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# Terms of more bytes are hashed one by one.
+SHORT = 64
+# Columns of a sketch, documents and about how many bytes of text are looked at together.
+WIDTH, DOCUMENTS, BYTES = 2048, 1024, 6_000_000
 # Queries in a file, and documents scored exactly between two looks at the last place.
 BLOCK, STEP = 512, 64
 # Groups that share the work of picking the best of a query.
@@ -38,10 +46,80 @@ SPREAD = 64
 _DOCUMENT = 0
 
 
-def _terms(text: Column) -> Column:
-    """Hashes of the terms of a text, repeats included."""
-    lower = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-    return F.transform(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)), lambda term: F.xxhash64(term))
+def _ends(texts: pa.Array) -> np.ndarray:
+    """Where each text of a large binary array begins in its data, and where the last one ends."""
+    return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+
+
+def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the terms of all texts in order, repeats included, and how many lie before each text and in all.
+
+    ``texts`` is a large binary array without NULLs.
+    """
+    ends = _ends(texts)
+    size = int(ends[-1] - ends[0])
+    data = np.zeros(size + 8, np.uint8)  # the last word may reach beyond the texts
+    if size:
+        np.take(TERM_BYTES, np.frombuffer(texts.buffers()[2], np.uint8, size, int(ends[0])), out=data[:size])
+    ends, inside = ends - ends[0], data[:size] != 0
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    # Terms of neighbouring texts do not run into each other.
+    begins, stops = ends[ends < size], ends[ends > 0] - 1
+    first[begins], last[stops] = inside[begins], inside[stops]
+    starts = np.flatnonzero(first)
+    sizes = np.flatnonzero(last) + 1 - starts
+
+    words = np.ndarray(size + 1, "<u8", data, strides=(1,))
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in range(0, SHORT, 8):
+        longer = np.flatnonzero(sizes > at) if at else slice(None)
+        mixed = hashes[longer] ^ (words[starts[longer] + at] & FIRST_BYTES[np.minimum(sizes[longer] - at, 8)])
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        hashes[longer] = mixed ^ (mixed >> np.uint64(31))
+    for i in np.flatnonzero(sizes > SHORT):
+        hashes[i] = int.from_bytes(blake2b(data[starts[i]:starts[i] + sizes[i]], digest_size=8).digest(), "little")
+    return hashes.view(np.int64), np.searchsorted(starts, ends)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids (the first column) of some rows at a time, with the terms of their texts (the second)."""
+    for batch in batches:
+        texts, start = batch.column(1).cast(pa.large_binary()), 0
+        ends = _ends(texts)
+        while start < len(batch):
+            stop = int(np.searchsorted(ends, ends[start] + BYTES, "right")) - 1
+            stop = min(max(stop, start + 1), start + DOCUMENTS, len(batch))
+            yield batch.column(0).slice(start, stop - start), *hashed_terms(texts.slice(start, stop - start))
+            start = stop
+
+
+def _distinct(terms: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary, and the distinct terms of every text with their counts.
+
+    A text's number times the size of the vocabulary plus a term's place in it is one sorted key.
+    """
+    lengths = np.diff(ends)
+    vocabulary, codes = np.unique(terms, return_inverse=True)
+    return vocabulary, *np.unique(np.repeat(np.arange(len(lengths)), lengths) * max(1, len(vocabulary)) + codes, return_counts=True)
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of every query."""
+    for keys, terms, ends in _pieces(batches):
+        yield pa.record_batch([keys.take(pa.array(np.repeat(np.arange(len(keys)), np.diff(ends)))), pa.array(terms)], names=["key", "term"])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents each term is; for ``_DOCUMENT`` all with terms, and the terms they have."""
+    for _, terms, ends in _pieces(batches):
+        if len(terms):
+            vocabulary, pairs, _ = _distinct(terms, ends)
+            documents = np.append(np.bincount(pairs % len(vocabulary)), np.count_nonzero(np.diff(ends)))
+            length = np.append(np.zeros(len(vocabulary), np.int64), len(terms))
+            yield pa.record_batch([pa.array(np.append(vocabulary, _DOCUMENT)), pa.array(documents), pa.array(length)], names=["term", "documents", "length"])
 
 
 class Queries:
@@ -75,10 +153,8 @@ class Documents:
 
     def __init__(self, terms: np.ndarray, ends: np.ndarray, mean_length: tuple[int, int]) -> None:
         lengths = np.diff(ends)
-        self.vocabulary, codes = np.unique(terms, return_inverse=True)
+        self.vocabulary, self.pairs, counts = _distinct(terms, ends)
         self.size = max(1, len(self.vocabulary))
-        # A document's number and a term's place in the vocabulary make one sorted key.
-        self.pairs, counts = np.unique(np.repeat(np.arange(len(lengths)), lengths) * self.size + codes, return_counts=True)
         of, code = self.pairs // self.size, self.pairs % self.size
         documents, total = mean_length
         length = 50 + 50 * lengths.astype(np.int64) * documents // total
@@ -143,13 +219,12 @@ def search(docs: DataFrame, queries: DataFrame, places: int = 50, id_col: str =
     empty ones, match nothing, and a query without a match has no rows.
     """
     spark = docs.sparkSession
-    asked = store(
-        queries.select(F.xxhash64(query_col).alias("key"), F.explode(F.array_distinct(_terms(F.col(text_col)))).alias("term")).distinct(), "query-terms"
-    )
-    terms = docs.select(_terms(F.col(text_col)).alias("terms")).where(F.size("terms") > 0)
-    held = terms.select(F.size("terms").cast("long").alias("length"), F.explode(F.array_append(F.array_distinct("terms"), F.lit(_DOCUMENT).cast("long"))).alias("term"))
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
+    asked = store(queries.select(F.xxhash64(query_col).alias("key"), text).mapInArrow(_asked, "key long, term long").distinct(), "query-terms")
+    texts = docs.select(F.col(id_col).alias("id"), text)
     wanted = asked.select("term").distinct().unionByName(spark.range(_DOCUMENT, _DOCUMENT + 1).toDF("term"))
-    counts = store(likely_in(held, "term", wanted).groupBy("term").agg(F.count(F.lit(1)).alias("documents"), F.sum("length").alias("length")), "term-counts")
+    held = likely_in(texts.mapInArrow(_count, "term long, documents long, length long"), "term", wanted)
+    counts = store(held.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("length").alias("length")), "term-counts")
     total = counts.where(F.col("term") == _DOCUMENT).first()
     schema = docs.select(F.lit(0).cast("long").alias("key"), F.col(id_col).alias("id"), F.lit(0).cast("long").alias("score")).schema
     if total is None:
@@ -163,22 +238,15 @@ def search(docs: DataFrame, queries: DataFrame, places: int = 50, id_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, Places] = {}
-        for batch in batches:
-            ids, lists = batch.column("id"), batch.column("terms")
-            ends, start = lists.offsets.to_numpy().astype(np.int64), 0
-            while start < len(batch):
-                stop = int(np.searchsorted(ends, ends[start] + TERMS, "right")) - 1
-                stop = min(max(stop, start + 1), start + DOCUMENTS, len(batch))
-                piece = Documents(lists.values.to_numpy()[ends[start]:ends[stop]], ends[start:stop + 1], (documents, total["length"]))
-                for block in numbers:
-                    if block not in best:
-                        best[block] = Places(Queries(folder, block), pa.schema([("key", pa.int64()), ("id", ids.type), ("score", pa.int64())]), places)
-                    best[block].look_at(piece, ids.slice(start, stop - start))
-                start = stop
+        for ids, terms, ends in _pieces(batches):
+            piece = Documents(terms, ends, (documents, total["length"]))
+            for block in numbers:
+                if block not in best:
+                    best[block] = Places(Queries(folder, block), pa.schema([("key", pa.int64()), ("id", ids.type), ("score", pa.int64())]), places)
+                best[block].look_at(piece, ids)
         for found in best.values():
             yield from found.best.to_batches()
 
-    texts = docs.select(F.col(id_col).alias("id"), _terms(F.col(text_col)).alias("terms")).where(F.size("terms") > 0)
     found = texts.mapInArrow(run, schema)
     best_first = [F.col("score").desc(), F.col("id").asc_nulls_last()]
     some = Window.partitionBy("key", F.pmod(F.xxhash64("id"), F.lit(SPREAD))).orderBy(*best_first)

@@ -1,10 +1,14 @@
+import itertools
 import math
 import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from lakekit.llm import ranking
 from lakekit.llm.ranking import search
+from lakekit.session import store
 
 DOCS, ITEMS = "doc_id long, text string, score int, `rank` string, key int", "item_id long, text string, weight int"
 
@@ -59,3 +63,24 @@ def test_empty_tables(table):
     assert run(table, [], [(1, "a")]) == []
     assert run(table, [(1, "a")], []) == []
     assert run(table, [(1, "...")], [(1, "a")]) == []
+
+
+def test_terms_are_cut_like_the_pattern():
+    rng = random.Random(8)
+    alphabet = [chr(c) for c in range(128)] + list("aZ09" * 20) + ["é", "É", "語", " ", "\U0001f333"]
+    texts = ["", "Ab", "ab", "", "x" * 64, "x" * 65, "X" * 65 + "-" + "x" * 66, "12345678", "123456789", "."]
+    texts += ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(500)]
+    expected = [re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t)) for t in texts]
+    rows = pa.array([t.encode() for t in ["cut off", *texts]], pa.large_binary()).slice(1)
+    terms, ends = ranking.hashed_terms(rows)
+    assert [b - a for a, b in itertools.pairwise(ends)] == [len(e) for e in expected]
+    flat = [term for e in expected for term in e]
+    assert len(set(zip(flat, terms))) == len(set(flat)) == len(set(terms))
+
+
+def test_texts_are_not_searched_for_terms_by_pattern(table, monkeypatch):
+    """A pattern search over every text took most of the time, and a filter on its result did it again."""
+    plans = []
+    monkeypatch.setattr(ranking, "store", lambda df, name: plans.append(df) or store(df, name))
+    plans.append(search(table([(1, "a b")], "doc_id long, text string"), table([(1, "a")], "item_id long, text string")))
+    assert not any("regexp" in df._jdf.queryExecution().optimizedPlan().toString() for df in plans)
