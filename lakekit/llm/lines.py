@@ -29,6 +29,8 @@ from lakekit.session import store
 SHINGLE = 8
 # Values in a signature, and the bands drawn from them.
 VALUES, BANDS, BAND_VALUES = 24, 10, 4
+# Shingles that enter the signature of a line together.
+STEP = 4
 # Lines of a bucket that meet in one comparison are at most about twice this number.
 CHUNK = 1024
 BLANKS = " \t\r\x0b\x0c"
@@ -61,18 +63,21 @@ def _signatures(docs: DataFrame) -> DataFrame:
     """MinHash values of every distinct line, by its ``key``.
 
     One hash per shingle serves all values: flipping fixed bits of it gives another
-    order of the shingles, and the smallest in that order is the value.
+    order of the shingles, and the smallest in that order is the value.  A row has several
+    shingles, as updating the values costs more than finding the smallest of a few; at the
+    end of a line the last one repeats.
     """
     rng = random.Random(1)
     flips = [(i * (1 << 32) // VALUES + rng.randrange((1 << 32) // VALUES)) - (1 << 31) for i in range(VALUES)]
+    starts = F.sequence(F.lit(1), F.octet_length("wide"), F.lit(4 * STEP))
+    at = [F.least(F.col("start") + 4 * i, F.octet_length("wide") - 3) for i in range(STEP)]
     hashed = (
         _lines(docs, "text").select("key", F.encode("line", "UTF-32").alias("wide"))
-        .select("key", "wide", F.explode(_starts(F.col("wide"))).alias("start"))
-        .select("key", F.hash(_shingle_at(F.col("wide"), F.col("start"))).alias("hash"))
+        .select("key", "wide", F.explode(starts).alias("start"))
+        .select("key", *[F.hash(_shingle_at(F.col("wide"), start)).alias(f"h{i}") for i, start in enumerate(at)])
     )
-    return hashed.groupBy("key").agg(*[
-        F.min(F.col("hash").bitwiseXOR(F.lit(flip))).alias(f"v{i}") for i, flip in enumerate(flips)
-    ])
+    smallest = [F.least(*[F.col(f"h{i}").bitwiseXOR(F.lit(flip)) for i in range(STEP)]) for flip in flips]
+    return hashed.groupBy("key").agg(*[F.min(value).alias(f"v{i}") for i, value in enumerate(smallest)])
 
 
 def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -101,6 +101,15 @@ def test_sets_at_the_threshold_are_similar_and_intersected_once(table):
     assert str(similar).count("array_intersect") == 1
 
 
+def test_signatures_do_not_depend_on_the_shingles_in_a_row(table, monkeypatch):
+    docs = table([("a\nab\nabc\nabcd\nabcde\n" + "".join(map(chr, range(200, 265))),), (None,)], "text string")
+    signatures = []
+    for step in (lines.STEP, 2, 3):
+        monkeypatch.setattr(lines, "STEP", step)
+        signatures.append(sorted(map(tuple, lines._signatures(docs).collect())))
+    assert len(signatures[0]) == 6 and signatures[0] == signatures[1] == signatures[2]
+
+
 def test_empty_table(table):
     assert dedupe_lines(table([], "doc_id long, text string")).count() == 0
 
