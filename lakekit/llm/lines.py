@@ -10,8 +10,8 @@ All steps are built-in column functions.  Equal lines collapse before any
 comparison, and within a band every line is first compared with the two leaders
 of its bucket, so a boilerplate line with a million copies or variants costs a few rows
 per copy, not pairs.  Lines of a bucket that are in different groups after that are
-compared with each other, in chunks that spread over the tasks.  This work grows with
-the square of a bucket of unlike lines, its output does not.
+compared with each other, once for all bands, in chunks that spread over the tasks.
+This work grows with the square of a bucket of unlike lines, its output does not.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rng = random.Random(2)
     bands = [F.xxhash64(F.lit(b), *[f"v{i}" for i in rng.sample(range(VALUES), BAND_VALUES)]) for b in range(BANDS)]
     banded = store(_signatures(docs).select("key", F.array(*bands).alias("bands")), "line-bands").select(
-        "key", F.explode("bands").alias("band")
+        "key", "bands", F.explode("bands").alias("band")
     )
     leaders = store(
         banded.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("other"), F.count(F.lit(1)).alias("lines"))
@@ -107,11 +107,13 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .where(F.exists(both, lambda sets: _similar(sets["a"], sets["b"], threshold))).select("key", "leader")
     )
     groups = store(components(linked, "key", "leader"), "line-groups")
-    # With up to three lines, the leaders have met all others.
-    crowded = leaders.where("lines > 3").select("band", F.ceil(F.col("lines") / CHUNK).alias("chunks")).distinct()
+    # The leaders have met all others, so only buckets with two more lines are left.
+    crowded = leaders.where("lines > 3").groupBy("band").agg(
+        F.min("leader").alias("first"), F.max("leader").alias("last"), F.ceil(F.max("lines") / CHUNK).alias("chunks")
+    )
     members = store(
-        likely_in(banded, "band", crowded.select("band")).join(crowded, "band").join(groups.withColumnRenamed("id", "key"), "key", "left")
-        .withColumn("root", F.coalesce("root", "key")),
+        likely_in(banded, "band", crowded.select("band")).join(crowded, "band").where("key <> first AND key <> last").drop("first", "last")
+        .join(groups.withColumnRenamed("id", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")),
         "line-buckets",
     )
     across = store(_links_across(members, texts, threshold), "line-links")
@@ -133,26 +135,38 @@ def _similar(a: Column, b: Column, threshold: float) -> Column:
 def _links_across(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Groups with similar lines in a common bucket, as ``id`` and ``root``.
 
-    ``members`` has the ``key`` and ``root`` (group) of every line of a ``band``, and the
-    ``chunks`` its bucket is cut into.  Every pair of chunks meets once.
+    ``members`` has the ``key``, ``root`` (group) and all ``bands`` of every line of a ``band``
+    but its leaders, and the ``chunks`` its bucket is cut into.  Every pair of chunks meets
+    once, and two lines are compared only in the first band they share.
     """
     mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    lines = members.join(mixed, "band", "left_semi").join(texts, "key").withColumn("chunk", F.pmod(F.xxhash64("key", F.lit(3)), F.col("chunks")))
+    lines = members.join(mixed, "band", "left_semi").withColumn("chunk", F.pmod(F.xxhash64("key", F.lit(3)), F.col("chunks")))
     left = lines.select(
         "band", F.col("chunk").alias("low"), F.explode(F.sequence("chunk", F.col("chunks") - 1)).alias("high"),
-        F.col("key").alias("a"), F.col("root").alias("id"), "line",
+        F.col("key").alias("a"), F.col("root").alias("id"), F.col("bands").alias("a_bands"),
     )
     right = lines.select(
         "band", F.explode(F.sequence(F.lit(0).cast("long"), "chunk")).alias("low"), F.col("chunk").alias("high"),
-        F.col("key").alias("b"), "root", "line",
+        F.col("key").alias("b"), "root", F.col("bands").alias("b_bands"),
     )
-    # Lines travel as text, which is much smaller than their sets.
     meeting = ["band", "low", "high"]
-    left = left.repartition(*meeting).select(*meeting, "a", "id", shingle_set(F.col("line")).alias("a_set"))
-    right = right.repartition(*meeting).select(*meeting, "b", "root", shingle_set(F.col("line")).alias("b_set"))
     apart = (F.col("id") != F.col("root")) & ((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
+    meet = apart & (F.array_intersect("a_bands", "b_bands")[0] == F.col("band"))
+    # Only lines that meet another one get a set.  They travel as text, which is much smaller.
+    a_lines = _meeting(left, right, meeting, meet).join(texts.withColumnRenamed("key", "a"), "a")
+    b_lines = _meeting(right, left, meeting, meet).join(texts.withColumnRenamed("key", "b"), "b")
+    a_sets = a_lines.repartition(*meeting).select(*meeting, "a", "id", "a_bands", shingle_set(F.col("line")).alias("a_set"))
+    b_sets = b_lines.repartition(*meeting).select(*meeting, "b", "root", "b_bands", shingle_set(F.col("line")).alias("b_set"))
     similar = _similar(F.col("a_set"), F.col("b_set"), threshold)
-    return left.join(right, meeting).where(apart & similar).select("id", "root").distinct()
+    # Sets are many times larger than the text that their size is judged by, so none are broadcast.
+    return a_sets.join(b_sets.hint("merge"), meeting).where(meet & similar).select("id", "root").distinct()
+
+
+def _meeting(lines: DataFrame, others: DataFrame, on: list[str], meet: Column) -> DataFrame:
+    """The ``lines`` that have another one to be compared with."""
+    renamed = others.withColumnsRenamed({c: f"_{c}" for c in on})
+    same = [F.col(c) == F.col(f"_{c}") for c in on]
+    return lines.join(renamed, [*same, meet], "left_semi")
 
 
 def dedupe_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

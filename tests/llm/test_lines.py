@@ -101,6 +101,16 @@ def test_sets_at_the_threshold_are_similar_and_intersected_once(table):
     assert str(similar).count("array_intersect") == 1
 
 
+def test_lines_of_several_common_bands_are_compared_in_the_first(table):
+    texts = table([(1, "a line that is here twice"), (2, "A line that is here twice")], "key long, line string")
+    found = []
+    for band in (10, 20, 30):
+        members = [(key, [5 + key, 10, 20, 30], band, 1, key) for key in (1, 2)]
+        members = table(members, "key long, bands array<long>, band long, chunks long, root long")
+        found.append([tuple(r) for r in lines._links_across(members, texts, 0.8).collect()])
+    assert found == [[(1, 2)], [], []]
+
+
 def test_signatures_do_not_depend_on_the_shingles_in_a_row(table, monkeypatch):
     docs = table([("a\nab\nabc\nabcd\nabcde\n" + "".join(map(chr, range(200, 265))),), (None,)], "text string")
     signatures = []
