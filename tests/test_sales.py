@@ -1,5 +1,10 @@
+from datetime import date, datetime, timezone
+
 import pytest
 
+from lakekit.functions.columns import record_hash
+from lakekit.operators import sales as ops
+from lakekit.operators.incremental import merge_on_change
 from lakekit.plans import sales, sales_sql
 from oracle import assert_same, data_root, duck
 
@@ -80,3 +85,34 @@ def test_reach_of_a_new_day_needs_no_old_sales(spark, sf001, tmp_path):
 def test_run_ids_may_look_like_numbers(spark, sf001, tmp_path):
     paths = sales.run_sales_medallion(spark, sf001, str(tmp_path / "work"), "001")
     assert_same(spark.read.parquet(paths["gold"]), duck(sf001), sales_sql.DAILY_SALES_SUMMARY_SQL)
+
+
+def _plan(capsys, df) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_silver_merge_shuffles_new_sales_once(spark, sf001, tmp_path, capsys):
+    new = sales.silver_sales(spark, sf001).withColumn("record_hash", record_hash(ops.SALES_VALUE_COLUMNS))
+    new.limit(10).write.parquet(str(tmp_path / "state"))
+    merged = merge_on_change(spark.read.parquet(str(tmp_path / "state")), new, ["sale_id"], "record_hash", ["price"])
+    assert _plan(capsys, merged).count("Exchange hashpartitioning(sale_id") == 2  # the state and the landing rows
+
+
+def test_newest_copy_of_a_sale_with_ties_and_missing_values(spark):
+    at = lambda day: datetime(2026, 1, day, tzinfo=timezone.utc)
+    day, schema = date(2026, 1, 1), "sale_id bigint, store_id string, customer_id string, product_id string, sale_date date, quantity int, price double, source_file string, ingested_at timestamp"
+    rows = [
+        (1, "S1", "C1", "P1", day, 1, 1.0, "a", at(1)), (1, "S1", "C1", "newest", day, 9, 9.0, "b", at(2)), (1, "S1", "C1", "P1", day, 1, 1.0, "a", None),
+        (2, "S1", "C1", "P1", day, 1, 1.0, None, at(1)), (2, "S9", "C9", "first file", day, 9, 9.0, "z", at(1)),
+        (3, "S1", "C1", "P1", day, None, 1.0, "a", at(1)), (3, "S9", "C1", "has quantity", day, 9, None, "a", at(1)),
+        (4, None, "C1", "P1", day, 1, 1.0, "a", at(1)), (4, "S2", "C0", "P1", day, 1, 1.0, "a", at(1)), (4, "S1", "C9", "first store", day, 1, 1.0, "a", at(1)),
+        (5, "S1", "C1", "twice", day, 1, 1.0, "a", None), (5, "S1", "C1", "twice", day, 1, 1.0, "a", None),
+        (None, "S1", "C1", "no id", day, 1, 1.0, "a", at(1)), (None, "S1", "C1", "P1", day, 1, 1.0, "a", at(1)),
+    ]
+    landed = spark.createDataFrame(rows, schema)
+    kept = ops.dedupe_latest_sale(landed)
+    assert kept.schema == landed.schema
+    assert {r.sale_id: r.product_id for r in kept.collect()} == {1: "newest", 2: "first file", 3: "has quantity", 4: "first store", 5: "twice", None: "P1"}
+    assert kept.exceptAll(landed).count() == 0 and kept.count() == 6
