@@ -3,6 +3,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from lakekit.functions.columns import record_hash
+from lakekit.operators import quality
 from lakekit.operators import sales as ops
 from lakekit.operators.incremental import merge_on_change
 from lakekit.plans import sales, sales_sql
@@ -116,3 +117,19 @@ def test_newest_copy_of_a_sale_with_ties_and_missing_values(spark):
     assert kept.schema == landed.schema
     assert {r.sale_id: r.product_id for r in kept.collect()} == {1: "newest", 2: "first file", 3: "has quantity", 4: "first store", 5: "twice", None: "P1"}
     assert kept.exceptAll(landed).count() == 0 and kept.count() == 6
+
+
+def test_landing_file_check_reads_the_landing_rows_once(spark, sf001, capsys):
+    plan = _plan(capsys, sales.landing_file_check(spark, sf001))
+    assert plan.count("store_sales.parquet") == 1
+
+
+def test_landing_file_check_with_repeated_and_missing_names(spark):
+    first, second = date(2026, 1, 2), date(2026, 1, 3)
+    manifest = spark.createDataFrame(
+        [("sales_001_20260101.csv", first), ("sales_001_20260101.csv", second), ("sales_001_20260102.csv", second), (None, first), (None, date(2026, 1, 4)), ("x.txt", None)],
+        "source_file string, delivery_date date",
+    )
+    report = quality.check_landing_files(manifest, spark.range(1).selectExpr("1 AS expected_files"))
+    found = {r.delivery_date: (r.file_count, r.repeated_names, r.bad_extension, r.wrong_date, r.status) for r in report.collect()}
+    assert found == {first: (1, 0, 0, 0, "PASSED"), second: (2, 1, 0, 1, "FAILED"), None: (1, 0, 1, 0, "FAILED")}
