@@ -124,6 +124,15 @@ def test_landing_file_check_reads_the_landing_rows_once(spark, sf001, capsys):
     assert plan.count("store_sales.parquet") == 1
 
 
+def test_gold_audit_takes_the_row_count_of_the_silver_write(spark, sf001, tmp_path):
+    bronze = sales.bronze_sales(spark, sf001)
+    silver, rows = sales.refresh_silver(spark, bronze, str(tmp_path), "1")
+    sales.refresh_gold(spark, silver, rows, str(tmp_path), "1")
+    audit = {r.layer: r for r in spark.read.parquet(str(tmp_path / "layer_audit")).collect()}
+    assert audit["Silver"].records_read == bronze.count()
+    assert audit["Silver"].records_written == audit["Gold"].records_read == rows == silver.count() > 0
+
+
 def test_landing_file_check_with_repeated_and_missing_names(spark):
     first, second = date(2026, 1, 2), date(2026, 1, 3)
     manifest = spark.createDataFrame(
