category_revenue: shuffle each column of a sale once when picking its newest copy

Symptom: Category revenue wrote more than three times as much shuffle data as it reads.
Evidence: Over 1,800,000 landing rows it wrote 165 MB, nearly all to find the newest copy of each sale; arrival time, file, quantity, price and sale id were in every shuffled row twice.
Fix: The columns that decide which copy is newest now stand first in the comparison of all columns, instead of being added to it, and the sale id comes from the grouping. The same copy is kept.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 272 -> 226 s, shuffle 1.65 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 370 MB; at 6 GB of input CPU 890 -> 691 s, shuffle 9.88 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 259 -> 246 s, shuffle 1.63 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -52,20 +52,20 @@ def pick_one_per_key(
     grouping turns -0.0 into 0.0.
     """
     parts = [o.alias(f"_k{i}") for i, o in enumerate(order or [])]
+    carried = [c for c in df.columns if not (keep_partitioning and c in keys)]
     if not tie_break_all_columns:
-        parts.append(F.struct(*[F.col(c) for c in df.columns]).alias("_row"))
-        place = {c: f"_row.{c}" for c in df.columns}
+        parts.append(F.struct(*[F.col(c) for c in carried]).alias("_row"))
+        place = {c: f"_row.{c}" for c in carried}
     else:
         # The tie-break compares every column once and is also where the row is read from.
-        plain = [f.name for f in df.schema.fields if f.dataType.typeName() not in COMPLEX_TYPES]
-        place = {c: f"_v{i}" for i, c in enumerate([*plain, *[c for c in df.columns if c not in plain]])}
+        plain = [f.name for f in df.schema.fields if f.name in carried and f.dataType.typeName() not in COMPLEX_TYPES]
+        place = {c: f"_v{i}" for i, c in enumerate([*plain, *[c for c in carried if c not in plain]])}
         for c in plain:
             missing, value = nulls_last_key(c)
             parts += [missing.alias(f"_n{place[c]}"), value.alias(place[c])]
         parts += [F.col(c).alias(v) for c, v in place.items() if c not in plain]
     picked = df.groupBy(*[F.col(k) for k in keys]).agg(F.min(F.struct(*parts)).alias("_pick"))
-    grouped = keys if keep_partitioning else []
-    return picked.select(*[F.col(c) if c in grouped else F.col(f"_pick.{place[c]}").alias(c) for c in df.columns])
+    return picked.select(*[F.col(f"_pick.{place[c]}").alias(c) if c in place else F.col(c) for c in df.columns])
 
 
 def with_key_count(df: DataFrame, keys: list[str], name: str = "key_count") -> DataFrame:

@@ -17,7 +17,6 @@ from lakekit.functions.columns import (
     date_lit,
     exact_decimal,
     newest_first_key,
-    nulls_last_key,
     round_half_up,
     std_upper,
     ts_lit,
@@ -50,13 +49,13 @@ def parsed_rows(raw: DataFrame) -> DataFrame:
 
 def dedupe_latest_sale(df: DataFrame) -> DataFrame:
     """Newest copy per ``sale_id``: latest ``ingested_at``, then smallest file, quantity, price."""
-    order = (
-        newest_first_key("ingested_at")
-        + nulls_last_key("source_file")
-        + nulls_last_key("quantity")
-        + nulls_last_key("price")
-    )
-    return pick_one_per_key(df, ["sale_id"], order, keep_partitioning=True)
+    # The pick compares all columns from left to right; in this order each is shuffled only once.
+    _, age = newest_first_key("ingested_at")
+    aged = df.withColumn("_age", age).drop("ingested_at")
+    first = ["_age", "source_file", "quantity", "price"]
+    ordered = aged.select(*first, *[c for c in aged.columns if c not in first])
+    picked = pick_one_per_key(ordered, ["sale_id"], keep_partitioning=True)
+    return picked.withColumn("ingested_at", F.timestamp_micros(-F.col("_age"))).select(*df.columns)
 
 
 def fill_defaults(df: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:
@@ -161,7 +160,9 @@ def monthly_revenue(silver: DataFrame) -> DataFrame:
 def product_categories(products: DataFrame) -> DataFrame:
     """One category per standardized product id, taken from its smallest master row."""
     keyed = products.withColumn("_product_key", std_upper("product_id"))
-    picked = pick_one_per_key(keyed, ["_product_key"], row_order_key(products), tie_break_all_columns=False)
+    picked = pick_one_per_key(
+        keyed, ["_product_key"], row_order_key(products), tie_break_all_columns=False, keep_partitioning=True
+    )
     return picked.where(F.col("_product_key").isNotNull()).select(
         F.col("_product_key").alias("product_id"),
         std_upper("category").alias("category"),

@@ -142,3 +142,12 @@ def test_landing_file_check_with_repeated_and_missing_names(spark):
     report = quality.check_landing_files(manifest, spark.range(1).selectExpr("1 AS expected_files"))
     found = {r.delivery_date: (r.file_count, r.repeated_names, r.bad_extension, r.wrong_date, r.status) for r in report.collect()}
     assert found == {first: (1, 0, 0, 0, "PASSED"), second: (2, 1, 0, 1, "FAILED"), None: (1, 0, 1, 0, "FAILED")}
+
+
+def test_newest_copy_carries_each_column_once(spark, sf001):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 100)
+    try:
+        plan = ops.dedupe_latest_sale(sales.bronze_sales(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("isnull(source_file") == plan.count("isnull(price") == 1
