category_revenue: sum sales per product before joining their categories

Symptom: The join with the product master took every silver sale. Once the master is too large to broadcast, all sales are shuffled by product.
Evidence: The plan joined 1,663,439 silver sales with the master and kept only a sum for each category; it stayed cheap only because the master was small enough to broadcast.
Fix: Revenue, quantity and orders are summed up per product first, then joined with the categories and summed up again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 272 -> 226 s, shuffle 1.65 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 370 MB; at 6 GB of input CPU 890 -> 691 s, shuffle 9.88 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 259 -> 246 s, shuffle 1.63 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -170,16 +170,24 @@ def product_categories(products: DataFrame) -> DataFrame:
 
 
 def category_revenue(silver: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue per product category; unknown products and blank categories are UNKNOWN."""
+    """Revenue per product category; unknown products and blank categories are UNKNOWN.
+
+    Sales are summed up per product first, so the join moves a row per product, not every sale.
+    """
     cats = product_categories(products)
-    joined = silver.join(cats, "product_id", "left")
+    by_product = silver.groupBy("product_id").agg(
+        F.sum("sales_amount").alias("revenue"),
+        F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+    joined = by_product.join(cats, "product_id", "left")
     category = F.when(
         F.col("category").isNull() | (F.col("category") == ""), F.lit("UNKNOWN")
     ).otherwise(F.col("category"))
     return joined.groupBy(category.alias("category")).agg(
-        F.sum("sales_amount").cast("decimal(18,2)").alias("total_revenue"),
-        F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
-        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("orders").alias("total_orders"),
     )
 
 

@@ -151,3 +151,17 @@ def test_newest_copy_carries_each_column_once(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert plan.count("isnull(source_file") == plan.count("isnull(price") == 1
+
+
+def test_category_revenue_joins_products_with_sums(spark, sf001, capsys):
+    assert "HashAggregate(keys=[product_id" in _plan(capsys, sales.category_revenue(spark, sf001))
+
+
+def test_category_revenue_of_unknown_products(spark):
+    silver = spark.createDataFrame(
+        [("P1", 2, "1.10"), ("P1", 1, "2.00"), ("P2", 1, "4.00"), ("P3", 1, "8.00"), (None, None, None), ("P4", 1, "16.00")],
+        "product_id string, quantity int, amount string",
+    ).selectExpr("product_id", "quantity", "CAST(amount AS decimal(18,2)) AS sales_amount")
+    products = spark.createDataFrame([(" p1", "toys"), ("P1", "Zoo"), ("P2", " TOYS "), ("P3", None), ("P4", " "), (None, "lost")], "product_id string, category string")
+    found = {r.category: (str(r.total_revenue), r.total_quantity, r.total_orders) for r in ops.category_revenue(silver, products).collect()}
+    assert found == {"TOYS": ("7.10", 4, 3), "UNKNOWN": ("24.00", 2, 3)}
