@@ -3,7 +3,7 @@
 New landing rows are drained once (``availableNow``).  Each micro-batch is
 persisted once, then split: rows whose raw text did not parse go to
 quarantine with their rescued text, the rest to bronze with ingestion
-metadata and a row hash, and one audit row records the batch's counts.
+metadata and a row hash, and one audit row records the counts of both writes.
 Every output is written to a folder named by the batch id and overwritten on
 replay, so a retried batch writes nothing twice and a restart from the
 checkpoint adds no rows.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.columns import record_hash, utc_date
+from lakekit.sources.files import counted_overwrite
 from lakekit.streaming.files import batch_folder, drain, stream_table
 
 # The seven business columns of a sale, hashed in this order.
@@ -52,16 +53,14 @@ def stream_bronze_split(spark: SparkSession, root: str, work_dir: str, pipeline:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            good = bronze_rows(batch, pipeline)
-            bad = quarantine_rows(batch)
-            good.write.mode("overwrite").parquet(batch_folder(paths["bronze"], batch_id))
-            bad.write.mode("overwrite").parquet(batch_folder(paths["quarantine"], batch_id))
-            counts = batch.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(F.col("rescued_data").isNull()).alias("rows_written"),
-                F.count_if(F.col("rescued_data").isNotNull()).alias("rows_quarantined"),
-            ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(pipeline).alias("pipeline_name"), "*")
-            counts.write.mode("overwrite").parquet(batch_folder(paths["audit"], batch_id))
+            written = counted_overwrite(bronze_rows(batch, pipeline), batch_folder(paths["bronze"], batch_id))
+            quarantined = counted_overwrite(quarantine_rows(batch), batch_folder(paths["quarantine"], batch_id))
+            counts = {"rows_read": written + quarantined, "rows_written": written, "rows_quarantined": quarantined}
+            audit = spark.range(0, 1, numPartitions=1).select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(pipeline).alias("pipeline_name"),
+                *[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()],
+            )
+            audit.write.mode("overwrite").parquet(batch_folder(paths["audit"], batch_id))
         finally:
             batch.unpersist()
 

@@ -321,6 +321,30 @@ def test_bronze_stream_restart_adds_nothing(spark, sf001):
     assert audit[1] == first and audit[0] == first + quarantined
 
 
+def test_bronze_audit_counts_rows_as_they_are_written(spark, tmp_path, monkeypatch):
+    from lakekit.sources.tables import SCHEMAS
+    from lakekit.streaming.bronze import stream_bronze_split
+
+    def land(*rescued):
+        rows = [(i, None, None, None, None, None, None, "a.csv", None, text) for i, text in enumerate(rescued)]
+        spark.createDataFrame(rows, SCHEMAS["store_sales"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "store_sales.parquet"))
+
+    def drained():
+        paths = stream_bronze_split(spark, str(tmp_path), str(tmp_path / "work"), "Retail Batch Pipeline")
+        counts = ("rows_read", "rows_written", "rows_quarantined")
+        return [spark.read.parquet(paths[name]).count() for name in ("bronze", "quarantine")], [
+            tuple(r) for r in spark.read.parquet(paths["audit"]).orderBy("batch_id").select(*counts).collect()
+        ]
+
+    monkeypatch.setattr(type(spark.range(1)), "agg", None)  # no pass over the batch only to count it
+    land("1,x", "2,y")  # made-up broken lines
+    assert drained() == ([0, 2], [(2, 0, 2)])
+    land(None, None, None, "3,z")
+    assert drained() == ([3, 3], [(2, 0, 2), (4, 3, 1)])
+    land(None)
+    assert drained() == ([4, 3], [(2, 0, 2), (4, 3, 1), (1, 1, 0)])
+
+
 def test_nightly_job_checks_what_it_wrote(spark, sf001):
     from lakekit.plans.sales import run_sales_medallion
     from lakekit.sources.tables import read_table
